@@ -32,7 +32,7 @@ def strict_iso_date(c: str | Column) -> Column:
     Padding, other separators and impossible days (2021-02-30) all give null.
     """
     c = col_(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def is_strict_iso_date(c: str | Column) -> Column:
