@@ -9,6 +9,7 @@ repeatable.  Only centroids and costs reach the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -66,14 +67,16 @@ def cluster_countries(features: DataFrame, k: int = 4, n_init: int = 10, seed: i
     if vectors.count() < k:
         vectors.unpersist()
         return empty
-    best = None
-    for s in range(seed, seed + n_init):
+    def fit(s: int):
         model = KMeans(k=k, seed=s, maxIter=max_iter, tol=1e-6,
                        featuresCol="features", predictionCol="_raw").fit(vectors)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0] - 1e-12:
-            best = (cost, model)
-    model = best[1]
+        return model.summary.trainingCost, s, model
+
+    # The starts are independent Spark jobs over the same cached rows; running
+    # them from several driver threads lets the scheduler overlap them.
+    with ThreadPoolExecutor(max_workers=min(n_init, 8)) as pool:
+        fits = list(pool.map(fit, range(seed, seed + n_init)))
+    model = min(fits, key=lambda f: (round(f[0], 9), f[1]))[2]
     order = sorted(range(len(model.clusterCenters())), key=lambda i: float(model.clusterCenters()[i][0]))
     relabel = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
     result = model.transform(vectors).select(*out_cols, relabel[F.col("_raw")].cast("int").alias("cluster"))
