@@ -69,11 +69,6 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return stats.select(_rows(per_column))
 
 
-def _sum_double(name: str) -> Column:
-    """Sum in the column's own type (exact for integers), reported as a double."""
-    return F.sum(F.col(f"`{name}`")).cast("double")
-
-
 def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True,
                     quantiles: bool = True, accuracy: int = 10000) -> DataFrame:
     """Descriptive statistics of each numeric column; nulls are excluded.
@@ -82,41 +77,33 @@ def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None, exact:
     sample-adjusted (bias-corrected) figures; Spark's own are population
     figures, so the correction is applied here.  ``exact=False`` replaces the
     exact quantiles with ``percentile_approx`` at ``accuracy``.
+
+    The columns are unpivoted to (column, value) and grouped by column, so
+    each statistic is one aggregate expression whatever the column count,
+    and every task combines its rows into one partial row per column.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
-    aggs = []
-    for i, name in enumerate(columns):
-        x = F.col(f"`{name}`").cast("double")
-        aggs += [F.count(x).alias(f"_n{i}"), _sum_double(name).alias(f"_s{i}"),
-                 F.avg(x).alias(f"_m{i}"), F.stddev_samp(x).alias(f"_sd{i}"),
-                 F.var_samp(x).alias(f"_v{i}"), F.var_pop(x).alias(f"_vp{i}"),
-                 F.min(x).alias(f"_lo{i}"), F.max(x).alias(f"_hi{i}"),
-                 F.skewness(x).alias(f"_g1{i}"), F.kurtosis(x).alias(f"_g2{i}"),
-                 F.count_if(x == 0).alias(f"_z{i}"), F.count_if(x < 0).alias(f"_neg{i}")]
-        if quantiles:
-            q = (F.percentile(x, QUANTILES) if exact
-                 else F.percentile_approx(x, QUANTILES, accuracy))
-            aggs.append(q.alias(f"_q{i}"))
-    stats = df.agg(*aggs)
-    per_column = []
-    for i, name in enumerate(columns):
-        n = F.col(f"_n{i}").cast("double")
-        spread = F.col(f"_vp{i}") > 0
-        skew = F.when(spread & (n > 2), F.col(f"_g1{i}") * F.sqrt(n * (n - 1)) / (n - 2))
-        ratio = F.col(f"_g2{i}") + 3  # fourth central moment over squared variance
-        kurt = F.when(spread & (n > 3), (n - 1) / ((n - 2) * (n - 3))
-                      * ((n + 1) * ratio - 3 * (n - 1)))
-        fields = [F.lit(name).alias("column_name"), F.col(f"_n{i}").alias("n"),
-                  F.col(f"_s{i}").alias("sum"), F.col(f"_m{i}").alias("mean"),
-                  F.col(f"_sd{i}").alias("std"), F.col(f"_v{i}").alias("variance"),
-                  F.col(f"_lo{i}").alias("min"), F.col(f"_hi{i}").alias("max")]
-        if quantiles:
-            qs = [F.col(f"_q{i}")[k].cast("double").alias(nm) for k, nm in enumerate(QUANTILE_NAMES)]
-            fields += qs + [(F.col(f"_q{i}")[3] - F.col(f"_q{i}")[1]).cast("double").alias("iqr")]
-        fields += [skew.alias("skewness"), kurt.alias("kurtosis"),
-                   F.col(f"_z{i}").alias("n_zeros"), F.col(f"_neg{i}").alias("n_negative")]
-        per_column.append(F.struct(*fields))
-    return stats.select(_rows(per_column))
+    x = F.col("value")
+    aggs = [F.count(x).alias("n"), F.sum(x).alias("sum"), F.avg(x).alias("mean"),
+            F.stddev_samp(x).alias("std"), F.var_samp(x).alias("variance"),
+            F.var_pop(x).alias("_vp"), F.min(x).alias("min"), F.max(x).alias("max"),
+            F.skewness(x).alias("_g1"), F.kurtosis(x).alias("_g2"),
+            F.count_if(x == 0).alias("n_zeros"), F.count_if(x < 0).alias("n_negative")]
+    if quantiles:
+        aggs.append((F.percentile(x, QUANTILES) if exact
+                     else F.percentile_approx(x, QUANTILES, accuracy)).alias("_q"))
+    stats = _unpivot(df, columns, "double").groupBy("column_name").agg(*aggs)
+    n = F.col("n").cast("double")
+    spread = F.col("_vp") > 0
+    skew = F.when(spread & (n > 2), F.col("_g1") * F.sqrt(n * (n - 1)) / (n - 2))
+    ratio = F.col("_g2") + 3  # fourth central moment over squared variance
+    kurt = F.when(spread & (n > 3), (n - 1) / ((n - 2) * (n - 3)) * ((n + 1) * ratio - 3 * (n - 1)))
+    fields = ["column_name", "n", "sum", "mean", "std", "variance", "min", "max"]
+    if quantiles:
+        fields += [F.col("_q")[k].cast("double").alias(name) for k, name in enumerate(QUANTILE_NAMES)]
+        fields.append((F.col("_q")[3] - F.col("_q")[1]).cast("double").alias("iqr"))
+    fields += [skew.alias("skewness"), kurt.alias("kurtosis"), "n_zeros", "n_negative"]
+    return stats.select(*fields)
 
 
 def profile_numeric_approx(df: DataFrame, columns: Sequence[str] | None = None,

@@ -8,6 +8,9 @@ was written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +30,14 @@ def _out(spark: SparkSession, tables_dir: str, job: str, output: str | None) ->
     return output.rstrip("/") if output else dataset_dir(spark, tables_dir, job)
 
 
+def write_all(tables: dict[str, DataFrame], threads: int = 4) -> None:
+    """Replace several independent tables, submitting the writes as concurrent
+    Spark jobs so that small jobs share the cluster instead of queueing."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for future in [pool.submit(materialize_table, df, path) for path, df in tables.items()]:
+            future.result()
+
+
 def national_rollup_build(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Roll the raw reports up to the national daily table and store it,
     replacing an earlier one, laid out by case type, country and date."""
@@ -56,18 +67,16 @@ def confirmed_enrichment_etl(spark: SparkSession, tables_dir: str,
     """
     path = _out(spark, tables_dir, "confirmed_enrichment_etl", output)
     enriched = materialize_table(analytics.enriched_cases(spark, tables_dir), f"{path}/enriched")
-    materialize_table(enrich.enrichment_match_rate(enriched), f"{path}/match_rate")
-    materialize_table(enrich.enrichment_unmatched(enriched).orderBy("country_region"),
-                      f"{path}/unmatched")
-    profiles = {
-        "columns": profile.profile_columns(enriched),
-        "numeric": profile.profile_numeric(enriched, analytics.PROFILE_NUMERIC),
-        "top_values": profile.profile_top_values(enriched, analytics.PROFILE_TEXT),
-        "histograms": profile.profile_histograms(enriched, analytics.PROFILE_NUMERIC),
-        "alerts": profile.profile_alerts(enriched),
+    reports = {
+        "match_rate": enrich.enrichment_match_rate(enriched),
+        "unmatched": enrich.enrichment_unmatched(enriched).orderBy("country_region"),
+        "profile/columns": profile.profile_columns(enriched),
+        "profile/numeric": profile.profile_numeric(enriched, analytics.PROFILE_NUMERIC),
+        "profile/top_values": profile.profile_top_values(enriched, analytics.PROFILE_TEXT),
+        "profile/histograms": profile.profile_histograms(enriched, analytics.PROFILE_NUMERIC),
+        "profile/alerts": profile.profile_alerts(enriched),
     }
-    for name, df in profiles.items():
-        materialize_table(df, f"{path}/profile/{name}")
+    write_all({f"{path}/{name}": df for name, df in reports.items()})
     return enriched
 
 
@@ -105,11 +114,18 @@ def forecast_all_countries(spark: SparkSession, tables_dir: str, output: str | N
     """Forecast every eligible country and store the forecasts together with
     the skipped countries and their observed row counts."""
     path = _out(spark, tables_dir, "forecast_all_countries", output)
-    national = rollup.national_daily(read_table(spark, tables_dir, "case_reports"))
-    eligibility = forecast.forecast_eligibility(series.case_series(national))
-    materialize_table(eligibility.where(~F.col("eligible")).select("country_region", "observed_rows"),
-                      f"{path}/skipped")
-    return materialize_table(analytics.forecasts(spark, tables_dir, horizon), f"{path}/forecast")
+    raw = read_table(spark, tables_dir, "case_reports").where(F.col("case_type") == "Confirmed")
+    confirmed = series.case_series(rollup.national_daily(raw)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        eligibility = forecast.forecast_eligibility(confirmed)
+        materialize_table(eligibility.where(~F.col("eligible")).select("country_region", "observed_rows"),
+                          f"{path}/skipped")
+        eligible = eligibility.where(F.col("eligible")).select("country_region")
+        regular = series.regularize_daily(confirmed.join(eligible, "country_region", "left_semi"))
+        return materialize_table(forecast.forecast_holt_winters(regular, horizon=horizon),
+                                 f"{path}/forecast")
+    finally:
+        confirmed.unpersist()
 
 
 CLUSTER_SCHEMA = T.StructType([

@@ -33,7 +33,8 @@ def build_session(master: str | None = None, app_name: str = "panelseries",
 
     ``master`` is only needed for local runs; on a cluster leave it None.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in DEFAULTS.items():

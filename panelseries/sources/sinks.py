@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,11 +25,19 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str],
 
     Rows are range-partitioned and sorted on the keys, so each file and row
     group covers a narrow key range and readers filtering on the leading keys
-    skip the rest using Parquet statistics.
+    skip the rest using Parquet statistics.  Meant for tables that are small
+    next to their source, such as rollups, since the input is persisted
+    while the layout is computed.
     """
-    spread = (df.repartitionByRange(partitions, *keys) if partitions
-              else df.repartitionByRange(*keys))
-    spread.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+    # Range partitioning samples its input before the shuffle; persisting the
+    # input keeps that sample from recomputing the whole upstream plan.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        spread = (kept.repartitionByRange(partitions, *keys) if partitions
+                  else kept.repartitionByRange(*keys))
+        spread.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+    finally:
+        kept.unpersist()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
