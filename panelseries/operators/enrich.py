@@ -8,7 +8,7 @@ join, so a dimension that grows never overloads the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelseries.operators.series import latest_per_key
@@ -72,6 +72,32 @@ def enrich_cases(cases: DataFrame, vax: DataFrame, econ: DataFrame) -> DataFrame
                       "gdp_per_capita_ppp", "population_total")
 
 
+def _name_key(c: str) -> Column:
+    """Comparison key for entity names: inner white space collapsed, ends
+    trimmed, compared without regard to case or accents (also composed versus
+    decomposed accents) through Spark's ICU collation."""
+    return F.collate(F.trim(F.regexp_replace(F.col(c), r"\s+", " ")), "UNICODE_CI_AI")
+
+
+def vaccination_name_matches(vax: DataFrame, cases: DataFrame) -> DataFrame:
+    """Pair each vaccination entity name with the reported country it denotes.
+
+    An exact match wins; otherwise names equal up to case, accents and white
+    space are proposed (``match = 'normalized'``); names with neither keep a
+    null country.  Only distinct names are joined, so the work is bounded by
+    the number of names, not rows.
+    """
+    names = vax.select(F.col("country_region").alias("vaccination_country")).distinct()
+    countries = cases.select(F.col("country_region").alias("case_country")).distinct()
+    exact = (names.join(countries, names["vaccination_country"] == countries["case_country"])
+             .select("vaccination_country", "case_country", F.lit("exact").alias("match")))
+    rest = names.join(exact.select("vaccination_country"), "vaccination_country", "left_anti")
+    loose = (rest.join(countries, _name_key("vaccination_country") == _name_key("case_country"), "left")
+             .select("vaccination_country", "case_country",
+                     F.when(F.col("case_country").isNotNull(), F.lit("normalized")).alias("match")))
+    return exact.unionByName(loose)
+
+
 def enrichment_match_rate(enriched: DataFrame) -> DataFrame:
     """Rows that found their indicators, all rows, and the ratio."""
     return (enriched.agg(F.count("iso_alpha2").alias("matched_rows"),

@@ -148,6 +148,23 @@ def join_match_rows(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
             .agg(F.coalesce(F.sum("_m"), F.lit(0)).cast("long").alias("matched_rows")))
 
 
+def repaired_county_code(c: str | Column) -> Column:
+    """A county code with lost leading zeros restored: a trimmed code of one
+    to four digits is left-padded with zeros to five; others are trimmed."""
+    c = F.trim(F.col(c) if isinstance(c, str) else c)
+    return F.when(c.rlike("^[0-9]{1,4}$"), F.lpad(c, 5, "0")).otherwise(c)
+
+
+def county_code_repair(left: DataFrame, right: DataFrame, key: str = "fips") -> DataFrame:
+    """Join rows on the county code as stored and after repairing lost
+    leading zeros on both sides, fan-out counted, to size the repair."""
+    exact = join_match_rows(left, right, key)
+    fixed = join_match_rows(left.withColumn(key, repaired_county_code(key)),
+                            right.withColumn(key, repaired_county_code(key)), key)
+    return exact.select(F.col("matched_rows").alias("matched_rows_exact"),
+                        fixed.select("matched_rows").scalar().alias("matched_rows_repaired"))
+
+
 def matched_key_count(left: DataFrame, right: DataFrame, key: str,
                       right_key: str | None = None, name: str = "matched") -> DataFrame:
     """Distinct keys of ``left`` that occur in ``right`` (a semi join)."""

@@ -34,6 +34,40 @@ def national_daily(raw: DataFrame) -> DataFrame:
             .select(*ROLLUP_COLUMNS))
 
 
+REPORTING_LEVELS = ["national", "province", "county"]
+
+
+def national_daily_deduplicated(raw: DataFrame) -> DataFrame:
+    """National totals without repeats, superseded revisions or double counting.
+
+    Each raw grain (country, province, county code, date, case type) keeps
+    only its newest load (exact repeats collapse to one row).  Then, per
+    country, case type and date, only the finest reporting level present is
+    summed: county rows if any, else province rows, else national rows, so a
+    national row never adds to the subregions it already contains.  Both
+    steps are grouped aggregates with map-side combining.
+    """
+    newest = (raw.groupBy("country_region", "province_state", "fips", "date", "case_type")
+              .agg(F.max(F.struct("last_updated", "cases", "difference", "iso3166_1")).alias("_r"))
+              .select("country_region", "province_state", "fips", "date", "case_type", "_r.*"))
+    level = (F.when(F.col("fips").isNotNull(), F.lit(2))
+             .when(F.col("province_state").isNotNull(), F.lit(1)).otherwise(F.lit(0)))
+    per_level = [agg(F.when(level == lv, F.col(c))).alias(f"_{c}{lv}")
+                 for lv in range(3) for c, agg in (("cases", F.sum), ("difference", F.sum))]
+    grouped = (newest.groupBy(*ROLLUP_KEYS)
+               .agg(F.max("iso3166_1").alias("iso3166_1"), F.max(level).alias("_level"), *per_level))
+
+    def pick(c: str) -> Column:
+        return (F.when(F.col("_level") == 2, F.col(f"_{c}2"))
+                .when(F.col("_level") == 1, F.col(f"_{c}1")).otherwise(F.col(f"_{c}0")))
+
+    return grouped.select(
+        "country_region", "iso3166_1", "case_type", "date",
+        pick("cases").alias("total_cases"), pick("difference").alias("new_cases"),
+        F.element_at(F.array(*[F.lit(x) for x in REPORTING_LEVELS]), F.col("_level") + 1)
+        .alias("reporting_level"))
+
+
 def confirmed_daily(raw: DataFrame, case_type: str = "Confirmed") -> DataFrame:
     """National daily totals of one case type straight from the raw reports.
 

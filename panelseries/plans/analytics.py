@@ -35,6 +35,12 @@ def join_vaccinations(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     read_table(spark, tables_dir, "vaccination_reports"))
 
 
+def vaccination_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vaccination entity names paired with the reported countries they denote."""
+    return enrich.vaccination_name_matches(read_table(spark, tables_dir, "vaccination_reports"),
+                                           _raw(spark, tables_dir))
+
+
 def country_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest GDP per capita and population of each country-level geography."""
     return enrich.country_indicators(read_table(spark, tables_dir, "geo_index"),

@@ -233,3 +233,18 @@ ROLLUP_QUERY_TERMS = [["national_daily_cases"], ["group by", "case_reports"]]
 def search_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten newest logged queries that read the rollup or group raw reports."""
     return quality.search_log(read_table(spark, tables_dir, "query_history"), ROLLUP_QUERY_TERMS)
+
+
+def national_daily_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National totals from the newest load of each raw row, summing only the
+    finest reporting level present for each country, case type and date."""
+    return rollup.national_daily_deduplicated(_raw(spark, tables_dir))
+
+
+def fips_repaired_match_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demographics matches of the county-reporting country's rows, with
+    county codes as stored and with lost leading zeros restored."""
+    raw = _raw(spark, tables_dir)
+    hot = quality.county_reporting_country(raw)
+    return quality.county_code_repair(raw.where(F.col("country_region") == hot),
+                                      read_table(spark, tables_dir, "county_demographics"))

@@ -122,3 +122,23 @@ def test_content_ids_are_stable(spark):
     ids = [r._id for r in docs.collect()]
     assert len(ids) == 2 and ids[0] == ids[1] and len(ids[0]) == 24
     assert docs.select(F.col("tags")).first().tags == []
+
+
+def test_vaccination_name_matches(spark):
+    import unicodedata
+
+    from panelseries.operators.enrich import vaccination_name_matches
+
+    # Made-up entity names for the test.
+    vax = spark.createDataFrame(
+        [("Caísorvenri",), (unicodedata.normalize("NFD", "Caísorvenri"),), ("NORFENLOWEN ",),
+         ("Upper  Vale",), ("World",), (None,)], "country_region string")
+    cases = spark.createDataFrame([("Caísorvenri",), ("Norfenlowen",), ("Upper Vale",)],
+                                  "country_region string")
+    got = {r.vaccination_country: (r.case_country, r.match)
+           for r in vaccination_name_matches(vax, cases).collect()}
+    assert got == {"Caísorvenri": ("Caísorvenri", "exact"),
+                   unicodedata.normalize("NFD", "Caísorvenri"): ("Caísorvenri", "normalized"),
+                   "NORFENLOWEN ": ("Norfenlowen", "normalized"),
+                   "Upper  Vale": ("Upper Vale", "normalized"), "World": (None, None),
+                   None: (None, None)}

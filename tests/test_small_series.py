@@ -128,3 +128,24 @@ def test_per_capita_and_standardize(spark):
     assert z["10"] == pytest.approx((10 - 4) / 3.5355339, rel=1e-6)
     const = spark.createDataFrame([("a", "A", 2.0), ("b", "B", 2.0)], "country_region string, iso3166_1 string, f double")
     assert {r.z_f for r in cluster.standardize(const, ["f"]).collect()} == {0.0}
+
+
+def test_deduplicated_rollup_uses_finest_level_and_newest_load(spark):
+    t0, t1 = dt.datetime(2020, 3, 5), dt.datetime(2020, 4, 1)
+    rows = [
+        ("A", "p1", "00001", "AA", D[0], "Confirmed", 5, 5, t0),
+        ("A", "p1", "00001", "AA", D[0], "Confirmed", 5, 5, t0),    # exact repeat
+        ("A", "p1", "00002", "AA", D[0], "Confirmed", 3, 3, t0),
+        ("A", "p1", "00002", "AA", D[0], "Confirmed", 4, 4, t1),    # later revision wins
+        ("A", None, None, "AA", D[0], "Confirmed", 100, 100, t0),   # national row, not added
+        ("B", "north", None, None, D[0], "Confirmed", 7, 1, t0),
+        ("B", None, None, "BB", D[0], "Confirmed", 9, 2, t0),
+        ("C", None, None, "CC", D[0], "Deaths", None, None, t0),
+    ]
+    raw = spark.createDataFrame(
+        rows, "country_region string, province_state string, fips string, iso3166_1 string, "
+              "date date, case_type string, cases long, difference long, last_updated timestamp")
+    got = {r.country_region: (r.total_cases, r.new_cases, r.reporting_level, r.iso3166_1)
+           for r in rollup.national_daily_deduplicated(raw).collect()}
+    assert got == {"A": (9, 9, "county", "AA"), "B": (7, 1, "province", "BB"),
+                   "C": (None, None, "national", "CC")}
