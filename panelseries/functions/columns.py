@@ -94,6 +94,11 @@ def content_id(*cols: str | Column) -> Column:
     return F.substring(F.sha2(payload, 256), 1, 24)
 
 
+def utc_date(c: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_(c)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def first_by(order_col: str | Column, *value_cols: str) -> Column:
     """Aggregate taking the values of the row with the smallest ``order_col``.
 

@@ -25,13 +25,18 @@ Clock = str | dt.datetime | Column | None
 
 
 def clock(now: Clock) -> Column:
-    """The stamping instant: a given UTC time, or the current time."""
+    """The stamping instant: a given time (naive values are UTC), or the
+    current time.  The instant does not depend on the session time zone."""
     if now is None:
         return F.current_timestamp()
     if isinstance(now, Column):
         return now
-    text = now.strftime("%Y-%m-%d %H:%M:%S.%f") if isinstance(now, dt.datetime) else str(now)
-    return F.to_timestamp(F.lit(text))
+    when = now if isinstance(now, dt.datetime) else dt.datetime.fromisoformat(str(now))
+    if when.tzinfo is None:
+        when = when.replace(tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (when - epoch) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
 
 
 def _equals_or_any(c: str, value: str | Column | None) -> Column | None:

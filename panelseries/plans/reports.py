@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelseries.functions.columns import utc_date
 from panelseries.operators import quality, rollup, series
 from panelseries.sources.tables import read_table
 
@@ -91,7 +92,7 @@ def compare_table_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vaccination_reports": (t["vaccination_reports"], "date"),
         "indicator_series": (t["indicator_series"], "date"),
         "annotation_docs": (t["annotation_docs"], "date"),
-        "query_history": (t["query_history"], F.to_date("start_time")),
+        "query_history": (t["query_history"], utc_date("start_time")),
     })
 
 

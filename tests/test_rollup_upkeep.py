@@ -15,7 +15,7 @@ from panelseries.sources.tables import read_table
 from panelseries.streaming import refresh, stream
 from tests.oracle import assert_same_rows, spark_rows
 
-CUTOFF = dt.datetime(2022, 7, 1)
+CUTOFF = dt.datetime(2022, 7, 1, tzinfo=dt.timezone.utc)
 
 
 @pytest.fixture(scope="module")
