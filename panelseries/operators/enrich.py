@@ -55,7 +55,8 @@ def join_vaccinations(cases: DataFrame, vax: DataFrame) -> DataFrame:
     a day without a report keeps a null share.
     """
     shares = vax.select("country_region", "date", "people_fully_vaccinated_per_hundred")
-    return cases.join(shares, ["country_region", "date"], "left")
+    joined = cases.join(shares, ["country_region", "date"], "left")
+    return joined.select(*cases.columns, "people_fully_vaccinated_per_hundred")
 
 
 def enrich_cases(cases: DataFrame, vax: DataFrame, econ: DataFrame) -> DataFrame:
