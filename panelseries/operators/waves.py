@@ -54,32 +54,44 @@ def detect_waves(flags: DataFrame, min_up: int = 3, min_down: int = 3,
     rising row and ``wave_end`` its last falling row.  The peak value is the
     largest smoothed value over the whole match, its first row included, rounded
     half away from zero.  Waves are numbered by date within each series.
+
+    Everything is derived from per-run aggregates: the series is shuffled
+    once by key, and the runs, candidates and matches reuse that
+    partitioning, so the input is read once and never joined back.
     """
     w = Window.partitionBy(key).orderBy("date")
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
     rows = flags.select(
         key, "date", F.col(value).alias("_v"),
         (F.row_number().over(w) - 1).alias("_idx"),
         F.when(F.col("is_up"), F.lit("U")).when(F.col("is_down"), F.lit("D"))
         .otherwise(F.lit("F")).alias("_label"))
     changed = F.coalesce(F.col("_label") != F.lag("_label").over(w), F.lit(True))
-    rows = rows.withColumn("_run", F.sum(changed.cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = rows.withColumn("_changed", changed)
+    rows = rows.select(
+        "*", F.sum(F.col("_changed").cast("int")).over(upto).alias("_run"),
+        (F.col("_idx") - F.max(F.when(F.col("_changed"), F.col("_idx"))).over(upto)).alias("_pos"))
 
     runs = (rows.groupBy(key, "_run")
-            .agg(F.max("_label").alias("label"), F.min("_idx").alias("a"),
-                 F.max("_idx").alias("b")))
+            .agg(F.max("_label").alias("label"), F.min("_idx").alias("a"), F.max("_idx").alias("b"),
+                 F.min("date").alias("first_date"),
+                 F.max(F.when(F.col("_pos") == 1, F.col("date"))).alias("second_date"),
+                 F.max("date").alias("last_date"), F.max("_v").alias("vmax"),
+                 F.max(F.struct("_idx", "_v")).getField("_v").alias("last_v")))
     wr = Window.partitionBy(key).orderBy("_run")
+    length = F.col("b") - F.col("a") + 1
     runs = runs.select(
-        key, "label", "a", "b", (F.col("b") - F.col("a") + 1).alias("length"),
-        F.lead("label").over(wr).alias("next_label"),
-        F.lead(F.col("b") - F.col("a") + 1).over(wr).alias("next_length"),
-        F.lead("b").over(wr).alias("e"))
+        key, "label", "a", "b", length.alias("length"), "first_date", "second_date", "last_date",
+        "vmax", F.lead("label").over(wr).alias("next_label"),
+        F.lead(length).over(wr).alias("next_length"), F.lead("b").over(wr).alias("e"),
+        F.lead("last_date").over(wr).alias("end_date"), F.lead("vmax").over(wr).alias("next_vmax"),
+        F.lag("last_v").over(wr).alias("prev_last_v"))
     cands = runs.where((F.col("label") == "U") & (F.col("length") >= min_up)
                        & (F.col("next_label") == "D") & (F.col("next_length") >= min_down))
 
     wc = Window.partitionBy(key).orderBy("a")
     adjacent = F.coalesce(F.col("a") == F.lag("e").over(wc) + 1, F.lit(False))
-    cands = cands.select(key, "a", "b", "e", "length", adjacent.alias("adjacent"))
+    cands = cands.withColumn("adjacent", adjacent)
     # A candidate at the first row of a series has no spare row before it,
     # exactly like one right after a matched wave.
     fragile = (F.col("adjacent") | (F.col("a") == 0)) & (F.col("length") == min_up)
@@ -91,24 +103,19 @@ def detect_waves(flags: DataFrame, min_up: int = 3, min_down: int = 3,
         .otherwise(F.row_number().over(ws) - 1)
     cands = cands.withColumn("matched", position % 2 == 0)
     prev_matched = F.coalesce(F.lag("matched").over(wc), F.lit(False))
-    inner_anchor = (F.col("adjacent") & prev_matched) | (F.col("a") == 0)
-    cands = cands.withColumn("anchor", F.when(inner_anchor, F.col("a")).otherwise(F.col("a") - 1))
-
-    waves = (cands.where("matched")
-             .select(key, "anchor", (F.col("anchor") + 1).alias("start_idx"),
-                     F.col("b").alias("peak_idx"), F.col("e").alias("end_idx"),
-                     F.row_number().over(wc).cast("long").alias("wave_number")))
-    members = waves.select(key, "wave_number", "start_idx", "peak_idx", "end_idx",
-                           F.explode(F.sequence("anchor", "end_idx")).alias("_idx"))
-    joined = members.join(rows.select(key, "_idx", "date", "_v"), [key, "_idx"])
-    idx = F.col("_idx")
-    return (joined.groupBy(key, "wave_number")
-            .agg(F.max(F.when(idx == F.col("start_idx"), F.col("date"))).alias("wave_start"),
-                 F.max(F.when(idx == F.col("peak_idx"), F.col("date"))).alias("peak_date"),
-                 F.max(F.when(idx == F.col("end_idx"), F.col("date"))).alias("wave_end"),
-                 F.round(F.max("_v")).cast("long").alias("peak_smoothed_new_cases"))
-            .select(key, "wave_number", "wave_start", "peak_date", "wave_end",
-                    "peak_smoothed_new_cases"))
+    # The "any row" of the match is the first rising row when the previous
+    # wave ended just before it; otherwise it is the row before the run.
+    inner = (F.col("adjacent") & prev_matched) | (F.col("a") == 0)
+    cands = cands.withColumn("inner", inner)
+
+    peak = F.greatest(F.col("vmax"), F.col("next_vmax"),
+                      F.when(~F.col("inner"), F.col("prev_last_v")))
+    return (cands.where("matched")
+            .select(key, F.row_number().over(wc).cast("long").alias("wave_number"),
+                    F.when(F.col("inner"), F.col("second_date")).otherwise(F.col("first_date"))
+                    .alias("wave_start"),
+                    F.col("last_date").alias("peak_date"), F.col("end_date").alias("wave_end"),
+                    F.round(peak).cast("long").alias("peak_smoothed_new_cases")))
 
 
 def top_waves(waves: DataFrame, n: int = 10, key: str = "country_region") -> DataFrame:
