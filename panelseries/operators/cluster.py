@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -59,14 +60,22 @@ def cluster_countries(features: DataFrame, k: int = 4, n_init: int = 10, seed: i
     scaled = standardize(features, cols)
     zcols = [f"z_{c}" for c in cols]
     out_cols = ["country_region", "iso3166_1", *cols]
-    vectors = (VectorAssembler(inputCols=zcols, outputCol="features")
-               .transform(scaled).select(*out_cols, "features")
-               .repartition(4, "country_region").sortWithinPartitions("country_region")
-               .cache())
-    empty = vectors.select(*out_cols, F.lit(None).cast("int").alias("cluster")).limit(0)
-    if vectors.count() < k:
-        vectors.unpersist()
-        return empty
+    assembled = (VectorAssembler(inputCols=zcols, outputCol="features")
+                 .transform(scaled).select(*out_cols, "features")
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+    rows = assembled.count()
+    if rows < k:
+        assembled.unpersist()
+        return assembled.select(*out_cols, F.lit(None).cast("int").alias("cluster")).limit(0)
+    # A fixed hash partitioning sized to the data (about 64 rows a task) makes
+    # the seeded starts repeatable and keeps each fit's jobs small.
+    parallelism = features.sparkSession.sparkContext.defaultParallelism
+    parts = max(2, min(parallelism, -(-rows // 64)))
+    vectors = (assembled.repartition(parts, "country_region")
+               .sortWithinPartitions("country_region").cache())
+    vectors.count()
+    assembled.unpersist()
+
     def fit(s: int):
         model = KMeans(k=k, seed=s, maxIter=max_iter, tol=1e-6,
                        featuresCol="features", predictionCol="_raw").fit(vectors)
