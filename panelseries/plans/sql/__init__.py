@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Expected-result SQL (DuckDB dialect) stating what each query returns.
 
 Each ``NAME.sql`` beside this file computes the query ``NAME`` over the
 input tables registered as views under their own names.  Tests run both
@@ -12,8 +12,8 @@ import os
 _HERE = os.path.dirname(os.path.abspath(__file__))
 
 
-def reference_sql() -> dict[str, str]:
-    """All reference statements, by query name."""
+def expected_sql() -> dict[str, str]:
+    """All expected-result statements, by query name."""
     out = {}
     for name in sorted(os.listdir(_HERE)):
         if name.endswith(".sql"):

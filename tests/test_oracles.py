@@ -1,15 +1,15 @@
-"""Every query with reference SQL returns the same rows as DuckDB."""
+"""Every query with expected-result SQL returns the same rows as DuckDB."""
 
 from __future__ import annotations
 
 import pytest
 
 from panelseries.plans import analytics, documents, jobs, reports
-from panelseries.plans.sql import reference_sql
+from panelseries.plans.sql import expected_sql
 from tests.oracle import assert_same_rows, duck, duck_rows, spark_rows
 
 MODULES = (reports, analytics, documents, jobs)
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 def _query(name):
@@ -23,7 +23,7 @@ def _query(name):
 NAMES = sorted(n for n in SQL if _query(n) is not None)
 
 
-def test_most_queries_have_reference_sql():
+def test_most_queries_have_expected_sql():
     assert len(NAMES) >= 55
 
 
