@@ -33,10 +33,15 @@ def read_collection(spark: SparkSession, path: str, schema) -> DataFrame:
 def append_documents(docs: DataFrame, collection_path: str, staging_path: str) -> DataFrame:
     """Append a batch of documents to a collection and return the batch.
 
-    The batch is first written once to ``staging_path`` (a folder of this run),
-    so the returned rows and ids are exactly those appended, however often
-    the result is read afterwards.
+    Documents whose id the collection already holds are skipped: ids are
+    content hashes, so a batch rerun after a failure (same documents, same
+    stamp) adds nothing, while identical documents within one batch are all
+    kept.  The batch is first written once to ``staging_path`` (a folder of
+    this run), so the returned rows and ids are exactly those appended,
+    however often the result is read afterwards.
     """
+    stored = read_collection(docs.sparkSession, collection_path, docs.schema).select("_id")
+    docs = docs.join(stored, "_id", "left_anti")
     docs.write.mode("overwrite").parquet(staging_path)
     spark = docs.sparkSession
     batch = spark.read.schema(docs.schema).parquet(staging_path)

@@ -104,6 +104,9 @@ def test_ingest_and_seed_round_trip(spark):
     assert {r.created_at for r in rows} == {dt.datetime(2027, 1, 1)}
     assert {r.case_type for r in rows} == {"Confirmed", "Deaths"}
     assert read_collection(spark, collection, ANNOTATION_DOCS).count() == 2
+    rerun = collections.ingest_annotations(spark, subs, collection, os.path.join(run, "rerun"), NOW)
+    assert rerun.count() == 0
+    assert read_collection(spark, collection, ANNOTATION_DOCS).count() == 2
     quarantined = spark.read.parquet(os.path.join(run, "ingest", "quarantine")).collect()
     assert [(r.submission_id, r.errors) for r in quarantined] == [(2, ["date_text"])]
     # Seeding the same collection: only texts it lacks, first submission wins.
