@@ -40,10 +40,12 @@ def write_all(tables: dict[str, DataFrame], threads: int = 4) -> None:
 
 def national_rollup_build(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Roll the raw reports up to the national daily table and store it,
-    replacing an earlier one, laid out by case type, country and date."""
+    replacing an earlier one, laid out by case type, country and date (one
+    folder per case type, files range-partitioned and sorted on all three)."""
     raw = read_table(spark, tables_dir, "case_reports")
     path = _out(spark, tables_dir, "national_rollup_build", output)
-    return write_clustered(rollup.national_daily(raw), f"{path}/national_daily", CLUSTER_KEYS)
+    return write_clustered(rollup.national_daily(raw), f"{path}/national_daily", CLUSTER_KEYS,
+                           partition_by=["case_type"])
 
 
 def wave_detection_batch(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -51,7 +53,7 @@ def wave_detection_batch(spark: SparkSession, tables_dir: str, output: str | Non
     then list every wave of every country from the stored series."""
     path = _out(spark, tables_dir, "wave_detection_batch", output)
     national = write_clustered(rollup.national_daily(read_table(spark, tables_dir, "case_reports")),
-                               f"{path}/national_daily", CLUSTER_KEYS)
+                               f"{path}/national_daily", CLUSTER_KEYS, partition_by=["case_type"])
     smoothed = write_clustered(waves.trend_flags(national), f"{path}/smoothed",
                                ["country_region", "date"])
     return waves.detect_waves(smoothed)

@@ -11,8 +11,12 @@ from pyspark.sql import types as T
 
 
 def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Create or replace a Parquet table from a query and return it, read back."""
-    writer = df.write.mode("overwrite")
+    """Create or replace a Parquet table from a query and return it, read back.
+
+    The whole table is replaced, whatever the session's partition overwrite
+    mode.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -20,14 +24,16 @@ def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()
 
 
 def write_clustered(df: DataFrame, path: str, keys: Sequence[str],
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table with rows laid out by ``keys``.
 
     Rows are range-partitioned and sorted on the keys, so each file and row
     group covers a narrow key range and readers filtering on the leading keys
-    skip the rest using Parquet statistics.  Meant for tables that are small
-    next to their source, such as rollups, since the input is persisted
-    while the layout is computed.
+    skip the rest using Parquet statistics.  ``partition_by`` (low-cardinality
+    leading keys) adds folder partitions, so readers filtering on them do
+    not even list the other files.  Meant for tables that are small next to
+    their source, such as rollups, since the input is persisted while the
+    layout is computed.  The whole table is replaced.
     """
     # Range partitioning samples its input before the shuffle; persisting the
     # input keeps that sample from recomputing the whole upstream plan.
@@ -35,10 +41,14 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str],
     try:
         spread = (kept.repartitionByRange(partitions, *keys) if partitions
                   else kept.repartitionByRange(*keys))
-        spread.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+        writer = (spread.sortWithinPartitions(*keys).write.mode("overwrite")
+                  .option("partitionOverwriteMode", "static"))
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
     finally:
         kept.unpersist()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def json_safe(df: DataFrame) -> DataFrame:
