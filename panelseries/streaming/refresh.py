@@ -63,9 +63,11 @@ def refresh_stored_national(spark: SparkSession, table_path: str, raw: DataFrame
     the overwrite, since the table is read and rewritten by the same job.
     """
     checkpoint_dir(spark)
-    stored = with_month(read_partitioned(spark, table_path))
+    stored = spark.read.schema(STORED_SCHEMA).parquet(table_path)
     touched_parts = with_month(changed).select(*PARTITION_COLUMNS).distinct()
-    current = stored.join(touched_parts, PARTITION_COLUMNS, "left_semi")
+    # A semi join on the partition columns themselves lets dynamic partition
+    # pruning skip every untouched partition of the stored table.
+    current = stored.join(touched_parts, PARTITION_COLUMNS, "left_semi").select(*ROLLUP_COLUMNS)
     refreshed = with_month(refresh_national_daily(current, raw, changed))
     fresh = refreshed.join(touched_parts, PARTITION_COLUMNS, "left_semi").drop("month")
     write_partitioned(fresh.checkpoint(eager=True), table_path)
