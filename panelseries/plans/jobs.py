@@ -54,8 +54,12 @@ def wave_detection_batch(spark: SparkSession, tables_dir: str, output: str | Non
     path = _out(spark, tables_dir, "wave_detection_batch", output)
     national = write_clustered(rollup.national_daily(read_table(spark, tables_dir, "case_reports")),
                                f"{path}/national_daily", CLUSTER_KEYS, partition_by=["case_type"])
-    smoothed = write_clustered(waves.trend_flags(national), f"{path}/smoothed",
-                               ["country_region", "date"])
+    # The flags are already hash-partitioned by country by their windows;
+    # sorting within those partitions gives each file whole, ordered series
+    # without another shuffle.
+    smoothed = materialize_table(waves.trend_flags(national)
+                                 .sortWithinPartitions("country_region", "date"),
+                                 f"{path}/smoothed")
     return waves.detect_waves(smoothed)
 
 
