@@ -138,3 +138,27 @@ def waves_with_annotations(waves: DataFrame, annotations: DataFrame,
     notes = annotations.where(F.col("date").isNotNull()).select(key, "date", "_id", "comment_text")
     return (days.join(notes, [key, "date"])
             .select(key, "wave_number", "wave_start", "wave_end", "_id", "date", "comment_text"))
+
+
+def wave_annotation_coverage(waves: DataFrame, annotations: DataFrame,
+                             key: str = "country_region") -> DataFrame:
+    """Per country: how many waves were detected, how many have at least one
+    annotation dated inside them, and the largest wave that has none.
+
+    Built on :func:`waves_with_annotations`, so each annotation is matched
+    through (country, date) and no wave is paired with every annotation.
+    """
+    annotated = (waves_with_annotations(waves, annotations)
+                 .select(key, "wave_number").distinct().withColumn("_annotated", F.lit(True)))
+    marked = waves.join(annotated, [key, "wave_number"], "left").withColumn(
+        "_annotated", F.coalesce("_annotated", F.lit(False)))
+    largest = F.max(F.when(~F.col("_annotated"), F.struct(
+        F.col("peak_smoothed_new_cases").alias("peak"), (-F.col("wave_number")).alias("_first"),
+        F.col("wave_number").alias("wave_number"))))
+    return (marked.groupBy(key)
+            .agg(F.count(F.lit(1)).alias("waves"), F.count_if("_annotated").alias("annotated_waves"),
+                 largest.alias("_largest"))
+            .select(key, "waves", "annotated_waves",
+                    (F.col("annotated_waves") / F.col("waves")).alias("annotated_share"),
+                    F.col("_largest.wave_number").alias("largest_unannotated_wave"),
+                    F.col("_largest.peak").alias("largest_unannotated_peak")))

@@ -147,6 +147,12 @@ def waves_with_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         read_table(spark, tables_dir, "annotation_docs"))
 
 
+def wave_annotation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country, the detected waves with and without annotations inside them."""
+    return waves.wave_annotation_coverage(detected_waves(spark, tables_dir),
+                                          read_table(spark, tables_dir, "annotation_docs"))
+
+
 def forecast_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which countries have at least 14 observed confirmed rows."""
     return forecast.forecast_eligibility(series.case_series(_national(spark, tables_dir)))

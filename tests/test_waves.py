@@ -8,7 +8,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from panelseries.operators.waves import detect_waves, top_waves, waves_with_annotations
+from panelseries.operators.waves import (detect_waves, top_waves, wave_annotation_coverage,
+                                         waves_with_annotations)
 
 START = dt.date(2020, 3, 1)
 
@@ -103,3 +104,21 @@ def test_annotations_within_waves(spark):
         "_id string, country_region string, date date, comment_text string")
     got = sorted((r._id, r.wave_number) for r in waves_with_annotations(waves, notes).collect())
     assert got == [("n1", 1), ("n2", 2), ("n6", 1)]
+
+
+def test_wave_annotation_coverage(spark):
+    waves = spark.createDataFrame(
+        [("x", 1, dt.date(2020, 3, 2), dt.date(2020, 3, 5), 40),
+         ("x", 2, dt.date(2020, 3, 9), dt.date(2020, 3, 12), 90),
+         ("x", 3, dt.date(2020, 4, 1), dt.date(2020, 4, 9), 90),
+         ("y", 1, dt.date(2020, 3, 1), dt.date(2020, 3, 3), 10)],
+        "country_region string, wave_number long, wave_start date, wave_end date, "
+        "peak_smoothed_new_cases long")
+    notes = spark.createDataFrame(
+        [("n1", "x", dt.date(2020, 3, 3), "a"), ("n2", "x", dt.date(2020, 3, 4), "b"),
+         ("n3", "y", dt.date(2020, 3, 2), "c")],
+        "_id string, country_region string, date date, comment_text string")
+    got = {r.country_region: (r.waves, r.annotated_waves, r.annotated_share,
+                              r.largest_unannotated_wave, r.largest_unannotated_peak)
+           for r in wave_annotation_coverage(waves, notes).collect()}
+    assert got == {"x": (3, 1, 1 / 3, 2, 90), "y": (1, 1, 1.0, None, None)}
