@@ -67,3 +67,32 @@ def test_too_few_rows_give_no_clusters(spark):
                                "country_region string, iso3166_1 string, cases_per_100k double, "
                                "peak_new_cases_per_100k double, cfr_percent double")
     assert cluster.cluster_countries(df, k=4).count() == 0
+
+
+def test_held_out_accuracy_against_seasonal_naive(spark, sf001):
+    """Forecast each country's last 14 observed days from the days before and
+    compare the mean absolute error with repeating the last week."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from panelseries.operators import rollup, series
+    from panelseries.sources.tables import read_table
+
+    reg = series.regularize_daily(series.case_series(
+        rollup.national_daily(read_table(spark, sf001, "case_reports"))))
+    last = reg.groupBy("country_region").agg(F.max("date").alias("_last"))
+    tagged = reg.join(last, "country_region").withColumn("_held", F.col("date") > F.date_sub("_last", 14))
+    train = tagged.where(~F.col("_held")).select("country_region", "date", "new_cases")
+    held = tagged.where(F.col("_held")).select("country_region", "date", F.col("new_cases").alias("actual"))
+    recent = Window.partitionBy("country_region").orderBy(F.desc("date"))
+    week = train.withColumn("_k", F.row_number().over(recent)).where("_k <= 7")
+    naive = week.select("country_region", F.date_add("date", 7).alias("date"), F.col("new_cases").alias("naive")) \
+        .unionByName(week.select("country_region", F.date_add("date", 14).alias("date"),
+                                 F.col("new_cases").alias("naive")))
+    scored = (held.join(forecast.forecast_holt_winters(train, horizon=14), ["country_region", "date"])
+              .join(naive, ["country_region", "date"]))
+    r = scored.agg(F.avg(F.abs(F.col("forecast_new_cases") - F.col("actual"))).alias("model"),
+                   F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive"),
+                   F.count(F.lit(1)).alias("n")).first()
+    assert r.n == 14 * scored.select("country_region").distinct().count() > 0
+    assert r.model <= 1.25 * r.naive
