@@ -57,6 +57,9 @@ def cluster_countries(features: DataFrame, k: int = 4, n_init: int = 10, seed: i
     """
     if not 2 <= k <= 10:
         raise ValueError("k must be between 2 and 10")
+    # The scaling statistics and the rows come from the same features; keep
+    # them once so the upstream rollup is not computed twice.
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
     scaled = standardize(features, cols)
     zcols = [f"z_{c}" for c in cols]
     out_cols = ["country_region", "iso3166_1", *cols]
@@ -66,6 +69,7 @@ def cluster_countries(features: DataFrame, k: int = 4, n_init: int = 10, seed: i
     rows = assembled.count()
     if rows < k:
         assembled.unpersist()
+        features.unpersist()
         return assembled.select(*out_cols, F.lit(None).cast("int").alias("cluster")).limit(0)
     # A fixed hash partitioning sized to the data (about 64 rows a task) makes
     # the seeded starts repeatable and keeps each fit's jobs small.
@@ -75,6 +79,7 @@ def cluster_countries(features: DataFrame, k: int = 4, n_init: int = 10, seed: i
                .sortWithinPartitions("country_region").cache())
     vectors.count()
     assembled.unpersist()
+    features.unpersist()
 
     def fit(s: int):
         model = KMeans(k=k, seed=s, maxIter=max_iter, tol=1e-6,
