@@ -4,9 +4,16 @@ returns one row per document, conversation or packed sequence."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelseries.llm.decontaminate import decontamination_report
+from panelseries.llm.language_model import score_documents
+from panelseries.llm.licenses import license_scan
+from panelseries.llm.packing import pack_documents
+from panelseries.llm.pieces import encode_documents
 from panelseries.llm.quality import quality_rules
 from panelseries.llm.simhash import near_duplicates
+from panelseries.llm.spans import remove_repeated_passages
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,3 +28,37 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(read(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that stand elsewhere, and which
+    sentences went."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs).selectExpr(
+        "doc_id", "coalesce(size(removed_sentences), 0) as n_removed", "removed_sentences", "text")
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices found in every document."""
+    return license_scan(read(spark, tables_dir, "documents"))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, with the text decoded from them."""
+    return encode_documents(read(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token ids in rows of 2,048."""
+    return pack_documents(read(spark, tables_dir, "documents"), length=2048)
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold ten or more consecutive words of a benchmark item."""
+    return decontamination_report(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score of every document under a language model trained on six of seven."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_documents(read(spark, tables_dir, "documents"), held_out)
