@@ -14,6 +14,7 @@ from panelseries.llm.pieces import encode_documents
 from panelseries.llm.quality import quality_rules
 from panelseries.llm.simhash import near_duplicates
 from panelseries.llm.spans import remove_repeated_passages
+from panelseries.llm.suffixes import remove_repeated_strings
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,3 +63,9 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score of every document under a language model trained on six of seven."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return score_documents(read(spark, tables_dir, "documents"), held_out)
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that start
+    more than once."""
+    return remove_repeated_strings(read(spark, tables_dir, "documents"), length=200).drop("kept")
