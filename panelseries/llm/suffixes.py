@@ -32,12 +32,19 @@ from panelseries.llm.storage import stored
 from panelseries.llm.text import BYTE_VALUES, blocks, span_hashes
 
 INNER = 24  # bytes of the strings whose hashes sign a window
+PACKED = 1 << 21  # three numbers below this fit one 64-bit key
 
 
 def _pairs(first: np.ndarray, second: np.ndarray, bound: int) -> np.ndarray:
     return first.astype(np.int64) * bound + second
 
 
+def _triples(a: np.ndarray, b: np.ndarray, c: np.ndarray, bound: int) -> np.ndarray:
+    """Keys that sort like (a, b, c), all below ``bound``."""
+    pairs = _pairs(a, b, bound)
+    return _pairs(pairs if bound < PACKED else np.unique(pairs, return_inverse=True)[1], c, bound)
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of all suffixes of a sequence of positive integers, in order."""
     n = len(text)
@@ -46,8 +53,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     t = np.concatenate((text, np.zeros(3, text.dtype))).astype(np.int64)
     bound = max(int(t.max()), n) + 2
     sample = np.concatenate((np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)))
-    names = np.unique(_pairs(t[sample], t[sample + 1], bound), return_inverse=True)[1]
-    names = np.unique(_pairs(names, t[sample + 2], bound), return_inverse=True)[1] + 1
+    names = np.unique(_triples(t[sample], t[sample + 1], t[sample + 2], bound), return_inverse=True)[1] + 1
     if names.max() < len(sample):
         order = suffix_array(names)
     else:
@@ -63,8 +69,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     one, two = order[order % 3 == 1], order[order % 3 == 2]
     before = np.searchsorted(_pairs(t[one], rank[one + 1], bound), _pairs(t[rest], rank[rest + 1], bound))
     both = np.concatenate((two, rest))
-    heads = np.unique(_pairs(t[both], t[both + 1], bound), return_inverse=True)[1]
-    keys = _pairs(heads, rank[both + 2], bound)
+    keys = _triples(t[both], t[both + 1], rank[both + 2], bound)
     before += np.searchsorted(keys[:len(two)], keys[len(two):])
     found, free = np.empty(n, np.int64), np.ones(n, bool)
     at = np.arange(len(rest)) + before
@@ -160,7 +165,7 @@ def _repeated_windows(parts: list[bytes], counts: np.ndarray, length: int) -> np
     return found
 
 
-def _sorted_stretches(length: int, limit: int = 1 << 23):
+def _sorted_stretches(length: int, limit: int = 1 << 20):
     """Runs of repeated windows in stretches that arrive sorted by signature."""
     def solved(rows):
         parts = [r[3] for r in rows]

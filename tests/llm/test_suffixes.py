@@ -7,10 +7,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from panelseries.llm import suffixes
 from panelseries.llm.suffixes import remove_repeated_strings, suffix_array
 
 
-def test_suffixes_are_in_order():
+@pytest.mark.parametrize("packed", [suffixes.PACKED, 0])
+def test_suffixes_are_in_order(monkeypatch, packed):
+    monkeypatch.setattr(suffixes, "PACKED", packed)
     draw = random.Random(1)
     for n in [0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, *range(11, 200, 7)]:
         for letters in (1, 2, 30):
