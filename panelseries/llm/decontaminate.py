@@ -54,28 +54,38 @@ def _tokens(docs: DataFrame) -> DataFrame:
 
 
 def anchors_of(docs: DataFrame, windows: DataFrame, rare: int) -> DataFrame:
-    """(word, offset, window): the ``rare`` words of every window that stand
-    least often in the documents, with their first place in the window."""
+    """(word, offset, others, window): the ``rare`` words of every window that
+    stand least often in the documents, with their first place in the window.
+
+    ``others`` are the rest of its ``rare + 1`` rarest words.  A near match
+    misses fewer than ``rare`` words, so it holds one of them too."""
     placed = windows.select("window").distinct().select("window", F.posexplode("window").alias("offset", "word")) \
         .groupBy("window", "word").agg(F.min("offset").alias("offset"))
     vocabulary = _small(placed.select("word").distinct())
     counts = _tokens(docs).select(F.explode("words").alias("word")).join(vocabulary, "word") \
         .groupBy("word").agg(F.count("*").alias("n"))
     ranked = placed.join(counts, "word", "left").groupBy("window").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "offset"))), 1, rare)
+        F.slice(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "offset"))), 1, rare + 1)
         .alias("rarest"))
-    return ranked.select("window", F.explode("rarest").alias("r")).select("r.word", "r.offset", "window")
+    each = ranked.select("window", F.col("rarest.word").alias("rarest"), F.explode(F.slice("rarest", 1, rare)).alias("r"))
+    return each.select("r.word", "r.offset", F.array_remove("rarest", F.col("r.word")).alias("others"), "window")
 
 
 def positional_index(docs: DataFrame, vocabulary: DataFrame, reach: int) -> DataFrame:
     """Postings of some words: (word, doc_id, content, position, around),
     where ``around`` holds up to ``reach`` words on either side and
-    ``before`` tells how many of them stand before."""
+    ``before`` tells how many of them stand before.
+
+    ``vocabulary`` has (word, companions): a posting is kept if one of the
+    word's companions stands around it; null companions keep all.
+    """
     postings = _tokens(docs).select("doc_id", "content", "words", F.posexplode("words").alias("position", "word")) \
         .join(vocabulary, "word")
     before = F.least("position", F.lit(reach))
-    return postings.select("word", "doc_id", "content", "position", before.alias("before"),
-                           F.slice("words", F.col("position") - before + 1, before + reach + 1).alias("around"))
+    around = F.slice("words", F.col("position") - before + 1, before + reach + 1)
+    return postings.select("word", "doc_id", "content", "position", before.alias("before"), around.alias("around"),
+                           "companions") \
+        .where(F.coalesce(F.arrays_overlap("around", "companions"), F.lit(True))).drop("companions")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = 10, missing: int = 2,
@@ -84,7 +94,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = 10, m
     window stands exactly or nearly."""
     windows = stored(windows_of(benchmark, length), "windows")
     anchors = _small(anchors_of(docs, windows, missing + 1))
-    index = stored(positional_index(docs, _small(anchors.select("word").distinct()), length + slack), "postings")
+    # Windows with too few distinct words have no second rare word to ask for.
+    companions = F.array_distinct(F.flatten(F.collect_list("others")))
+    vocabulary = anchors.groupBy("word").agg(
+        F.when(F.min(F.size("others")) > missing, companions).alias("companions"))
+    index = stored(positional_index(docs, _small(vocabulary), length + slack), "postings")
     size, at = F.size("window"), F.col("before") - F.col("offset")
     # ``at`` is where the window would begin inside ``around``, from 0.
     exact = (at >= 0) & (F.slice("around", F.greatest(at, F.lit(0)) + 1, size) == F.col("window"))
@@ -92,7 +106,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = 10, m
     near = F.slice("around", first + 1, F.greatest(at + size + slack - first, F.lit(0)))
     distinct = F.size(F.array_distinct("window"))
     close = F.size(F.array_intersect("window", near)) >= F.greatest(distinct - missing, F.ceil(distinct * 0.8))
-    found = index.join(anchors, "word").select(
+    # Few places hold a second rare word; only those are compared in full.
+    second = F.size("others") < missing + 1
+    for i in range(missing + 1):
+        second = second | F.array_contains("around", F.get("others", F.lit(i)))
+    found = index.join(anchors, "word").where(second).select(
         "doc_id", "content", "window", (F.col("position") - F.col("offset")).alias("start"), size.alias("size"),
         exact.alias("exact"), close.alias("close")).where("exact or close")
     return found.groupBy("doc_id", "content", "window", "start", "size").agg(F.max("exact").alias("exact")) \

@@ -170,7 +170,7 @@ def train(sequences: DataFrame, model: Model, passes: int, stretch: int = 256) -
 
 
 def score_documents(docs: DataFrame, held_out: Column, states: int = 8, passes: int = 6,
-                    frequent: int = 100_000, seed: int = 1) -> DataFrame:
+                    frequent_share: float = 1e-6, seed: int = 1) -> DataFrame:
     """Score every document with a model of those that are not ``held_out``.
 
     Returns (doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
@@ -183,7 +183,8 @@ def score_documents(docs: DataFrame, held_out: Column, states: int = 8, passes:
     classes = {r["class"]: r for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
     size = np.array([[classes[c]["n"], classes[c]["v"]] if c in classes else [0, 0] for c in range(CLASSES + 1)])
     tokens, vocabulary = (int(x) for x in size.sum(axis=0))
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).select("word", "n").toPandas().sort_values("word")
+    # At most 1 / frequent_share words can have this share of all tokens.
+    top = counts.where(F.col("n") >= frequent_share * tokens).select("word", "n").toPandas().sort_values("word")
     top_words, top_logs = top["word"].to_numpy(np.int64), np.log10(top["n"].to_numpy(np.float64) + 1)
     in_class = np.log10(size.sum(axis=1) + 1.0)
 

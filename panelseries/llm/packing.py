@@ -4,7 +4,9 @@ Texts are encoded, closed with an end token, and cut where they are longer
 than a row.  Pieces are then packed best fit first, longest piece first:
 each goes to the open row that it leaves fullest, which a segment tree over
 the rows' free places finds.  Every row carries where its pieces begin and
-positions that restart with each, so attention can keep them apart.
+positions that restart with each, so attention can keep them apart.  Ids and
+positions are little-endian 16-bit numbers (32-bit for larger vocabularies
+or rows), so the rows of a file are a matrix that NumPy maps as it is.
 
 A task packs what it reads in groups of ``group_tokens``, so memory stays
 bounded and nothing is shuffled.  Null texts are left out, as they hold no
@@ -91,16 +93,21 @@ def pack(sizes: list[int], length: int) -> list[list[int]]:
     return rows
 
 
-SCHEMA = ("ids array<int>, positions array<int>, segment_ends array<int>, doc_ids array<long>, "
+SCHEMA = ("ids binary, positions binary, segment_ends array<int>, doc_ids array<long>, "
           "doc_offsets array<int>, n_tokens int")
 
 
+def number(below: int) -> np.dtype:
+    """The type that holds the ids or positions below a bound."""
+    return np.dtype("<u2" if below <= 1 << 16 else "<u4")
+
+
 def _packed(texts: list[tuple[int, np.ndarray]], length: int, pad: int) -> Iterator[pa.RecordBatch]:
     pieces = [(doc, at, ids[at:at + length]) for doc, ids in texts for at in range(0, len(ids), length)]
     rows = pack([len(p[2]) for p in pieces], length)
     for first in range(0, len(rows), 256):
         some = rows[first:first + 256]
-        ids, positions = np.full((len(some), length), pad, np.int32), np.zeros((len(some), length), np.int32)
+        ids, positions = np.full((len(some), length), pad, number(pad + 1)), np.zeros((len(some), length), number(length))
         ends = []
         for r, row in enumerate(some):
             at, own = 0, [0]
@@ -110,9 +117,10 @@ def _packed(texts: list[tuple[int, np.ndarray]], length: int, pad: int) -> Itera
                 positions[r, at:at + size] = np.arange(size)
                 own.append(at := at + size)
             ends.append(own)
-        matrix = lambda x: pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * length), x.ravel())
         yield pa.RecordBatch.from_pydict({
-            "ids": matrix(ids), "positions": matrix(positions), "segment_ends": pa.array(ends, pa.list_(pa.int32())),
+            "ids": pa.array([x.tobytes() for x in ids], pa.binary()),
+            "positions": pa.array([x.tobytes() for x in positions], pa.binary()),
+            "segment_ends": pa.array(ends, pa.list_(pa.int32())),
             "doc_ids": pa.array([[pieces[p][0] for p in row] for row in some], pa.list_(pa.int64())),
             "doc_offsets": pa.array([[pieces[p][1] for p in row] for row in some], pa.list_(pa.int32())),
             "n_tokens": pa.array([x[-1] for x in ends], pa.int32())})

@@ -47,7 +47,7 @@ def test_scores(spark):
     languages = [[f"{a}{b}" for a in "bcdfg" for b in ends] for ends in (("an", "en", "in"), ("ok", "uk", "ek"), ("ais", "ois", "uis"))]
     texts = [" ".join(draw.choice(languages[i % 3]) for _ in range(40)).title() for i in range(300)] + [None, "", "unseen words"]
     docs = spark.createDataFrame([(i, x, "own") for i, x in enumerate(texts)], "doc_id long, text string, word string")
-    rows = {r.doc_id: r for r in score_documents(docs, F.col("doc_id") % 7 == 2, states=4, frequent=20).collect()}
+    rows = {r.doc_id: r for r in score_documents(docs, F.col("doc_id") % 7 == 2, states=4, frequent_share=0.03).collect()}
     counts = Counter(w for i, x in enumerate(texts) if i % 7 != 2 for w in [*(x or "").lower().split(), "\n"])
     total = sum(counts.values())
     for i, x in enumerate(texts):

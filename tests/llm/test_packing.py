@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from panelseries.llm.packing import RANKS, encoding, pack, pack_documents
@@ -40,10 +41,11 @@ def test_documents_come_back(spark):
     rows = pack_documents(docs, file, length=128, group_tokens=5000).collect()
     parts = {}
     for r in rows:
-        assert len(r.ids) == len(r.positions) == 128 and r.segment_ends[0] == 0 and r.segment_ends[-1] == r.n_tokens
+        ids, positions = (np.frombuffer(x, "<u2").tolist() for x in (r.ids, r.positions))
+        assert len(ids) == len(positions) == 128 and r.segment_ends[0] == 0 and r.segment_ends[-1] == r.n_tokens
         for doc, offset, a, b in zip(r.doc_ids, r.doc_offsets, r.segment_ends, r.segment_ends[1:], strict=False):
-            assert r.positions[a:b] == list(range(b - a))
-            parts.setdefault(doc, []).append((offset, r.ids[a:b]))
+            assert positions[a:b] == list(range(b - a))
+            parts.setdefault(doc, []).append((offset, ids[a:b]))
     with open(file, "rb") as f:
         decoder = encoding(f.read())
     found = {d: decoder.decode([t for _, ids in sorted(p) for t in ids][:-1]) for d, p in parts.items()}
