@@ -6,7 +6,7 @@ whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters that Python's str.strip() treats as white space: the ASCII
@@ -84,13 +84,15 @@ def percent(num: str | Column, den: str | Column) -> Column:
     return F.try_divide(col_(num).cast("double"), col_(den).cast("double")) * F.lit(100.0)
 
 
-def content_id(*cols: str | Column) -> Column:
+def content_id(df: DataFrame, *names: str) -> Column:
     """Deterministic 24-hex-digit id from a document's stored fields.
 
     Identical documents share an id, and the id has the length of the ids
-    already in the collections.
+    already in the collections.  Timestamps count as microseconds since 1970,
+    so the session's time zone plays no part.
     """
-    payload = F.to_json(F.struct(*[col_(c) for c in cols]), {"ignoreNullFields": "false"})
+    fields = [F.unix_micros(n).alias(n) if df.schema[n].dataType.typeName() == "timestamp" else F.col(n) for n in names]
+    payload = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return F.substring(F.sha2(payload, 256), 1, 24)
 
 

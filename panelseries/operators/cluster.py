@@ -71,10 +71,9 @@ def cluster_countries(features: DataFrame, k: int = 4, n_init: int = 10, seed: i
         assembled.unpersist()
         features.unpersist()
         return assembled.select(*out_cols, F.lit(None).cast("int").alias("cluster")).limit(0)
-    # A fixed hash partitioning sized to the data (about 64 rows a task) makes
-    # the seeded starts repeatable and keeps each fit's jobs small.
-    parallelism = features.sparkSession.sparkContext.defaultParallelism
-    parts = max(2, min(parallelism, -(-rows // 64)))
+    # A hash partitioning sized to the data alone (64 rows a task) makes the
+    # seeded starts repeatable on any cluster and keeps each fit's jobs small.
+    parts = -(-rows // 64)
     vectors = (assembled.repartition(parts, "country_region")
                .sortWithinPartitions("country_region").cache())
     vectors.count()
@@ -93,5 +92,6 @@ def cluster_countries(features: DataFrame, k: int = 4, n_init: int = 10, seed: i
     model = min(fits, key=lambda f: (round(f[0], 9), f[1]))[2]
     order = sorted(range(len(model.clusterCenters())), key=lambda i: float(model.clusterCenters()[i][0]))
     relabel = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
+    vectors.unpersist()
     result = model.transform(vectors).select(*out_cols, relabel[F.col("_raw")].cast("int").alias("cluster"))
     return result

@@ -96,7 +96,7 @@ def annotation_documents(valid: DataFrame, now: Clock = None) -> DataFrame:
         F.coalesce("case_type", F.lit("Confirmed")).alias("case_type"), "author", "comment_text",
         F.coalesce("tags", F.array().cast("array<string>")).alias("tags"),
         clock(now).alias("created_at"), F.lit(None).cast("timestamp").alias("updated_at"))
-    return docs.select(content_id(*ANNOTATION_FIELDS).alias("_id"), *ANNOTATION_FIELDS)
+    return docs.select(content_id(docs, *ANNOTATION_FIELDS).alias("_id"), *ANNOTATION_FIELDS)
 
 
 def parse_tags(df: DataFrame, col: str = "tags_text", out: str = "tags") -> DataFrame:
@@ -163,7 +163,7 @@ def source_documents(valid: DataFrame, now: Clock = None) -> DataFrame:
         F.struct(strict_iso_date("date_range_start").alias("start"),
                  strict_iso_date("date_range_end").alias("end")).alias("date_range"),
         "added_by", clock(now).alias("added_at"))
-    return docs.select(content_id(*SOURCE_FIELDS).alias("_id"), *SOURCE_FIELDS)
+    return docs.select(content_id(docs, *SOURCE_FIELDS).alias("_id"), *SOURCE_FIELDS)
 
 
 def format_annotations(docs: DataFrame) -> DataFrame:

@@ -34,38 +34,42 @@ def national_daily(raw: DataFrame) -> DataFrame:
             .select(*ROLLUP_COLUMNS))
 
 
-REPORTING_LEVELS = ["national", "province", "county"]
-
-
 def national_daily_deduplicated(raw: DataFrame) -> DataFrame:
     """National totals without repeats, superseded revisions or double counting.
 
     Each raw grain (country, province, county code, date, case type) keeps
-    only its newest load (exact repeats collapse to one row).  Then, per
-    country, case type and date, only the finest reporting level present is
-    summed: county rows if any, else province rows, else national rows, so a
-    national row never adds to the subregions it already contains.  Both
-    steps are grouped aggregates with map-side combining.
+    only its newest load (exact repeats collapse to one row).  A province
+    counts through its county rows where it has any, else through its own
+    row; a country counts through its provinces where any reports, else
+    through its national row.  County rows without a province are a province
+    of their own.  ``rows_left_out`` and ``cases_left_out`` tell what the
+    coarser rows held that were not added.  All steps are grouped aggregates
+    with map-side combining.
     """
     newest = (raw.groupBy("country_region", "province_state", "fips", "date", "case_type")
-              .agg(F.max(F.struct("last_updated", "cases", "difference", "iso3166_1")).alias("_r"))
-              .select("country_region", "province_state", "fips", "date", "case_type", "_r.*"))
-    level = (F.when(F.col("fips").isNotNull(), F.lit(2))
-             .when(F.col("province_state").isNotNull(), F.lit(1)).otherwise(F.lit(0)))
-    per_level = [agg(F.when(level == lv, F.col(c))).alias(f"_{c}{lv}")
-                 for lv in range(3) for c, agg in (("cases", F.sum), ("difference", F.sum))]
-    grouped = (newest.groupBy(*ROLLUP_KEYS)
-               .agg(F.max("iso3166_1").alias("iso3166_1"), F.max(level).alias("_level"), *per_level))
-
-    def pick(c: str) -> Column:
-        return (F.when(F.col("_level") == 2, F.col(f"_{c}2"))
-                .when(F.col("_level") == 1, F.col(f"_{c}1")).otherwise(F.col(f"_{c}0")))
-
-    return grouped.select(
-        "country_region", "iso3166_1", "case_type", "date",
-        pick("cases").alias("total_cases"), pick("difference").alias("new_cases"),
-        F.element_at(F.array(*[F.lit(x) for x in REPORTING_LEVELS]), F.col("_level") + 1)
-        .alias("reporting_level"))
+              .agg(F.max(F.struct("last_updated", "cases", "difference", "iso3166_1")).alias("r"))
+              .select("country_region", "province_state", "fips", "date", "case_type", "r.*"))
+    values = ["cases", "difference"]
+
+    def finest(rows: DataFrame, keys: list[str], is_fine: Column) -> DataFrame:
+        """Sum the fine rows of each key, or its other rows if it has none."""
+        sums = rows.groupBy(*keys).agg(
+            F.max("iso3166_1").alias("iso3166_1"), F.max(is_fine).alias("fine"),
+            F.count(F.when(~is_fine, 1)).alias("coarse_rows"),
+            *[F.sum(F.when(is_fine == fine, F.col(c))).alias(f"{c}_{fine}") for c in values for fine in (True, False)],
+            F.sum("rows_left_out").alias("rows"), F.sum("cases_left_out").alias("left"))
+        return sums.select(
+            *keys, "iso3166_1", *[F.when(F.col("fine"), F.col(f"{c}_True")).otherwise(F.col(f"{c}_False")).alias(c) for c in values],
+            (F.col("rows") + F.when(F.col("fine"), F.col("coarse_rows")).otherwise(0)).alias("rows_left_out"),
+            (F.col("left") + F.when(F.col("fine"), F.coalesce("cases_False", F.lit(0))).otherwise(0)).alias("cases_left_out"))
+
+    zero = F.lit(0).cast("long")
+    rows = newest.withColumns({"rows_left_out": zero, "cases_left_out": zero,
+                               "local": F.col("province_state").isNotNull() | F.col("fips").isNotNull()})
+    provinces = finest(rows, [*ROLLUP_KEYS, "local", "province_state"], F.col("fips").isNotNull())
+    return finest(provinces, ROLLUP_KEYS, F.col("local")).select(
+        "country_region", "iso3166_1", "case_type", "date", F.col("cases").alias("total_cases"),
+        F.col("difference").alias("new_cases"), "rows_left_out", "cases_left_out")
 
 
 def confirmed_daily(raw: DataFrame, case_type: str = "Confirmed") -> DataFrame:
@@ -81,15 +85,17 @@ def confirmed_daily(raw: DataFrame, case_type: str = "Confirmed") -> DataFrame:
             .select("country_region", "iso3166_1", "date", "cases", "new_cases"))
 
 
-def list_countries(national: DataFrame) -> DataFrame:
-    """Each country of the rollup with its largest ISO code."""
-    return national.groupBy("country_region").agg(F.max("iso3166_1").alias("iso3166_1"))
+def list_countries(reports: DataFrame) -> DataFrame:
+    """Each country with its largest ISO code, from the raw reports or the rollup."""
+    return reports.groupBy("country_region").agg(F.max("iso3166_1").alias("iso3166_1"))
 
 
 def dataset_extent(raw: DataFrame) -> DataFrame:
     """Rows, first and last date, distinct dates and distinct countries."""
-    return raw.agg(
-        F.count(F.lit(1)).alias("total_rows"),
+    # Counting per country and date first leaves few rows for the distinct counts.
+    days = raw.groupBy("country_region", "date").agg(F.count("*").alias("n"))
+    return days.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"),
         F.min("date").alias("earliest_date"),
         F.max("date").alias("latest_date"),
         F.count_distinct("date").alias("distinct_dates"),

@@ -28,11 +28,12 @@ def _quarantine(checked: DataFrame, run_dir: str) -> None:
 def ingest_annotations(spark: SparkSession, submissions: DataFrame, collection_path: str,
                        run_dir: str, now: documents.Clock = None) -> DataFrame:
     """Validate interface submissions, stamp the valid ones, append them to
-    the annotation collection and return the inserted documents with ids."""
+    the annotation collection and return the inserted documents with ids.
+    ``run_dir`` names the load: repeating it replaces its own documents."""
     checked = documents.validate_annotations(submissions)
     _quarantine(checked, run_dir)
     docs = documents.annotation_documents(checked.where("valid"), now)
-    return append_documents(docs, collection_path, f"{run_dir}/inserted")
+    return append_documents(docs, collection_path, run_dir)
 
 
 def ingest_form_annotations(spark: SparkSession, submissions: DataFrame, countries: DataFrame,
@@ -47,9 +48,9 @@ def ingest_form_annotations(spark: SparkSession, submissions: DataFrame, countri
         "country_region", "iso3166_1", strict_iso_date("date_text").alias("date"), "case_type",
         "author", "comment_text", "tags", documents.clock(now).alias("created_at"),
         F.lit(None).cast("timestamp").alias("updated_at"))
-    docs = docs.select(content_id(*documents.ANNOTATION_FIELDS).alias("_id"),
+    docs = docs.select(content_id(docs, *documents.ANNOTATION_FIELDS).alias("_id"),
                        *documents.ANNOTATION_FIELDS)
-    return append_documents(docs, collection_path, f"{run_dir}/inserted")
+    return append_documents(docs, collection_path, run_dir)
 
 
 def ingest_sources(spark: SparkSession, submissions: DataFrame, collection_path: str,
@@ -59,7 +60,7 @@ def ingest_sources(spark: SparkSession, submissions: DataFrame, collection_path:
     checked = documents.validate_sources(submissions)
     _quarantine(checked, run_dir)
     docs = documents.source_documents(checked.where("valid"), now)
-    return append_documents(docs, collection_path, f"{run_dir}/inserted")
+    return append_documents(docs, collection_path, run_dir)
 
 
 def _collection_counts(spark: SparkSession, collections: Mapping[str, tuple[str, object]],
@@ -88,7 +89,7 @@ def seed_annotations(spark: SparkSession, submissions: DataFrame, collection_pat
         F.coalesce("case_type", F.lit("Confirmed")).alias("case_type"), "author", "comment_text",
         F.coalesce("tags", split_tags("tags_text")).alias("tags"),
         F.col("submitted_at").alias("created_at"), F.lit(None).cast("timestamp").alias("updated_at"))
-    docs = docs.select(content_id(*documents.ANNOTATION_FIELDS).alias("_id"),
+    docs = docs.select(content_id(docs, *documents.ANNOTATION_FIELDS).alias("_id"),
                        *documents.ANNOTATION_FIELDS)
     docs.write.mode("append").parquet(collection_path)
     _collection_counts(spark, report or {"annotations": (collection_path, ANNOTATION_DOCS)}, run_dir)
@@ -112,7 +113,7 @@ def seed_sources(spark: SparkSession, submissions: DataFrame, collection_path: s
         F.struct(strict_iso_date("date_range_start").alias("start"),
                  strict_iso_date("date_range_end").alias("end")).alias("date_range"),
         "added_by", F.col("submitted_at").alias("added_at"))
-    docs = docs.select(content_id(*documents.SOURCE_FIELDS).alias("_id"), *documents.SOURCE_FIELDS)
+    docs = docs.select(content_id(docs, *documents.SOURCE_FIELDS).alias("_id"), *documents.SOURCE_FIELDS)
     docs.write.mode("append").parquet(collection_path)
     _collection_counts(spark, report or {"external_sources": (collection_path, SOURCE_DOCS)}, run_dir)
     return inserted.select("submission_id", "title", "url", "added_by")

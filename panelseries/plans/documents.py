@@ -15,7 +15,7 @@ def _hot_country(spark: SparkSession, tables_dir: str):
 
 def country_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Countries of the rollup with their codes, for lookups."""
-    return rollup.list_countries(rollup.national_daily(read_table(spark, tables_dir, "case_reports")))
+    return rollup.list_countries(read_table(spark, tables_dir, "case_reports"))
 
 
 def _submissions(spark: SparkSession, tables_dir: str, channel: str) -> DataFrame:

@@ -32,7 +32,7 @@ def confirmed_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def list_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Countries of the rollup with their ISO codes."""
-    return rollup.list_countries(_national(spark, tables_dir))
+    return rollup.list_countries(_raw(spark, tables_dir))
 
 
 def dataset_extent(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Document collections stored as Parquet folders.
 
 Documents keep their nested shape (arrays and structs).  A collection grows
-by appending files; ids are content hashes, so identical documents share an
-id and a replayed batch can be recognised.
+by whole batches; ids are content hashes, so identical documents share an id.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,35 +18,28 @@ from panelseries.functions.columns import first_by
 
 def scan_documents(spark: SparkSession, path: str, schema, hide_id: bool = True) -> DataFrame:
     """Read a collection with its declared schema, hiding the storage id."""
-    df = spark.read.schema(schema).parquet(path)
+    df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
     return df.drop("_id") if hide_id else df
 
 
 def read_collection(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a collection, or an empty one when nothing was stored yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
-def append_documents(docs: DataFrame, collection_path: str, staging_path: str) -> DataFrame:
-    """Append a batch of documents to a collection and return the batch.
+def append_documents(docs: DataFrame, collection_path: str, batch: str) -> DataFrame:
+    """Append a batch of documents to a collection and return them, read back.
 
-    Documents whose id the collection already holds are skipped: ids are
-    content hashes, so a batch rerun after a failure (same documents, same
-    stamp) adds nothing, while identical documents within one batch are all
-    kept.  The batch is first written once to ``staging_path`` (a folder of
-    this run), so the returned rows and ids are exactly those appended,
-    however often the result is read afterwards.
+    ``batch`` names the load.  Each batch is a folder of the collection, so
+    repeating a load under its name replaces what it had written, while other
+    batches keep all their documents, equal ones included.
     """
-    stored = read_collection(docs.sparkSession, collection_path, docs.schema).select("_id")
-    docs = docs.join(stored, "_id", "left_anti")
-    docs.write.mode("overwrite").parquet(staging_path)
-    spark = docs.sparkSession
-    batch = spark.read.schema(docs.schema).parquet(staging_path)
-    batch.write.mode("append").parquet(collection_path)
-    return batch
+    path = f"{collection_path.rstrip('/')}/batch-{uuid.uuid5(uuid.NAMESPACE_URL, batch).hex}"
+    docs.write.mode("overwrite").parquet(path)
+    return docs.sparkSession.read.schema(docs.schema).parquet(path)
 
 
 def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str, order_by: str,

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from panelseries.functions.columns import content_id
 from panelseries.operators import documents
 from panelseries.plans import collections
 from panelseries.schemas import ANNOTATION_DOCS, ANNOTATION_SUBMISSIONS, SOURCE_SUBMISSIONS
@@ -104,9 +105,10 @@ def test_ingest_and_seed_round_trip(spark):
     assert {r.created_at for r in rows} == {dt.datetime(2027, 1, 1)}
     assert {r.case_type for r in rows} == {"Confirmed", "Deaths"}
     assert read_collection(spark, collection, ANNOTATION_DOCS).count() == 2
-    rerun = collections.ingest_annotations(spark, subs, collection, os.path.join(run, "rerun"), NOW)
-    assert rerun.count() == 0
-    assert read_collection(spark, collection, ANNOTATION_DOCS).count() == 2
+    again = collections.ingest_annotations(spark, subs, collection, os.path.join(run, "ingest"), NOW)
+    assert again.count() == 2 and read_collection(spark, collection, ANNOTATION_DOCS).count() == 2
+    other = collections.ingest_annotations(spark, subs, collection, os.path.join(run, "other"), NOW)
+    assert other.count() == 2 and read_collection(spark, collection, ANNOTATION_DOCS).count() == 4
     quarantined = spark.read.parquet(os.path.join(run, "ingest", "quarantine")).collect()
     assert [(r.submission_id, r.errors) for r in quarantined] == [(2, ["date_text"])]
     # Seeding the same collection: only texts it lacks, first submission wins.
@@ -115,7 +117,7 @@ def test_ingest_and_seed_round_trip(spark):
     again = collections.seed_annotations(spark, subs, collection, os.path.join(run, "seed2"))
     assert again.count() == 0
     counts = spark.read.parquet(os.path.join(run, "seed2", "collection_counts")).collect()
-    assert [(r.table_name, r.row_count) for r in counts] == [("annotations", 3)]
+    assert [(r.table_name, r.row_count) for r in counts] == [("annotations", 5)]
 
 
 def test_content_ids_are_stable(spark):
@@ -125,6 +127,14 @@ def test_content_ids_are_stable(spark):
     ids = [r._id for r in docs.collect()]
     assert len(ids) == 2 and ids[0] == ids[1] and len(ids[0]) == 24
     assert docs.select(F.col("tags")).first().tags == []
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    stamped = docs.drop("_id")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        elsewhere = stamped.select(content_id(stamped, *documents.ANNOTATION_FIELDS)).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert elsewhere == stamped.select(content_id(stamped, *documents.ANNOTATION_FIELDS)).first()[0]
 
 
 def test_vaccination_name_matches(spark):

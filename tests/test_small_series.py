@@ -137,6 +137,9 @@ def test_deduplicated_rollup_uses_finest_level_and_newest_load(spark):
         ("A", "p1", "00001", "AA", D[0], "Confirmed", 5, 5, t0),    # exact repeat
         ("A", "p1", "00002", "AA", D[0], "Confirmed", 3, 3, t0),
         ("A", "p1", "00002", "AA", D[0], "Confirmed", 4, 4, t1),    # later revision wins
+        ("A", "p1", None, "AA", D[0], "Confirmed", 8, 8, t0),       # province row over its counties, not added
+        ("A", "p2", None, "AA", D[0], "Confirmed", 6, 6, t0),       # province without county rows
+        ("A", None, "00009", "AA", D[0], "Confirmed", 2, 2, t0),    # county of no named province
         ("A", None, None, "AA", D[0], "Confirmed", 100, 100, t0),   # national row, not added
         ("B", "north", None, None, D[0], "Confirmed", 7, 1, t0),
         ("B", None, None, "BB", D[0], "Confirmed", 9, 2, t0),
@@ -145,7 +148,6 @@ def test_deduplicated_rollup_uses_finest_level_and_newest_load(spark):
     raw = spark.createDataFrame(
         rows, "country_region string, province_state string, fips string, iso3166_1 string, "
               "date date, case_type string, cases long, difference long, last_updated timestamp")
-    got = {r.country_region: (r.total_cases, r.new_cases, r.reporting_level, r.iso3166_1)
+    got = {r.country_region: (r.total_cases, r.new_cases, r.iso3166_1, r.rows_left_out, r.cases_left_out)
            for r in rollup.national_daily_deduplicated(raw).collect()}
-    assert got == {"A": (9, 9, "county", "AA"), "B": (7, 1, "province", "BB"),
-                   "C": (None, None, "national", "CC")}
+    assert got == {"A": (17, 17, "AA", 2, 108), "B": (7, 1, "BB", 1, 9), "C": (None, None, "CC", 0, 0)}
