@@ -26,8 +26,7 @@ START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: Marks of the template, and strings that common tokenisers treat as special.
 CONTROLS = (START, SEPARATOR, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 
-_rest = "|".join(re.escape(c[0]) + r"(?P<n{}>\\*)".format(i) + re.escape(c[1:]) for i, c in enumerate(CONTROLS))
-_PLAIN_OR_ESCAPED = re.compile(re.sub(r"\(\?P<n\d+>(.*?)\)", r"\1", _rest))
+_PLAIN_OR_ESCAPED = re.compile("|".join(re.escape(c[0]) + r"\\*" + re.escape(c[1:]) for c in CONTROLS))
 _MARK = re.compile("|".join(map(re.escape, CONTROLS)))
 
 

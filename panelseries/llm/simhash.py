@@ -96,8 +96,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     shared = keys.join(centres.select("choice", "part"), ["choice", "part"], "left_semi")
     placed = stored(shared.join(roots, "node", "left")
                     .select("choice", "part", "bits", F.coalesce("component", "node").alias("root")), "placed")
-    others = placed.select("choice", "part", F.col("bits").alias("other_bits"), F.col("root").alias("other_root"))
-    apart = placed.join(others, ["choice", "part"]).where(close & (F.col("root") < F.col("other_root"))) \
+    # Most groups lie under one root by now.  In the others, members of the
+    # most frequent root are compared only with members of different roots.
+    main = placed.groupBy("choice", "part", "root").agg(F.count("*").alias("n")) \
+        .groupBy("choice", "part").agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("roots")) \
+        .where("roots > 1").select("choice", "part", F.col("most.root").alias("main"))
+    mixed = placed.join(main, ["choice", "part"])
+    others = mixed.where("root != main").select("choice", "part", F.col("bits").alias("other_bits"),
+                                                F.col("root").alias("other_root"))
+    apart = mixed.join(others, ["choice", "part"]).where(close & (F.col("root") != F.col("other_root"))) \
         .select("root", "other_root")
     merged = components(apart).select(F.col("node").alias("component"), F.col("component").alias("final"))
     final = nodes.join(roots, "node", "left").select("bits", F.coalesce("component", "node").alias("component")) \

@@ -13,6 +13,9 @@ the work so that no task needs the whole text:
    distinct content, and their suffixes are sorted with the difference-cover
    algorithm: sort the triples at two of three positions, recurse on their
    names, merge in the remaining suffixes, and compare adjacent prefixes.
+4. A signature may gather more text than one task should sort, such as the
+   surroundings of a passage that very many documents quote.  The windows of
+   such stretches are counted by hash over all tasks instead.
 
 Null texts are empty, texts shorter than ``length`` lose nothing, and equal
 rows count as separate documents.
@@ -25,11 +28,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelseries.llm.storage import stored
-from panelseries.llm.text import BYTE_VALUES, blocks, span_hashes
+from panelseries.llm.text import BYTE_VALUES, blocks, lists, span_hashes
 
 INNER = 24  # bytes of the strings whose hashes sign a window
 PACKED = 1 << 21  # three numbers below this fit one 64-bit key
@@ -147,6 +150,33 @@ def _cut_out(length: int):
     return run
 
 
+def _window_hashes(length: int):
+    """The hashes of all windows in chosen stretches."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].cast(pa.large_binary()).to_pylist()
+            for text, places in zip(texts, batch["places"].to_pylist(), strict=True):
+                at = np.concatenate([p["start"] + np.arange(p["windows"]) for p in places])
+                hashes = span_hashes(BYTE_VALUES[np.frombuffer(text, np.uint8)], at, at + length)
+                bounds = np.cumsum([0, *(p["windows"] for p in places)])
+                yield pa.RecordBatch.from_pydict(
+                    {c: pa.array([p[c] for p in places], pa.int64()) for c in ("sign", "content", "n")}
+                    | {"windows": lists(hashes.view(np.int64), bounds, pa.int64())})
+    return run
+
+
+def _counted_runs(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
+    """Runs of repeated windows in stretches whose signatures gather much text."""
+    hashes = stored(texts.join(places, "document").select("text", "places").mapInArrow(
+        _window_hashes(length), "sign long, content long, n long, windows array<long>"), "window-hashes")
+    windows = hashes.select("sign", "content", "n", F.posexplode("windows").alias("at", "window"))
+    again = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
+    order = Window.partitionBy("sign", "content").orderBy("at")
+    return windows.join(again, "window").withColumn("run", F.col("at") - F.dense_rank().over(order)) \
+        .groupBy("sign", "content", "run").agg(F.min("at").alias("first"), (F.max("at") + 1).alias("last")) \
+        .select("sign", "content", "first", "last")
+
+
 def _repeated_windows(parts: list[bytes], counts: np.ndarray, length: int) -> np.ndarray:
     """For every byte of the parts end to end: whether the window from there
     lies in one part and stands elsewhere too."""
@@ -185,6 +215,8 @@ def _sorted_stretches(length: int, limit: int = 1 << 20):
         rows, held = [], 0
         for batch in batches:
             for row in zip(*(batch[c].to_pylist() for c in ("sign", "content", "n", "bytes")), strict=True):
+                if rows and row[:2] == rows[-1][:2]:
+                    continue  # from an equal row of the input
                 if held > limit and row[0] != rows[-1][0]:
                     yield solved(rows)
                     rows, held = [], 0
@@ -216,11 +248,12 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ("kept_sha256", pa.string()), ("kept", pa.string())])})
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = 200, group_bytes: int = 1 << 21) -> DataFrame:
     """One row per document: its bytes, how many of them lie in a string of
     ``length`` bytes that also starts elsewhere, in how many runs, and what is
     left (``kept``, where cut characters show as replacement marks, and the
-    digest of the exact bytes)."""
+    digest of the exact bytes).  Stretches that share a signature are sorted
+    in one task up to ``group_bytes``."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select("doc_id", text.alias("text")).withColumn("document", F.xxhash64("doc_id", "text"))
     stretches = texts.select("document", "text").mapInArrow(
@@ -234,12 +267,19 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     differ = shared.where("differ")
     contents = differ.groupBy("sign", "content").agg(F.min(F.struct("document", "start", "windows")).alias("p"),
                                                      F.count("*").alias("n"))
-    places = contents.groupBy("p.document").agg(F.collect_list(
-        F.struct("sign", "content", "n", "p.start", "p.windows")).alias("places"))
-    pieces = texts.join(places, "document").select("text", "places") \
+    large = stored(contents.groupBy("sign").agg(F.sum(F.col("p.windows") + (length - 1)).alias("size"))
+                   .where(F.col("size") > group_bytes).select("sign"), "large-groups")
+
+    def places(chosen: DataFrame) -> DataFrame:
+        place = F.struct("sign", "content", "n", "p.start", "p.windows")
+        return chosen.groupBy("p.document").agg(F.collect_list(place).alias("places"))
+
+    pieces = texts.join(places(contents.join(large, "sign", "left_anti")), "document").select("text", "places") \
         .mapInArrow(_cut_out(length), "sign long, content long, n long, bytes binary") \
         .repartition("sign").sortWithinPartitions("sign", "content")
     runs = pieces.mapInArrow(_sorted_stretches(length), "sign long, content long, first int, last int")
+    if not large.isEmpty():
+        runs = runs.union(_counted_runs(texts, places(contents.join(large, "sign", "left_semi")), length))
     # ``last`` is the first window after a run.
     partly = differ.join(runs, ["sign", "content"]).select(
         "document", (F.col("start") + F.col("first")).alias("start"),

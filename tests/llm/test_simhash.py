@@ -67,3 +67,18 @@ def test_components_of_a_long_path_and_a_star(spark):
     links = spark.createDataFrame([*path, *star, (5, 5), (1000, 7)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
     assert got == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(1000, 1100)]}
+
+
+def test_close_fingerprints_of_different_roots_meet(spark, monkeypatch):
+    # Made up: fingerprints that share most of their bits, so that blocks hold
+    # several groups, some of which a few links join.
+    draw = random.Random(9)
+    centres = [draw.getrandbits(64)]
+    centres += [centres[0] ^ sum(1 << draw.randrange(20) for _ in range(draw.randrange(3, 12))) for _ in range(150)]
+    bits = {i: b for i, b in enumerate(dict.fromkeys(centres))}
+    signed = [(i, b - (1 << 64) if b >> 63 else b) for i, b in bits.items()]
+    rows = spark.createDataFrame(signed, "doc_id long, bits long")
+    monkeypatch.setattr("panelseries.llm.simhash.fingerprints", lambda docs, words: docs)
+    got = {r.doc_id: r.component_id for r in near_duplicates(rows).collect()}
+    groups = plain_groups(bits)
+    assert got == groups and 1 < len(set(groups.values())) < len(groups)

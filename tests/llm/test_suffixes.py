@@ -36,8 +36,8 @@ def plain(texts, length):
     return rows
 
 
-@pytest.mark.parametrize("length", [40, 200])
-def test_removed_bytes_equal_a_plain_search(spark, length):
+@pytest.mark.parametrize("length, group_bytes", [(40, 1 << 21), (200, 1 << 21), (40, 500), (200, 0)])
+def test_removed_bytes_equal_a_plain_search(spark, length, group_bytes):
     draw = random.Random(length)
     text = lambda n: "".join(draw.choice("abcdé \n") for _ in range(n))
     passages = [text(length + k) for k in (-20, -3, 0, 1, 30, 300)]
@@ -46,7 +46,7 @@ def test_removed_bytes_equal_a_plain_search(spark, length):
     texts += [None, "", "a" * 700, "a" * length, "ab" * 400, texts[0], passages[4], text(length), text(5000)]
     docs = spark.createDataFrame([(i, x, "own") for i, x in enumerate(texts)] + [(70, texts[1], "own")] * 2,
                                  "doc_id long, text string, document string")
-    got = {r.doc_id: tuple(r)[1:5] for r in remove_repeated_strings(docs, length).collect()}
+    got = {r.doc_id: tuple(r)[1:5] for r in remove_repeated_strings(docs, length, group_bytes).collect()}
     want = plain([*texts, texts[1], texts[1]], length)
     for i in range(len(texts)):
         assert got[i] == want[i], i
