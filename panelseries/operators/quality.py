@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelseries.functions.columns import utc_date
 from panelseries.operators.rollup import SERIES_KEYS
 
 GRAIN = ["country_region", "province_state", "fips", "date", "case_type"]
@@ -182,3 +183,38 @@ def unmatched_keys(left: DataFrame, right: DataFrame, key: str,
     keys = right.select(F.col(rk).alias(key)).distinct()
     out = left.select(key).distinct().join(keys, key, "left_anti")
     return out.withColumnRenamed(key, name) if name else out
+
+
+def reporting_levels(raw: DataFrame) -> DataFrame:
+    """Periods in which a series was reported at the same levels: by county,
+    by province, nationally, or at several of them at once.
+
+    Days without rows do not end a period.
+    """
+    county = F.col("fips").isNotNull()
+    province = ~county & F.col("province_state").isNotNull()
+    levels = {"has_county": county, "has_province": province, "has_national": ~county & ~province}
+    days = raw.groupBy(*SERIES_KEYS, "date").agg(
+        *[F.max(rule).alias(name) for name, rule in levels.items()], F.count("*").alias("n"))
+    series = Window.partitionBy(*SERIES_KEYS).orderBy("date")
+    now = F.struct(*levels)
+    days = days.withColumn("changed", F.coalesce((now != F.lag(now).over(series)).cast("int"), F.lit(1)))
+    return (days.withColumn("period", F.sum("changed").over(series)).groupBy(*SERIES_KEYS, "period", *levels)
+            .agg(F.min("date").alias("period_start"), F.max("date").alias("period_end"),
+                 F.count("*").alias("reported_dates"), F.sum("n").alias("report_rows"))
+            .select(*SERIES_KEYS, "period_start", "period_end", "reported_dates", *levels, "report_rows"))
+
+
+def query_costs(log: DataFrame, sources: dict[str, str], other: str = "other") -> DataFrame:
+    """Per month and source: logged queries, failures, and what the successful
+    ones scanned and took.  A query belongs to the first of ``sources`` (name
+    to search text) whose text it contains in any letter case."""
+    text, source = F.lower("query_text"), F.lit(other)
+    for name, term in reversed(sources.items()):
+        source = F.when(text.contains(term.lower()), F.lit(name)).otherwise(source)
+    done = F.coalesce(F.col("execution_status") == "SUCCESS", F.lit(False))
+    return (log.groupBy(F.trunc(utc_date("start_time"), "month").alias("month"), source.alias("source"))
+            .agg(F.count("*").alias("queries"), F.count_if(~done).alias("failed_queries"),
+                 F.sum(F.when(done, F.col("bytes_scanned"))).alias("bytes_scanned"),
+                 F.median(F.when(done, F.col("bytes_scanned"))).alias("median_bytes"),
+                 F.median(F.when(done, F.col("total_elapsed_time"))).alias("median_elapsed_ms")))

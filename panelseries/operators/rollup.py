@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelseries.functions.columns import utc_date
+
 SERIES_KEYS = ["country_region", "case_type"]
 ROLLUP_KEYS = ["country_region", "case_type", "date"]
 ROLLUP_COLUMNS = ["country_region", "iso3166_1", "case_type", "date", "total_cases", "new_cases"]
@@ -201,3 +203,23 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def load_ledger(raw: DataFrame) -> DataFrame:
+    """What each UTC day's load added to the national rollup.
+
+    Rows are first summed per group and day, so the order of loads is looked
+    up among few rows.  The running totals go over one row per day.
+    """
+    parts = (raw.where(F.col("last_updated").isNotNull())
+             .groupBy(*ROLLUP_KEYS, utc_date("last_updated").alias("load_date"))
+             .agg(F.count("*").alias("n"), F.sum("cases").alias("cases"), F.sum("difference").alias("difference")))
+    first = F.row_number().over(Window.partitionBy(*ROLLUP_KEYS).orderBy("load_date")) == 1
+    days = parts.withColumn("first", first).groupBy("load_date").agg(
+        F.sum("n").alias("loaded_rows"), F.count("*").alias("touched_groups"),
+        F.count_if("first").alias("new_groups"), F.min("date").alias("oldest_date"),
+        F.coalesce(F.sum("cases"), F.lit(0)).alias("cases_added"),
+        F.coalesce(F.sum("difference"), F.lit(0)).alias("new_cases_added"))
+    so_far = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("*", F.sum("new_groups").over(so_far).alias("groups_after"),
+                       F.sum("cases_added").over(so_far).alias("cases_after"))

@@ -259,3 +259,25 @@ def dashboard_country_view(national: DataFrame, vax: DataFrame, days: int = 90,
         F.when(F.col("cases_confirmed") > 0, percent("cases_deaths", "cases_confirmed"))
         .alias("fatality_rate_percent"))
     return view.join(coverage, ["country_region", "date"], "left")
+
+
+def answer_requests(national: DataFrame, requests: DataFrame, longest: int = 30) -> DataFrame:
+    """Series for a batch of requests (request_id, country_region, case_type,
+    start, end, window), each with its own trailing mean.
+
+    Null bounds are open.  Averages see only the rows a request selects, and
+    skip nulls.  ``window`` is at most ``longest``.
+    """
+    asked = requests.select("request_id", "country_region", "case_type", "start", "end", "window")
+    rows = national.join(asked, ["country_region", "case_type"]).where(
+        (F.col("start").isNull() | (F.col("date") >= F.col("start")))
+        & (F.col("end").isNull() | (F.col("date") <= F.col("end"))))
+    # A frame has one length for all rows, so the longest is cut to each request's.
+    recent = Window.partitionBy("request_id").orderBy("date").rowsBetween(1 - longest, 0)
+    values = F.collect_list(F.struct("new_cases")).over(recent)
+    last = F.least(F.col("window"), F.size("values"))
+    values_in_window = F.filter(F.slice("values", -last, last), lambda x: x["new_cases"].isNotNull())
+    total = F.aggregate(values_in_window, F.lit(0).cast("long"), lambda s, x: s + x["new_cases"])
+    return rows.withColumn("values", values).select(
+        "request_id", "date", F.col("total_cases").alias("cases"), "new_cases",
+        F.try_divide(total.cast("double"), F.size(values_in_window).cast("double")).alias("rolling_avg"))

@@ -162,3 +162,42 @@ def wave_annotation_coverage(waves: DataFrame, annotations: DataFrame,
                     (F.col("annotated_waves") / F.col("waves")).alias("annotated_share"),
                     F.col("_largest.wave_number").alias("largest_unannotated_wave"),
                     F.col("_largest.peak").alias("largest_unannotated_peak")))
+
+
+def wave_report(waves: DataFrame, national: DataFrame, vax: DataFrame, annotations: DataFrame,
+                sources: DataFrame, key: str = "country_region") -> DataFrame:
+    """Each wave with its new cases and deaths, the vaccination coverage when
+    it began, and how many annotations and sources bear on it.
+
+    Daily values are joined by (country, date).  Coverage is carried forward
+    in one pass over each country's dates.  Sources are counted per distinct
+    period first, so a country with very many of them stays small.
+    """
+    wave = [key, "wave_number"]
+    daily = national.groupBy(key, "date").agg(*[
+        F.sum(F.when(F.col("case_type") == kind, F.col("new_cases"))).alias(name)
+        for name, kind in (("new_confirmed", "Confirmed"), ("new_deaths", "Deaths"))])
+    notes = annotations.groupBy(key, "date").agg(F.count("*").alias("annotations"))
+    within = (waves.select(*wave, F.explode(F.sequence("wave_start", "wave_end")).alias("date"))
+              .join(daily, [key, "date"], "left").join(notes, [key, "date"], "left").groupBy(*wave)
+              .agg(F.sum("new_confirmed").alias("new_confirmed"), F.sum("new_deaths").alias("new_deaths"),
+                   F.coalesce(F.sum("annotations"), F.lit(0)).alias("annotations")))
+
+    share = "people_fully_vaccinated_per_hundred"
+    reported = vax.where(F.col(share).isNotNull()).groupBy(key, "date").agg(F.max(share).alias("share"))
+    begun = waves.select(key, F.col("wave_start").alias("date"), "wave_number")
+    until = Window.partitionBy(key).orderBy("date", F.col("wave_number").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    coverage = (reported.unionByName(begun, allowMissingColumns=True)
+                .withColumn("fully_vaccinated_at_start", F.last("share", ignorenulls=True).over(until))
+                .where(F.col("wave_number").isNotNull()).select(*wave, "fully_vaccinated_at_start"))
+
+    periods = (sources.select(F.explode(F.array_distinct("related_countries")).alias(key), "date_range.start", "date_range.end")
+               .groupBy(key, "start", "end").agg(F.count("*").alias("n")))
+    bearing = (waves.join(periods, key).where((F.col("start") <= F.col("wave_end"))
+                                              & (F.col("end").isNull() | (F.col("end") >= F.col("wave_start"))))
+               .groupBy(*wave).agg(F.sum("n").alias("sources")))
+    return (waves.join(within, wave, "left").join(coverage, wave, "left").join(bearing, wave, "left")
+            .select(*waves.columns, "new_confirmed", "new_deaths", "fully_vaccinated_at_start",
+                    F.coalesce("annotations", F.lit(0)).alias("annotations"),
+                    F.coalesce("sources", F.lit(0)).alias("sources")))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelseries.operators import enrich, forecast, profile, rollup, series, waves
+from panelseries.operators import enrich, forecast, profile, quality, rollup, series, waves
 from panelseries.plans import analytics
 from panelseries.schemas import NATIONAL_DAILY
 from panelseries.session import dataset_dir
@@ -152,3 +152,96 @@ def country_clusters(spark: SparkSession, tables_dir: str, output: str | None =
 def stored_national(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored national daily table."""
     return spark.read.schema(NATIONAL_DAILY).parquet(path)
+
+
+def load_day_ledger(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Store what each day's load added to the national table, to reconcile an
+    incrementally kept one load by load."""
+    path = _out(spark, tables_dir, "load_day_ledger", output)
+    return materialize_table(rollup.load_ledger(read_table(spark, tables_dir, "case_reports")), f"{path}/ledger")
+
+
+def county_incidence(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Cases and deaths per 100,000 people for each county of the country that
+    reports by county; counties without demographics are also listed in a
+    table of their own, ``without_demographics``."""
+    path = _out(spark, tables_dir, "county_incidence", output)
+    raw = read_table(spark, tables_dir, "case_reports")
+    found = materialize_table(enrich.county_incidence(
+        raw.where(F.col("country_region") == quality.county_reporting_country(raw)),
+        read_table(spark, tables_dir, "county_demographics")), f"{path}/incidence")
+    materialize_table(found.where("not has_demographics").select("fips", "total_cases", "total_deaths"),
+                      f"{path}/without_demographics")
+    return found.drop("has_demographics")
+
+
+def enrichment_with_repaired_names(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Store the enriched confirmed table with vaccination names matched up to
+    case, accents and white space, and how many rows that gains (``gain``)."""
+    path = _out(spark, tables_dir, "enrichment_with_repaired_names", output)
+    enriched = materialize_table(enrich.enrich_by_folded_names(
+        rollup.confirmed_daily(read_table(spark, tables_dir, "case_reports")),
+        read_table(spark, tables_dir, "vaccination_reports"),
+        analytics.country_indicators(spark, tables_dir)), f"{path}/enriched")
+    materialize_table(enrich.name_match_gain(enriched), f"{path}/gain")
+    return enriched
+
+
+def outcome_correlations(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """How countries' wealth and vaccination coverage go together with their
+    case and death rates: the correlation of every pair of measures."""
+    path = _out(spark, tables_dir, "outcome_correlations", output)
+    context = analytics.enriched_cases(spark, tables_dir).groupBy("country_region").agg(
+        F.max("gdp_per_capita_ppp").alias("gdp_per_capita_ppp"), F.max("population_total").alias("people"),
+        F.max("people_fully_vaccinated_per_hundred").alias("fully_vaccinated"))
+    outcomes = rollup.country_outcomes(rollup.national_daily(read_table(spark, tables_dir, "case_reports")))
+
+    def rate(part: str, whole: str, per: int):
+        return F.when(F.col(whole) > 0, F.col(part) / F.col(whole) * per)
+
+    measures = materialize_table(context.join(outcomes, "country_region").select(
+        "country_region", "gdp_per_capita_ppp", "fully_vaccinated",
+        rate("total_cases", "people", 100000).alias("cases_per_100k"),
+        rate("total_deaths", "people", 100000).alias("deaths_per_100k"),
+        rate("total_deaths", "total_cases", 100).alias("cfr_percent")), f"{path}/measures")
+    return enrich.pairwise_correlations(measures, "country_region", measures.columns[1:])
+
+
+def wave_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """One line per wave: new cases and deaths, vaccination coverage at its
+    start, annotations and sources.  Stores the waves and the national table."""
+    path = _out(spark, tables_dir, "wave_report", output)
+    waves_found = materialize_table(wave_detection_batch(spark, tables_dir, path), f"{path}/waves")
+    tables = [read_table(spark, tables_dir, t) for t in ("vaccination_reports", "annotation_docs", "source_docs")]
+    return waves.wave_report(waves_found, stored_national(spark, f"{path}/national_daily"), *tables)
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Score 14-day forecasts made every 30 days in the past; countries with
+    too few rows for any are listed with their row counts in ``skipped``."""
+    path = _out(spark, tables_dir, "forecast_backtest", output)
+    raw = read_table(spark, tables_dir, "case_reports").where(F.col("case_type") == "Confirmed")
+    confirmed = materialize_table(series.case_series(rollup.national_daily(raw)), f"{path}/confirmed")
+    cuts = materialize_table(forecast.cut_offs(confirmed), f"{path}/cut_offs")
+    materialize_table(confirmed.groupBy("country_region").agg(F.count("*").alias("observed_rows"))
+                      .join(cuts, "country_region", "left_anti"), f"{path}/skipped")
+    return materialize_table(forecast.backtest(series.regularize_daily(confirmed), confirmed, cuts), f"{path}/errors")
+
+
+def answer_request_batch(spark: SparkSession, tables_dir: str, requests: DataFrame,
+                         output: str | None = None, longest: int = 30) -> DataFrame:
+    """Answer chart requests from one stored national table.
+
+    Requests whose window is not 1 to ``longest`` are listed in ``rejected``,
+    accepted ones that select no row in ``unanswered``.
+    """
+    path = _out(spark, tables_dir, "answer_request_batch", output)
+    national_rollup_build(spark, tables_dir, path)
+    valid = F.coalesce(F.col("window").between(1, longest), F.lit(False))
+    materialize_table(requests.where(~valid), f"{path}/rejected")
+    accepted = requests.where(valid)
+    answers = materialize_table(series.answer_requests(
+        stored_national(spark, f"{path}/national_daily"), accepted, longest), f"{path}/answers")
+    materialize_table(accepted.join(answers.select("request_id").distinct(), "request_id", "left_anti"),
+                      f"{path}/unanswered")
+    return answers

@@ -249,3 +249,14 @@ def fips_repaired_match_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     hot = quality.county_reporting_country(raw)
     return quality.county_code_repair(raw.where(F.col("country_region") == hot),
                                       read_table(spark, tables_dir, "county_demographics"))
+
+
+def reporting_level_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each series was reported by county, by province or nationally."""
+    return quality.reporting_levels(_raw(spark, tables_dir))
+
+
+def query_cost_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cost of logged queries on the raw reports and on the rollup."""
+    return quality.query_costs(read_table(spark, tables_dir, "query_history"),
+                               {"rollup": "national_daily_cases", "raw": "case_reports"})
