@@ -2,14 +2,21 @@
 
 Only the groups that changed rows touch are recomputed, each from all raw
 rows with its key, so a late or revised row for an old date updates its old
-group and applying the same changes twice changes nothing.  The stored table
-is partitioned by case type and month; a refresh rewrites only the touched
-partitions (dynamic partition overwrite).
+group and applying the same changes twice changes nothing.  Deleted rows are
+changes too: pass them in ``changed`` once they are gone from the raw table.
+The stored table is partitioned by case type and month; a refresh reads only
+the span of dates that changed and rewrites only the touched partitions
+(dynamic partition overwrite).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +27,9 @@ from panelseries.session import checkpoint_dir
 PARTITION_COLUMNS = ["case_type", "month"]
 STORED_SCHEMA = T.StructType(
     [f for f in NATIONAL_DAILY.fields if f.name != "case_type"]
+    # Set on the one row that stands in for a partition's contents, so that a
+    # partition left without rows is overwritten too.
+    + [T.StructField("placeholder", T.BooleanType())]
     + [T.StructField("case_type", T.StringType()), T.StructField("month", T.DateType())])
 
 
@@ -27,6 +37,18 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("month", F.trunc("date", "month"))
 
 
+def matching(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join of ``df`` on ``keys``, where nulls equal nulls."""
+    named = other.select(*[F.col(k).alias(f"other_{k}") for k in keys]).distinct()
+    return df.join(named, reduce(and_, [F.col(k).eqNullSafe(F.col(f"other_{k}")) for k in keys]), how)
+
+
+def in_span(column: str, first: dt.date | None, last: dt.date | None) -> Column:
+    """Rows dated from ``first`` to ``last``, and those without a date."""
+    dated = F.col(column).between(F.lit(first), F.lit(last)) if first else F.lit(False)
+    return F.col(column).isNull() | dated
+
+
 def refresh_national_daily(current: DataFrame, raw: DataFrame, changed: DataFrame) -> DataFrame:
     """The rollup after ``changed`` rows arrived, recomputing touched groups.
 
@@ -35,40 +57,50 @@ def refresh_national_daily(current: DataFrame, raw: DataFrame, changed: DataFram
     touched-key set is small next to the raw table, so adaptive execution
     can broadcast it and the raw scan needs no shuffle before the filter.
     """
-    touched = changed.select(*ROLLUP_KEYS).distinct()
-    recomputed = national_daily(raw.join(touched, ROLLUP_KEYS, "left_semi"))
-    kept = current.select(*ROLLUP_COLUMNS).join(touched, ROLLUP_KEYS, "left_anti")
+    recomputed = national_daily(matching(raw, changed, ROLLUP_KEYS, "left_semi"))
+    kept = matching(current.select(*ROLLUP_COLUMNS), changed, ROLLUP_KEYS, "left_anti")
     return kept.unionByName(recomputed)
 
 
-def write_partitioned(df: DataFrame, path: str) -> None:
-    """Replace the (case type, month) partitions present in ``df``."""
-    (with_month(df).select(*[f.name for f in STORED_SCHEMA.fields])
+def write_partitioned(df: DataFrame, path: str, touched: DataFrame | None = None) -> None:
+    """Replace the (case type, month) partitions present in ``df``, and those
+    listed in ``touched`` even if ``df`` has no row for them."""
+    rows = with_month(df)
+    if touched is not None:
+        rows = rows.unionByName(touched.select(*PARTITION_COLUMNS, F.lit(True).alias("placeholder")),
+                                allowMissingColumns=True)
+    else:
+        rows = rows.withColumn("placeholder", F.lit(None).cast("boolean"))
+    (rows.select(*[f.name for f in STORED_SCHEMA.fields])
      .repartition(*PARTITION_COLUMNS).sortWithinPartitions("country_region", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
+def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(STORED_SCHEMA).parquet(path).where(F.col("placeholder").isNull())
+
+
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored rollup partitioned by case type and month."""
-    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*ROLLUP_COLUMNS)
+    return _stored_rows(spark, path).select(*ROLLUP_COLUMNS)
 
 
 def refresh_stored_national(spark: SparkSession, table_path: str, raw: DataFrame,
                             changed: DataFrame) -> DataFrame:
     """Bring a stored, partitioned rollup up to date and return it.
 
-    The new content of each touched partition (its untouched groups plus the
-    recomputed ones) is checkpointed to the shared checkpoint folder before
-    the overwrite, since the table is read and rewritten by the same job.
+    The first and last changed date are looked up before planning, so both
+    the raw and the stored scan skip everything outside them.  The new content
+    of each touched partition (its untouched groups plus the recomputed ones)
+    is checkpointed to the shared checkpoint folder before the overwrite,
+    since the table is read and rewritten by the same job.
     """
     checkpoint_dir(spark)
-    stored = spark.read.schema(STORED_SCHEMA).parquet(table_path)
-    touched_parts = with_month(changed).select(*PARTITION_COLUMNS).distinct()
-    # A semi join on the partition columns themselves lets dynamic partition
-    # pruning skip every untouched partition of the stored table.
-    current = stored.join(touched_parts, PARTITION_COLUMNS, "left_semi").select(*ROLLUP_COLUMNS)
-    refreshed = with_month(refresh_national_daily(current, raw, changed))
-    fresh = refreshed.join(touched_parts, PARTITION_COLUMNS, "left_semi").drop("month")
-    write_partitioned(fresh.checkpoint(eager=True), table_path)
+    first, last = changed.agg(F.min("date"), F.max("date")).first()
+    touched = with_month(changed).select(*PARTITION_COLUMNS).distinct()
+    stored = _stored_rows(spark, table_path).where(in_span("month", first and first.replace(day=1), last))
+    current = matching(stored, touched, PARTITION_COLUMNS, "left_semi")
+    fresh = refresh_national_daily(current, raw.where(in_span("date", first, last)), changed)
+    write_partitioned(fresh.checkpoint(eager=True), table_path, touched)
     return read_partitioned(spark, table_path)

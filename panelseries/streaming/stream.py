@@ -1,14 +1,15 @@
 """Keep the national rollup current while raw report files keep arriving.
 
 The job reads the landing folder as a file stream with the declared raw
-schema and handles each micro-batch in ``foreachBatch``:
+schema and folds each micro-batch into the stored rollup in ``foreachBatch``.
 
-1. The batch is rolled up to partial sums per group and written under
-   ``_deltas/case_type=/month=/batch_id=``.  A batch replayed after a failure
-   has the same id and the same rows, so it overwrites its own delta and is
-   never counted twice.
-2. Every (case type, month) partition the batch touched is recomputed from
-   all deltas of that partition and replaced in the table.
+The rollup is partitioned by case type and month, and each partition is kept
+in two versions, in the folders ``slot=0`` and ``slot=1``.  A batch is summed
+per group once, added to the newest earlier version of each partition it
+touches, and written over the other version.  So a batch reads and writes no
+more than the partitions it touches however many came before it, and a batch
+replayed after a failure still finds the version it started from and is never
+counted twice.
 
 No watermark is used and no streaming state is kept: rows for dates long
 past still update their groups.  Sums of partial sums equal the full sums
@@ -17,46 +18,92 @@ past still update their groups.  Sums of partial sums equal the full sums
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from panelseries.operators.rollup import ROLLUP_KEYS, national_daily
+from panelseries.operators.rollup import ROLLUP_COLUMNS, ROLLUP_KEYS, national_daily
 from panelseries.schemas import CASE_REPORTS
-from panelseries.streaming.refresh import (PARTITION_COLUMNS, read_partitioned, with_month,
-                                           write_partitioned)
+from panelseries.streaming.refresh import PARTITION_COLUMNS, with_month
 
-DELTA_SCHEMA = T.StructType([
+VERSION_SCHEMA = T.StructType([
     T.StructField("country_region", T.StringType()), T.StructField("iso3166_1", T.StringType()),
     T.StructField("date", T.DateType()), T.StructField("total_cases", T.LongType()),
-    T.StructField("new_cases", T.LongType()), T.StructField("case_type", T.StringType()),
-    T.StructField("month", T.DateType()), T.StructField("batch_id", T.LongType())])
+    T.StructField("new_cases", T.LongType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("case_type", T.StringType()), T.StructField("month", T.DateType()),
+    T.StructField("slot", T.IntegerType())])
+
 
+def _found(error: AnalysisException) -> bool:
+    return error.getCondition() != "PATH_NOT_FOUND"
 
-def _delta_path(table_path: str) -> str:
-    return f"{table_path.rstrip('/')}/_deltas"
 
+def read_versions(spark: SparkSession, table_path: str) -> DataFrame:
+    """Both versions of every stored partition; no rows before the first batch."""
+    try:
+        return spark.read.schema(VERSION_SCHEMA).parquet(f"{table_path.rstrip('/')}/national_daily")
+    except AnalysisException as error:
+        if _found(error):
+            raise
+        return spark.createDataFrame([], VERSION_SCHEMA)
 
-def _table_path(table_path: str) -> str:
-    return f"{table_path.rstrip('/')}/national_daily"
+
+def partitions_of(rows: DataFrame) -> Column | None:
+    """A filter for the (case type, month) partitions that ``rows`` touch, with
+    their values written out so that no file of others is read;
+    None if there are no rows.  There are as many as months in the calendar."""
+    months: dict[str | None, list] = {}
+    for case_type, month in rows.select(*PARTITION_COLUMNS).distinct().collect():
+        months.setdefault(case_type, []).append(month)
+    filters = [F.col("case_type").eqNullSafe(case_type)
+               & (F.col("month").isin([m for m in found if m]) | (F.col("month").isNull() & F.lit(None in found)))
+               for case_type, found in months.items()]
+    return reduce(or_, filters) if filters else None
 
 
 def apply_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
-    """Fold one micro-batch of raw rows into the stored rollup (idempotent)."""
-    spark = batch.sparkSession
-    partial = with_month(national_daily(batch)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    (partial.select(*[f.name for f in DELTA_SCHEMA.fields])
-     .repartition(*PARTITION_COLUMNS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("case_type", "month", "batch_id").parquet(_delta_path(table_path)))
-    touched = with_month(batch.select("case_type", "date")).select(*PARTITION_COLUMNS).distinct()
-    deltas = (spark.read.schema(DELTA_SCHEMA).parquet(_delta_path(table_path))
-              .join(touched, PARTITION_COLUMNS, "left_semi"))
-    merged = (deltas.groupBy(*ROLLUP_KEYS)
-              .agg(F.max("iso3166_1").alias("iso3166_1"), F.sum("total_cases").alias("total_cases"),
-                   F.sum("new_cases").alias("new_cases")))
-    write_partitioned(merged, _table_path(table_path))
+    """Fold one micro-batch of raw rows into the stored rollup (idempotent).
+
+    An empty case type counts as none, since a folder cannot tell them apart.
+    """
+    named = batch.withColumn("case_type", F.nullif(F.col("case_type"), F.lit("")))
+    partial = with_month(national_daily(named)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = partitions_of(partial)
+        if touched is None:
+            return
+        partition = Window.partitionBy(*PARTITION_COLUMNS)
+        before = (read_versions(batch.sparkSession, table_path)
+                  .where(touched & (F.col("batch_id") < batch_id))
+                  .withColumn("newest", F.max("batch_id").over(partition))
+                  .where(F.col("batch_id") == F.col("newest")).drop("batch_id", "newest"))
+        merged = (before.unionByName(partial, allowMissingColumns=True).groupBy(*ROLLUP_KEYS, "month")
+                  .agg(F.max("iso3166_1").alias("iso3166_1"), F.sum("total_cases").alias("total_cases"),
+                       F.sum("new_cases").alias("new_cases"), F.max("slot").alias("slot")))
+        (merged.withColumn("slot", F.coalesce(1 - F.max("slot").over(partition), F.lit(0)))
+         .withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .select(*VERSION_SCHEMA.names)
+         .sortWithinPartitions(*PARTITION_COLUMNS, "slot", "country_region", "date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*PARTITION_COLUMNS, "slot").parquet(f"{table_path.rstrip('/')}/national_daily"))
+    finally:
+        partial.unpersist()
+
+
+def _text(spark: SparkSession, path: str) -> str | None:
+    try:
+        line = spark.read.text(path).first()
+    except AnalysisException as error:
+        if _found(error):
+            raise
+        return None
+    return line and line[0]
 
 
 def stream_national_daily(spark: SparkSession, source: str, table_path: str, checkpoint: str,
@@ -67,18 +114,33 @@ def stream_national_daily(spark: SparkSession, source: str, table_path: str, che
     ``trigger`` defaults to an hourly processing-time trigger (the rollup's
     freshness target); pass ``{"availableNow": True}`` to process what has
     arrived and stop.  Restarting with the same ``checkpoint`` resumes after
-    the last committed batch.
+    the last committed batch.  A table belongs to the checkpoint that began
+    it: another one would read and count the same files again, so it is
+    refused with a ``ValueError``.
     """
+    owner_path, identity_path = f"{table_path.rstrip('/')}/owner", f"{checkpoint.rstrip('/')}/metadata"
+    owner = _text(spark, owner_path)
+    if owner and owner != _text(spark, identity_path):
+        raise ValueError(f"{table_path} is kept by a stream with another checkpoint than {checkpoint}")
     reader = spark.readStream.schema(CASE_REPORTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(source)
-    writer = (raw.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, table_path))
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        if not _text(batch.sparkSession, owner_path):
+            batch.sparkSession.read.text(identity_path).write.mode("overwrite").text(owner_path)
+        apply_batch(batch, batch_id, table_path)
+
+    writer = (reader.parquet(source).writeStream.foreachBatch(fold)
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"processingTime": "1 hour"})))
     return writer.start()
 
 
 def read_stream_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The rollup maintained by :func:`stream_national_daily`."""
-    return read_partitioned(spark, _table_path(table_path))
+    """The rollup maintained by :func:`stream_national_daily`: the newest
+    version of every group."""
+    values = [c for c in ROLLUP_COLUMNS if c not in ROLLUP_KEYS]
+    newest = F.max_by(F.struct(*values), "batch_id").alias("newest")
+    return (read_versions(spark, table_path).groupBy(*ROLLUP_KEYS).agg(newest)
+            .select(*ROLLUP_KEYS, "newest.*").select(*ROLLUP_COLUMNS))

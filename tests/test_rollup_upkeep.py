@@ -78,5 +78,69 @@ def test_replayed_batch_is_counted_once(spark):
     assert got == {1: (11, 11, "AA"), 2: (2, 1, "AA"), 3: (3, 1, "AA")}
 
 
+def test_files_read_by_a_batch_do_not_grow_with_earlier_batches(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="bounded-"), "t")
+    read = []
+    for batch_id in range(5):
+        # Every batch has a row for March and one for a month of its own.
+        rows = [("A", None, None, "AA", dt.date(2020, month, 1), "Confirmed", 1, 1, dt.datetime(2021, 1, 1))
+                for month in (3, 4 + batch_id)]
+        batch = spark.createDataFrame(rows, raw_schema())
+        stream.apply_batch(batch, batch_id, table)
+        touched = stream.partitions_of(refresh.with_month(batch))
+        plan = stream.read_versions(spark, table).where(touched)._jdf.queryExecution().executedPlan()
+        plan.executeCollect()
+        read.append(plan.collectLeaves().head().metrics().apply("numFiles").value())
+    assert read == [2, 3, 3, 3, 3]
+    assert {r.date.month: r.total_cases for r in stream.read_stream_table(spark, table).collect()} == {
+        3: 5, 4: 1, 5: 1, 6: 1, 7: 1, 8: 1}
+
+
+def test_foreign_checkpoint_is_refused(spark):
+    run = tempfile.mkdtemp(prefix="owner-")
+    rows = [("A", None, None, "AA", dt.date(2020, 3, 1), "Confirmed", 4, 1, dt.datetime(2020, 3, 5))]
+    spark.createDataFrame(rows, raw_schema()).write.parquet(f"{run}/landing")
+
+    def start(checkpoint):
+        stream.stream_national_daily(spark, f"{run}/landing", f"{run}/table", f"{run}/{checkpoint}",
+                                     trigger={"availableNow": True}).awaitTermination()
+
+    start("first")
+    start("first")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        start("second")
+    assert [r.total_cases for r in stream.read_stream_table(spark, f"{run}/table").collect()] == [4]
+
+
+def test_refresh_clears_groups_whose_rows_were_deleted(spark):
+    def reports(*days):
+        return spark.createDataFrame([("A", None, None, "AA", day, "Confirmed", 5, 5, dt.datetime(2021, 1, 1))
+                                      for day in days], raw_schema())
+
+    march, may, undated = dt.date(2020, 3, 1), dt.date(2020, 5, 1), None
+    table = os.path.join(tempfile.mkdtemp(prefix="deleted-"), "national")
+    refresh.write_partitioned(national_daily(reports(march, may, undated)), table)
+    left = refresh.refresh_stored_national(spark, table, reports(march, undated), reports(may))
+    assert {r.date for r in left.collect()} == {march, undated}
+    left = refresh.refresh_stored_national(spark, table, reports(march), reports(undated))
+    assert {r.date for r in left.collect()} == {march}
+    left = refresh.refresh_stored_national(spark, table, reports(march, may), reports(may))
+    assert {r.date for r in left.collect()} == {march, may}
+
+
+def test_changed_dates_reach_both_scans(spark, raw):
+    span = refresh.in_span("date", dt.date(2022, 5, 3), dt.date(2022, 6, 2))
+    plan = raw.where(span)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(date,2022-05-03)" in plan and "LessThanOrEqual(date,2022-06-02)" in plan
+    table = os.path.join(tempfile.mkdtemp(prefix="span-"), "national")
+    refresh.write_partitioned(national_daily(raw), table)
+    stored = refresh.read_partitioned(spark, table).count()
+    months = spark.read.schema(refresh.STORED_SCHEMA).parquet(table).where(
+        refresh.in_span("month", dt.date(2022, 5, 1), dt.date(2022, 6, 2)))
+    plan = months._jdf.queryExecution().executedPlan().toString()
+    assert "month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert 0 < months.count() < stored
+
+
 def raw_schema():
     return CASE_REPORTS
