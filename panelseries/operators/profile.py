@@ -173,16 +173,20 @@ def profile_histograms(df: DataFrame, columns: Sequence[str] | None = None,
     """Equal-width histograms of each numeric column, every bin listed.
 
     The maximum falls in the last bin; a constant column has one bin holding
-    every value.  Bin counts are partial aggregates over (column, bin).
+    every value.  The ranges are one row, looked up before the values are
+    read, so only bin counts are shuffled, never values.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
-    values = _unpivot(df, columns, "double").where(F.col("value").isNotNull())
-    ranges = values.groupBy("column_name").agg(F.min("value").alias("mn"),
-                                               F.max("value").alias("mx"))
+    numbers = {c: F.col(f"`{c}`").cast("double") for c in columns}
+    found = df.agg(F.create_map(*[x for c, v in numbers.items() for x in (
+        F.lit(c), F.struct(F.min(v).alias("mn"), F.max(v).alias("mx")))]).alias("ranges"))
+    ranges = (found.select(F.explode("ranges").alias("column_name", "range"))
+              .select("column_name", "range.*").where(F.col("mn").isNotNull()))
+    values = (_unpivot(df, columns, "double").where(F.col("value").isNotNull())
+              .withColumn("range", F.element_at(found.scalar(), F.col("column_name"))).select("*", "range.*"))
     span = F.col("mx") - F.col("mn")
     raw_bin = F.floor((F.col("value") - F.col("mn")) / span * bins).cast("int")
-    counts = (values.join(ranges, "column_name")
-              .select("column_name", F.when(span == 0, F.lit(0))
+    counts = (values.select("column_name", F.when(span == 0, F.lit(0))
                       .otherwise(F.least(raw_bin, F.lit(bins - 1))).alias("bin"))
               .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count")))
     grid = ranges.select("column_name", "mn", "mx", F.explode(
@@ -202,9 +206,15 @@ ALERT_THRESHOLDS = {"missing": 0.1, "zeros": 0.1, "skewed": 20.0}
 
 def profile_alerts(df: DataFrame, thresholds: dict[str, float] | None = None) -> DataFrame:
     """Columns that are constant, unique, often missing, zero-heavy or skewed."""
+    return alerts_from_profiles(profile_columns(df), profile_numeric(df, quantiles=False), thresholds)
+
+
+def alerts_from_profiles(columns: DataFrame, numeric: DataFrame,
+                         thresholds: dict[str, float] | None = None) -> DataFrame:
+    """The alerts that existing column and numeric profiles give rise to."""
     t = {**ALERT_THRESHOLDS, **(thresholds or {})}
-    cols = profile_columns(df).select("column_name", "n_rows", "n_distinct", "p_missing")
-    nums = profile_numeric(df, quantiles=False).select("column_name", "n_zeros", "skewness")
+    cols = columns.select("column_name", "n_rows", "n_distinct", "p_missing")
+    nums = numeric.select("column_name", "n_zeros", "skewness")
     both = cols.join(nums, "column_name", "left")
     flags = F.array(
         F.when(F.col("n_distinct") == 1, F.lit("CONSTANT")),

@@ -89,19 +89,31 @@ def reporting_gaps(raw: DataFrame, n: int | None = None) -> DataFrame:
 def quality_summary(raw: DataFrame, fips_country: str | Column | None = None) -> DataFrame:
     """One-row audit to rerun after each fix.
 
-    ``fips_country`` defaults to the country that reports by county; its rows
-    that lack a county code are counted.
+    ``fips_country`` defaults to the country that reports by county (most rows
+    with a county code, ties: smallest name); its rows that lack a county code
+    are counted.  The reports are read once, into one row per country.
     """
-    hot = county_reporting_country(raw) if fips_country is None else (
-        F.lit(fips_country) if isinstance(fips_country, str) else fips_country)
-    return raw.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_distinct("country_region").alias("distinct_countries"),
-        F.min("date").alias("earliest_date"), F.max("date").alias("latest_date"),
-        F.count_if(F.col("country_region").isNull()).alias("null_country_rows"),
-        F.count_if(F.col("cases") < 0).alias("negative_case_rows"),
-        F.count_if((F.col("country_region") == hot) & F.col("fips").isNull())
-        .alias("hot_rows_missing_fips"))
+    country, coded, uncoded = F.col("country_region"), F.col("_coded"), F.col("_uncoded")
+    per_country = raw.groupBy("country_region").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("date").alias("_first"), F.max("date").alias("_last"),
+        F.count_if(F.col("cases") < 0).alias("_negative"),
+        F.count_if(F.col("fips").isNotNull()).alias("_coded"),
+        F.count_if(F.col("fips").isNull()).alias("_uncoded"))
+    if fips_country is None:
+        missing = F.min_by(F.when(country.isNotNull(), uncoded), F.when(coded > 0, F.struct(-coded, country)))
+    else:
+        chosen = F.lit(fips_country) if isinstance(fips_country, str) else fips_country
+        missing = F.sum(F.when(country == chosen, uncoded))
+
+    def total(column: Column) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    return per_country.agg(
+        total(F.col("_n")).alias("total_rows"), F.count("country_region").alias("distinct_countries"),
+        F.min("_first").alias("earliest_date"), F.max("_last").alias("latest_date"),
+        total(F.when(country.isNull(), F.col("_n"))).alias("null_country_rows"),
+        total(F.col("_negative")).alias("negative_case_rows"),
+        F.coalesce(missing, F.lit(0)).alias("hot_rows_missing_fips"))
 
 
 def distinct_key_sample(sources: dict[str, DataFrame], key: str, n: int = 10) -> DataFrame:
@@ -141,12 +153,15 @@ def search_log(log: DataFrame, any_of: Sequence[Sequence[str]], n: int = 10,
 def join_match_rows(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Rows of an inner join on ``key``, fan-out counted, to test a join key.
 
-    The right side is first reduced to a count per key, so the join itself
-    emits one row per left row instead of every matching pair.
+    Both sides are first reduced to a count per key, so the join itself meets
+    one row per key however often a key repeats.
     """
-    per_key = right.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_m"))
-    return (left.where(F.col(key).isNotNull()).select(key).join(per_key, key)
-            .agg(F.coalesce(F.sum("_m"), F.lit(0)).cast("long").alias("matched_rows")))
+    matches = _rows_per_key(left, key, "_n").join(_rows_per_key(right, key, "_m"), key)
+    return matches.agg(F.coalesce(F.sum(F.col("_n") * F.col("_m")), F.lit(0)).alias("matched_rows"))
+
+
+def _rows_per_key(df: DataFrame, key: str, name: str) -> DataFrame:
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
 def repaired_county_code(c: str | Column) -> Column:
@@ -158,12 +173,21 @@ def repaired_county_code(c: str | Column) -> Column:
 
 def county_code_repair(left: DataFrame, right: DataFrame, key: str = "fips") -> DataFrame:
     """Join rows on the county code as stored and after repairing lost
-    leading zeros on both sides, fan-out counted, to size the repair."""
-    exact = join_match_rows(left, right, key)
-    fixed = join_match_rows(left.withColumn(key, repaired_county_code(key)),
-                            right.withColumn(key, repaired_county_code(key)), key)
-    return exact.select(F.col("matched_rows").alias("matched_rows_exact"),
-                        fixed.select("matched_rows").scalar().alias("matched_rows_repaired"))
+    leading zeros on both sides, fan-out counted, to size the repair.
+
+    Each side is read once and counted per stored code; every count then
+    stands under the code as stored and under the repaired one.
+    """
+    def both(df: DataFrame, name: str) -> DataFrame:
+        codes = F.array(F.struct(F.lit(False).alias("repaired"), F.col(key).alias("code")),
+                        F.struct(F.lit(True).alias("repaired"), repaired_county_code(key).alias("code")))
+        counts = _rows_per_key(df, key, "n")
+        return (counts.select("n", F.inline(codes)).groupBy("repaired", "code").agg(F.sum("n").alias(name)))
+
+    rows = both(left, "_n").join(both(right, "_m"), ["repaired", "code"])
+    matched = F.col("_n") * F.col("_m")
+    return rows.agg(F.coalesce(F.sum(F.when(~F.col("repaired"), matched)), F.lit(0)).alias("matched_rows_exact"),
+                    F.coalesce(F.sum(F.when(F.col("repaired"), matched)), F.lit(0)).alias("matched_rows_repaired"))
 
 
 def matched_key_count(left: DataFrame, right: DataFrame, key: str,

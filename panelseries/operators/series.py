@@ -227,15 +227,16 @@ def regularize_daily(series: DataFrame, value: str = "new_cases",
     """Gap-free daily series of non-negative counts between each key's first
     and last date; missing days and nulls become 0, negatives are clipped.
 
-    Each key's calendar is generated with ``sequence`` and joined back on
-    (key, date), so no series is ever collected.
+    Every row also stands for the missing days up to the next one, so the
+    series is read once and joined with nothing.
     """
-    bounds = series.groupBy(key).agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    calendar = bounds.select(key, F.explode(F.sequence("_lo", "_hi")).alias("date"))
-    observed = series.select(key, "date", F.col(value).alias("_v"))
-    return (calendar.join(observed, [key, "date"], "left")
-            .select(key, "date", F.greatest(F.coalesce("_v", F.lit(0)), F.lit(0))
-                    .cast("long").alias(value)))
+    following = F.lead("date").over(Window.partitionBy(key).orderBy("date"))
+    last = F.greatest(F.col("date"), F.coalesce(F.date_sub(following, 1), F.col("date")))
+    days = (series.where(F.col("date").isNotNull()).withColumn("_last", last)
+            .select(key, F.col("date").alias("_observed"), F.col(value).alias("_v"),
+                    F.explode(F.sequence("date", "_last")).alias("date")))
+    seen = F.when(F.col("date") == F.col("_observed"), F.col("_v"))
+    return days.select(key, "date", F.greatest(F.coalesce(seen, F.lit(0)), F.lit(0)).cast("long").alias(value))
 
 
 def dashboard_country_view(national: DataFrame, vax: DataFrame, days: int = 90,

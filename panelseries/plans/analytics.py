@@ -17,8 +17,9 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "case_reports")
 
 
-def _national(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rollup.national_daily(_raw(spark, tables_dir))
+def _national(spark: SparkSession, tables_dir: str, national: DataFrame | None) -> DataFrame:
+    """The rollup as given, or else grouped from the raw reports."""
+    return rollup.national_daily(_raw(spark, tables_dir)) if national is None else national
 
 
 def enriched_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,27 +59,28 @@ def latest_indicator_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.latest_indicator_values(read_table(spark, tables_dir, "indicator_series"))
 
 
-def outcomes_with_population(spark: SparkSession, tables_dir: str) -> DataFrame:
+def outcomes_with_population(spark: SparkSession, tables_dir: str, national: DataFrame | None = None) -> DataFrame:
     """Country outcome totals with a positive latest population."""
     return enrich.outcomes_with_population(
-        rollup.country_outcomes(_national(spark, tables_dir)),
+        rollup.country_outcomes(_national(spark, tables_dir, national)),
         country_population(spark, tables_dir))
 
 
-def per_capita_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def per_capita_features(spark: SparkSession, tables_dir: str, national: DataFrame | None = None) -> DataFrame:
     """Per-capita outcome features per country."""
-    return cluster.per_capita_features(outcomes_with_population(spark, tables_dir))
+    return cluster.per_capita_features(outcomes_with_population(spark, tables_dir, national))
 
 
-def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def standardize_features(spark: SparkSession, tables_dir: str, national: DataFrame | None = None) -> DataFrame:
     """Z-scores of the per-capita features across countries."""
-    z = cluster.standardize(per_capita_features(spark, tables_dir))
+    z = cluster.standardize(per_capita_features(spark, tables_dir, national))
     return z.select("country_region", "iso3166_1", *[f"z_{c}" for c in cluster.FEATURES])
 
 
-def country_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Countries grouped into four clusters by per-capita outcomes."""
-    return cluster.cluster_countries(per_capita_features(spark, tables_dir), k=4)
+def country_clusters(spark: SparkSession, tables_dir: str, national: DataFrame | None = None,
+                     k: int = 4) -> DataFrame:
+    """Countries grouped into ``k`` clusters by per-capita outcomes."""
+    return cluster.cluster_countries(per_capita_features(spark, tables_dir, national), k=k)
 
 
 def enrichment_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,41 +128,42 @@ def profile_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.profile_alerts(enriched_cases(spark, tables_dir))
 
 
-def trend_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trend_flags(spark: SparkSession, tables_dir: str, national: DataFrame | None = None) -> DataFrame:
     """Smoothed confirmed new cases with rise and fall flags per country."""
-    return waves.trend_flags(_national(spark, tables_dir))
+    return waves.trend_flags(_national(spark, tables_dir, national))
 
 
-def detected_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+def detected_waves(spark: SparkSession, tables_dir: str, national: DataFrame | None = None) -> DataFrame:
     """Every wave of every country's smoothed confirmed series."""
-    return waves.detect_waves(waves.trend_flags(_national(spark, tables_dir)))
+    return waves.detect_waves(waves.trend_flags(_national(spark, tables_dir, national)))
 
 
-def top_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_waves(spark: SparkSession, tables_dir: str, national: DataFrame | None = None) -> DataFrame:
     """Each country's ten largest waves."""
-    return waves.top_waves(detected_waves(spark, tables_dir))
+    return waves.top_waves(detected_waves(spark, tables_dir, national))
 
 
-def waves_with_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def waves_with_annotations(spark: SparkSession, tables_dir: str, national: DataFrame | None = None) -> DataFrame:
     """Waves paired with the annotations of the same country dated inside them."""
-    return waves.waves_with_annotations(detected_waves(spark, tables_dir),
+    return waves.waves_with_annotations(detected_waves(spark, tables_dir, national),
                                         read_table(spark, tables_dir, "annotation_docs"))
 
 
-def wave_annotation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def wave_annotation_coverage(spark: SparkSession, tables_dir: str, national: DataFrame | None = None) -> DataFrame:
     """Per country, the detected waves with and without annotations inside them."""
-    return waves.wave_annotation_coverage(detected_waves(spark, tables_dir),
+    return waves.wave_annotation_coverage(detected_waves(spark, tables_dir, national),
                                           read_table(spark, tables_dir, "annotation_docs"))
 
 
-def forecast_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_eligibility(spark: SparkSession, tables_dir: str, national: DataFrame | None = None) -> DataFrame:
     """Which countries have at least 14 observed confirmed rows."""
-    return forecast.forecast_eligibility(series.case_series(_national(spark, tables_dir)))
+    return forecast.forecast_eligibility(series.case_series(_national(spark, tables_dir, national)))
 
 
-def forecasts(spark: SparkSession, tables_dir: str, horizon: int = 14) -> DataFrame:
+def forecasts(spark: SparkSession, tables_dir: str, horizon: int = 14,
+              national: DataFrame | None = None) -> DataFrame:
     """Next ``horizon`` days of confirmed new cases for every eligible country."""
-    confirmed = series.case_series(_national(spark, tables_dir))
+    confirmed = series.case_series(_national(spark, tables_dir, national))
     eligible = (forecast.forecast_eligibility(confirmed)
                 .where(F.col("eligible")).select("country_region"))
     regular = series.regularize_daily(confirmed.join(eligible, "country_region", "left_semi"))

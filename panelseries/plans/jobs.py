@@ -30,12 +30,13 @@ def _out(spark: SparkSession, tables_dir: str, job: str, output: str | None) ->
     return output.rstrip("/") if output else dataset_dir(spark, tables_dir, job)
 
 
-def write_all(tables: dict[str, DataFrame], threads: int = 4) -> None:
-    """Replace several independent tables, submitting the writes as concurrent
-    Spark jobs so that small jobs share the cluster instead of queueing."""
+def write_all(tables: dict[str, DataFrame], threads: int = 4) -> dict[str, DataFrame]:
+    """Replace several independent tables and return them read back, submitting
+    the writes as concurrent Spark jobs so that small jobs share the cluster
+    instead of queueing."""
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        for future in [pool.submit(materialize_table, df, path) for path, df in tables.items()]:
-            future.result()
+        writes = {path: pool.submit(materialize_table, df, path) for path, df in tables.items()}
+        return {path: write.result() for path, write in writes.items()}
 
 
 def national_rollup_build(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -48,12 +49,15 @@ def national_rollup_build(spark: SparkSession, tables_dir: str, output: str | No
                            partition_by=["case_type"])
 
 
-def wave_detection_batch(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def wave_detection_batch(spark: SparkSession, tables_dir: str, output: str | None = None,
+                         national: DataFrame | None = None) -> DataFrame:
     """Store the national table and the smoothed series with trend flags,
-    then list every wave of every country from the stored series."""
+    then list every wave of every country from the stored series.  A national
+    table given as ``national`` is used as it is and not stored again."""
     path = _out(spark, tables_dir, "wave_detection_batch", output)
-    national = write_clustered(rollup.national_daily(read_table(spark, tables_dir, "case_reports")),
-                               f"{path}/national_daily", CLUSTER_KEYS, partition_by=["case_type"])
+    if national is None:
+        national = write_clustered(rollup.national_daily(read_table(spark, tables_dir, "case_reports")),
+                                   f"{path}/national_daily", CLUSTER_KEYS, partition_by=["case_type"])
     # The flags are already hash-partitioned by country by their windows;
     # sorting within those partitions gives each file whole, ordered series
     # without another shuffle.
@@ -80,9 +84,10 @@ def confirmed_enrichment_etl(spark: SparkSession, tables_dir: str,
         "profile/numeric": profile.profile_numeric(enriched, analytics.PROFILE_NUMERIC),
         "profile/top_values": profile.profile_top_values(enriched, analytics.PROFILE_TEXT),
         "profile/histograms": profile.profile_histograms(enriched, analytics.PROFILE_NUMERIC),
-        "profile/alerts": profile.profile_alerts(enriched),
     }
-    write_all({f"{path}/{name}": df for name, df in reports.items()})
+    stored = write_all({f"{path}/{name}": df for name, df in reports.items()})
+    materialize_table(profile.alerts_from_profiles(stored[f"{path}/profile/columns"],
+                                                   stored[f"{path}/profile/numeric"]), f"{path}/profile/alerts")
     return enriched
 
 
@@ -93,8 +98,10 @@ def export_json_records(spark: SparkSession, tables_dir: str, output: str | None
     """
     path = _out(spark, tables_dir, "export_json_records", output)
     outcomes = rollup.country_outcomes(rollup.national_daily(read_table(spark, tables_dir, "case_reports")))
-    to_json_records(outcomes).write.mode("overwrite").text(f"{path}/records")
-    lines = spark.read.text(f"{path}/records")
+    version = sinks.new_version(f"{path}/records")
+    to_json_records(outcomes).write.text(version)
+    sinks.publish(spark, version)
+    lines = spark.read.text(version)
     return lines.select(F.get_json_object("value", "$.country_region").alias("country_region"),
                         F.col("value").alias("record"))
 
@@ -110,9 +117,10 @@ def rolling_average_export(spark: SparkSession, tables_dir: str, output: str | N
     JSON records; returns the export read back."""
     path = _out(spark, tables_dir, "rolling_average_export", output)
     national = rollup.national_daily(read_table(spark, tables_dir, "case_reports"))
-    sinks.export_json_records(series.rolling_mean_by_series(national, 7), f"{path}/records")
-    return spark.read.schema(ROLLING_EXPORT_SCHEMA).option("dateFormat", "yyyy-MM-dd") \
-        .json(f"{path}/records")
+    version = sinks.new_version(f"{path}/records")
+    sinks.export_json_records(series.rolling_mean_by_series(national, 7), version)
+    sinks.publish(spark, version)
+    return spark.read.schema(ROLLING_EXPORT_SCHEMA).option("dateFormat", "yyyy-MM-dd").json(version)
 
 
 def forecast_all_countries(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -145,13 +153,16 @@ def country_clusters(spark: SparkSession, tables_dir: str, output: str | None =
     """Cluster countries by per-capita outcomes and write the result as JSON
     records; returns the records read back."""
     path = _out(spark, tables_dir, "country_clusters", output)
-    sinks.export_json_records(analytics.country_clusters(spark, tables_dir), f"{path}/records")
-    return spark.read.schema(CLUSTER_SCHEMA).json(f"{path}/records")
+    version = sinks.new_version(f"{path}/records")
+    sinks.export_json_records(analytics.country_clusters(spark, tables_dir), version)
+    sinks.publish(spark, version)
+    return spark.read.schema(CLUSTER_SCHEMA).json(version)
 
 
 def stored_national(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored national daily table."""
-    return spark.read.schema(NATIONAL_DAILY).parquet(path)
+    """Read the current version of a stored national daily table, to be passed
+    as ``national`` to the reports that work from it."""
+    return spark.read.schema(NATIONAL_DAILY).parquet(sinks.current_version(spark, path))
 
 
 def load_day_ledger(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

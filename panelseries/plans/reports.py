@@ -1,4 +1,11 @@
-"""Reports over the raw case reports and the national rollup."""
+"""Reports over the raw case reports and the national rollup.
+
+Reports on national series group the raw reports anew unless they are given
+the rollup as ``national``, usually a stored one
+(:func:`panelseries.plans.jobs.stored_national`).  Their further keyword
+arguments (country, case type, dates, window and so on) are those of the
+operator they call.
+"""
 
 from __future__ import annotations
 
@@ -9,20 +16,18 @@ from panelseries.functions.columns import utc_date
 from panelseries.operators import quality, rollup, series
 from panelseries.sources.tables import read_table
 
-NATIONAL_TABLES = ("case_reports",)
-
-
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "case_reports")
 
 
-def _national(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rollup.national_daily(_raw(spark, tables_dir))
+def _national(spark: SparkSession, tables_dir: str, national: DataFrame | None) -> DataFrame:
+    return rollup.national_daily(_raw(spark, tables_dir)) if national is None else national
 
 
-def case_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def case_series(spark: SparkSession, tables_dir: str, national: DataFrame | None = None,
+                **choice) -> DataFrame:
     """Every country's confirmed cumulative total and new cases by date."""
-    return series.case_series(_national(spark, tables_dir))
+    return series.case_series(_national(spark, tables_dir, national), **choice)
 
 
 def confirmed_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,9 +61,9 @@ def subregion_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup.subregion_row_counts(raw, quality.county_reporting_country(raw))
 
 
-def country_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def country_outcomes(spark: SparkSession, tables_dir: str, national: DataFrame | None = None) -> DataFrame:
     """Per-country code, highest total, highest daily increase, highest deaths."""
-    return rollup.country_outcomes(_national(spark, tables_dir))
+    return rollup.country_outcomes(_national(spark, tables_dir, national))
 
 
 def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,9 +118,10 @@ def fatality_rate_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.fatality_rate_latest(_raw(spark, tables_dir))
 
 
-def fatality_rate_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fatality_rate_series(spark: SparkSession, tables_dir: str, national: DataFrame | None = None,
+                         **choice) -> DataFrame:
     """Fatality rate per country and date from the national rollup."""
-    return series.fatality_rate_series(_national(spark, tables_dir))
+    return series.fatality_rate_series(_national(spark, tables_dir, national), **choice)
 
 
 def vaccination_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,46 +129,52 @@ def vaccination_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.vaccination_series(read_table(spark, tables_dir, "vaccination_reports"))
 
 
-def date_preset_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+def date_preset_filter(spark: SparkSession, tables_dir: str, national: DataFrame | None = None,
+                       **choice) -> DataFrame:
     """The last 90 days of the national rollup, counted back from its end."""
-    return series.date_preset_filter(_national(spark, tables_dir), 90)
+    return series.date_preset_filter(_national(spark, tables_dir, national), **{"preset": 90} | choice)
 
 
-def daily_from_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_from_cumulative(spark: SparkSession, tables_dir: str, national: DataFrame | None = None) -> DataFrame:
     """Lag-derived daily change per country and case type."""
-    return series.daily_from_cumulative(_national(spark, tables_dir))
+    return series.daily_from_cumulative(_national(spark, tables_dir, national))
 
 
-def rolling_average_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rolling_average_7d(spark: SparkSession, tables_dir: str, national: DataFrame | None = None) -> DataFrame:
     """Seven-row trailing mean of the lag-derived daily change, full history."""
-    return series.rolling_average_7d(_national(spark, tables_dir))
+    return series.rolling_average_7d(_national(spark, tables_dir, national))
 
 
-def rolling_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rolling_average(spark: SparkSession, tables_dir: str, national: DataFrame | None = None,
+                    **choice) -> DataFrame:
     """Trailing 14-row mean of confirmed new cases within 2021 and 2022."""
-    return series.rolling_average(_national(spark, tables_dir), window=14,
-                                  start="2021-01-01", end="2022-12-31")
+    return series.rolling_average(_national(spark, tables_dir, national),
+                                  **{"window": 14, "start": "2021-01-01", "end": "2022-12-31"} | choice)
 
 
-def peak_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def peak_day(spark: SparkSession, tables_dir: str, national: DataFrame | None = None,
+             **choice) -> DataFrame:
     """The 20 countries with the largest single-day confirmed rise."""
-    return series.peak_day(_national(spark, tables_dir))
+    return series.peak_day(_national(spark, tables_dir, national), **choice)
 
 
-def most_recent_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def most_recent_rows(spark: SparkSession, tables_dir: str, national: DataFrame | None = None,
+                     **choice) -> DataFrame:
     """The 30 newest rows of each series, averaged over the full history first."""
-    return series.most_recent_rows(series.rolling_average_7d(_national(spark, tables_dir)))
+    return series.most_recent_rows(series.rolling_average_7d(_national(spark, tables_dir, national)), **choice)
 
 
-def regularize_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+def regularize_daily(spark: SparkSession, tables_dir: str, national: DataFrame | None = None,
+                     **choice) -> DataFrame:
     """Gap-free, non-negative daily confirmed new cases per country."""
-    return series.regularize_daily(series.case_series(_national(spark, tables_dir)))
+    return series.regularize_daily(series.case_series(_national(spark, tables_dir, national), **choice))
 
 
-def dashboard_country_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dashboard_country_view(spark: SparkSession, tables_dir: str, national: DataFrame | None = None,
+                           **choice) -> DataFrame:
     """The dashboard's 90-day view for every country."""
-    return series.dashboard_country_view(_national(spark, tables_dir),
-                                         read_table(spark, tables_dir, "vaccination_reports"))
+    return series.dashboard_country_view(_national(spark, tables_dir, national),
+                                         read_table(spark, tables_dir, "vaccination_reports"), **choice)
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

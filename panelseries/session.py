@@ -9,6 +9,7 @@ in settings that are still unset, so a cluster's own choices win.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -78,14 +79,14 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs store their tables and collections.
 
-    ``panelseries.output.dir`` wins; otherwise the session's warehouse folder,
-    which on a cluster is shared storage.
+    ``panelseries.output.dir`` wins; otherwise the session's warehouse folder.
+    On a cluster one of them must be set: the warehouse's default is a folder
+    on the driver's own disk, where executors cannot write.
     """
     root = spark.conf.get(OUTPUT_DIR_KEY, None) or spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-        while root.startswith("//"):
-            root = root[1:]
+    on_driver = "/" + root.removeprefix("file:").strip("/") == os.path.join(os.getcwd(), "spark-warehouse")
+    if on_driver and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError(f"set {OUTPUT_DIR_KEY} or spark.sql.warehouse.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
@@ -98,7 +99,9 @@ def dataset_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
     """A stable folder for ``job`` over the tables in ``tables_dir``.
 
     Used for tables that a later run replaces, such as the national rollup.
+    A URI names the same folder everywhere; only a plain path is made absolute.
     """
+    full = tables_dir if re.match(r"\w[\w+.-]*:", tables_dir) else os.path.abspath(tables_dir)
     tag = os.path.basename(os.path.normpath(tables_dir)) or "tables"
-    digest = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(tables_dir)).hex[:12]
+    digest = uuid.uuid5(uuid.NAMESPACE_URL, full.rstrip("/")).hex[:12]
     return f"{output_root(spark)}/panelseries/{job}/{tag}-{digest}"

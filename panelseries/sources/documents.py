@@ -48,7 +48,8 @@ def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str, order_by:
 
     Among incoming rows sharing a key the smallest ``order_by`` wins, taken
     with a struct-minimum aggregate that Spark combines map-side, so a key
-    repeated by a third of the batch does not gather in one task.  Loading
+    repeated by a third of the batch does not gather in one task; the target's
+    keys are made distinct first for the same reason.  Loading
     the result and running again inserts nothing.
     """
     columns = list(columns) if columns is not None else incoming.columns
@@ -57,5 +58,5 @@ def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str, order_by:
               .agg(first_by(order_by, *values).alias("_first"))
               .select(key, F.col("_first._order").alias(order_by),
                       *[F.col(f"_first.{c}").alias(c) for c in values]))
-    new = firsts.join(target.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+    new = firsts.join(target.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
     return new.select(*columns)

@@ -1,26 +1,58 @@
-"""Writers: replaced tables, clustered layouts and JSON-record exports."""
+"""Writers: replaced tables, clustered layouts and JSON-record exports.
+
+A replaced table is a folder of versions.  Each write makes a new one and,
+once it is complete, adds its name to the list of versions kept beside it;
+the last name is the current version.  So a failed write leaves the table as
+it was, and results read from an earlier version stay readable.  Old versions
+are the user's to delete.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def new_version(path: str) -> str:
+    """Folder for the next version of the table at ``path``."""
+    return f"{path.rstrip('/')}/version-{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, version: str) -> None:
+    """Make a completely written version the current one of its table."""
+    path, name = version.rsplit("/", 1)
+    (spark.range(0, 1, 1, 1).select(F.lit(time.time_ns()).alias("at"), F.lit(name).alias("version"))
+     .write.mode("append").json(f"{path}/versions"))
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the current version of the table at ``path``."""
+    path = path.rstrip("/")
+    names = spark.read.schema("at long, version string").json(f"{path}/versions")
+    return f"{path}/{names.agg(F.max_by('version', 'at')).first()[0]}"
+
+
 def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Create or replace a Parquet table from a query and return it, read back.
 
-    The whole table is replaced, whatever the session's partition overwrite
-    mode.
+    The result reads this version even after the table was replaced again.
     """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return _write_version(df.write, df, path, partition_by)
+
+
+def _write_version(writer, df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    version = new_version(path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    writer.parquet(version)
+    publish(df.sparkSession, version)
+    return df.sparkSession.read.schema(df.schema).parquet(version).select(*df.columns)
 
 
 def write_clustered(df: DataFrame, path: str, keys: Sequence[str],
@@ -41,14 +73,9 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str],
     try:
         spread = (kept.repartitionByRange(partitions, *keys) if partitions
                   else kept.repartitionByRange(*keys))
-        writer = (spread.sortWithinPartitions(*keys).write.mode("overwrite")
-                  .option("partitionOverwriteMode", "static"))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        return _write_version(spread.sortWithinPartitions(*keys).write, df, path, partition_by)
     finally:
         kept.unpersist()
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def json_safe(df: DataFrame) -> DataFrame:
@@ -75,6 +102,4 @@ def to_json_records(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def export_json_records(df: DataFrame, path: str) -> None:
     """Write the rows as JSON lines, one object per row, nulls kept as null."""
-    (json_safe(df).write.mode("overwrite")
-     .option("ignoreNullFields", "false").option("dateFormat", "yyyy-MM-dd")
-     .json(path))
+    json_safe(df).write.mode("overwrite").options(**JSON_OPTIONS).json(path)
