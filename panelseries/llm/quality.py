@@ -2,11 +2,11 @@
 host repeat.
 
 Lines are compared by the hash of their lower-cased words.  A line is
-boilerplate when more documents of its host hold it than the limits allow
-and most of them are different documents rather than versions of one, which
-deduplication is left to decide on.  Versions are told by two min-hashes of
-a document's word runs.  Boilerplate lines are removed, and a document that loses most of its
-words that way is rejected.
+boilerplate when more documents of its host hold it than the limits allow,
+where all versions of one document count once: deduplication is left to
+decide on those.  Versions are told by many min-hashes of a document's word
+pairs, of which edited copies still share some.  Boilerplate lines are
+removed, and a document that loses most of its words that way is rejected.
 
 Null or empty texts have no words and fail the base rule; a null host is a
 host of its own; rows that repeat an id are judged one by one here and
@@ -31,8 +31,14 @@ from panelseries.llm.text import (BYTE_VALUES, LOWER, SPACE, Block, blocks, list
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 STARTS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
 
+#: Documents that agree in all ``BAND_ROWS`` min-hashes of one of ``BANDS``
+#: bands are versions.  Of two with nine tenths of their word pairs in common
+#: all but one in 10^7 do, of two with a third in common one in 200.
+BANDS, BAND_ROWS = 32, 8
+ORDERS = mix(np.arange(1, BANDS * BAND_ROWS + 1)).reshape(BANDS, BAND_ROWS) | np.uint64(1)
+
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-LINES = "version long, lines array<long>, line_words array<long>"
+LINES = "bands array<long>, lines array<long>, line_words array<long>"
 
 
 class Lines:
@@ -67,16 +73,18 @@ def _repeated_words(block: Block, lines: Lines, width: int = 3) -> np.ndarray:
     return totals(covered, lines.word_bounds)
 
 
-def _versions(lines: Lines, n: int) -> np.ndarray:
-    """A value per text that near copies mostly share: the smallest hash of
-    its runs of three words, under two orders."""
+def _bands(lines: Lines, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash per band of each text that has words, and where each text's begin."""
     begin = np.arange(len(lines.word_owner))
-    runs = span_hashes(lines.words, begin, np.minimum(begin + 3, lines.word_bounds[lines.word_owner + 1]))
-    found, full = np.zeros(n, np.uint64), np.diff(lines.word_bounds) > 0
-    if full.any():
-        at = lines.word_bounds[:-1][full]
-        found[full] = mix(np.minimum.reduceat(runs, at) ^ mix(np.minimum.reduceat(mix(runs), at)))
-    return found
+    pairs = span_hashes(lines.words, begin, np.minimum(begin + 2, lines.word_bounds[lines.word_owner + 1]))
+    full = np.diff(lines.word_bounds) > 0
+    at = lines.word_bounds[:-1][full]
+    found = np.zeros((len(at), BANDS), np.uint64)
+    for band in range(BANDS if len(at) else 0):
+        found[:, band] = band + 1
+        for order in ORDERS[band]:
+            found[:, band] = mix(found[:, band] ^ np.minimum.reduceat(pairs * order, at))
+    return found.ravel(), np.concatenate(([0], np.cumsum(full * BANDS)))
 
 
 def _measured(block: Block) -> dict[str, pa.Array]:
@@ -90,6 +98,7 @@ def _measured(block: Block) -> dict[str, pa.Array]:
     order = np.argsort(own)
     own, size = own[order], size[order]
     bounds = np.searchsorted(lines.owner[own], np.arange(n + 1))
+    bands, band_bounds = _bands(lines, n)
     return {
         "n_words": pa.array(np.diff(lines.word_bounds)),
         "word_chars": pa.array(totals(inside, block.starts)),
@@ -97,7 +106,7 @@ def _measured(block: Block) -> dict[str, pa.Array]:
         "n_dup_lines": pa.array(np.bincount(lines.owner, minlength=n)
                                 - np.bincount(lines.owner[first], minlength=n)),
         "n_repeat_words": pa.array(_repeated_words(block, lines)),
-        "version": pa.array(_versions(lines, n).view(np.int64)),
+        "bands": lists(bands.view(np.int64), band_bounds, pa.int64()),
         "lines": lists(lines.hash[own].view(np.int64), bounds, pa.int64()),
         "line_words": lists(size, bounds, pa.int64()),
     }
@@ -111,14 +120,26 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 {"doc_id": rows["doc_id"], "host": rows["host"]} | _measured(block))
 
 
+def _versions(bands: DataFrame) -> DataFrame:
+    """(row, version) from (row, bands): the first row that shares a band.
+
+    Links are followed one step only, so that chance links between different
+    documents cannot chain a whole host into one version.
+    """
+    parts = bands.select("row", F.explode("bands").alias("band"))
+    firsts = stored(parts.groupBy("band").agg(F.min("row").alias("version"), F.count("*").alias("n"))
+                    .where("n > 1").select("band", "version"), "shared-bands")
+    return parts.join(firsts, "band").groupBy("row").agg(F.min("version").alias("version"))
+
+
 def quality_rules(docs: DataFrame, host: str = "source", min_words: int = 50,
                   max_repeat_percent: int = 50, max_line_documents: int = 20,
                   max_line_share: float = 0.001, max_removed_percent: int = 50) -> DataFrame:
     """One row per document: its measures, ``base_failed``, the hashes of its
     boilerplate lines (``removed_lines``), their words and ``kept``.
 
-    A line is boilerplate above both ``max_line_documents`` documents and
-    ``max_line_share`` of the host's documents.
+    A line is boilerplate above both ``max_line_documents`` different documents
+    and ``max_line_share`` of the host's documents.
     """
     rows = docs.select("doc_id", F.col(host).cast("string").alias("host"), F.col("text").cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -126,22 +147,26 @@ def quality_rules(docs: DataFrame, host: str = "source", min_words: int = 50,
                       .withColumn("row", F.monotonically_increasing_id()), "line-measures")
 
     lines = measured.select("row", F.coalesce("host", F.lit("")).alias("host"),
-                            "version", F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
-    lines = lines.select("row", "host", "version", "line.*")
+                            F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
+    lines = lines.select("row", "host", "line.*")
     hosts = measured.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(F.count("*").alias("documents"))
-    boilerplate = (lines.groupBy("host", "lines", "version").agg(F.count("*").alias("n"))
-                   .groupBy("host", "lines").agg(F.sum("n").alias("n"), F.count("*").alias("versions"))
-                   .where((F.col("n") > max_line_documents) & (2 * F.col("versions") > F.col("n")))
-                   .join(hosts, "host").where(F.col("n") > max_line_share * F.col("documents"))
-                   .select("host", "lines"))
-    removed = (lines.join(boilerplate, ["host", "lines"]).groupBy("row")
+    frequent = stored(lines.groupBy("host", "lines").agg(F.count("*").alias("n")).where(F.col("n") > max_line_documents)
+                      .join(hosts, "host").where(F.col("n") > max_line_share * F.col("documents"))
+                      .select("host", "lines"), "frequent-lines")
+    held = stored(lines.join(frequent, ["host", "lines"]), "held-lines")
+    versions = _versions(measured.join(held.select("row").distinct(), "row", "left_semi").select("row", "bands"))
+    boilerplate = (held.join(versions, "row", "left")
+                   .groupBy("host", "lines", F.coalesce("version", "row").alias("version")).agg(F.count("*"))
+                   .groupBy("host", "lines").agg(F.count("*").alias("versions"))
+                   .where(F.col("versions") > max_line_documents).select("host", "lines"))
+    removed = (held.join(boilerplate, ["host", "lines"]).groupBy("row")
                .agg(F.collect_list("lines").alias("removed_lines"), F.sum("line_words").alias("removed_words")))
 
     base_failed = ((F.col("n_words") < min_words)
                    | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     removed_words = F.coalesce("removed_words", F.lit(0))
     depleted = 100 * removed_words > max_removed_percent * F.col("n_words")
-    return measured.drop("lines", "line_words", "version", "host").join(removed, "row", "left").select(
+    return measured.drop("lines", "line_words", "bands", "host").join(removed, "row", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), removed_words.alias("removed_words"),
         F.coalesce("removed_lines", F.array().cast("array<long>")).alias("removed_lines"),

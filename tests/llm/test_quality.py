@@ -1,5 +1,6 @@
 """Quality rules against a plain Python version, and line removal by hand."""
 
+import random
 import re
 from collections import Counter
 
@@ -63,6 +64,23 @@ def test_lines_many_documents_share_are_removed(site):
     assert out[3].text == before[3].replace(banner + "\n", "") and out[300].text == before[300]
 
 
+def test_copies_do_not_shield_a_line(spark):
+    """A banner on 60 different pages and on 300 copies of one page, each with
+    other words edited: the banner goes everywhere, the copies' own lines stay."""
+    draw, banner = random.Random(5), "Home About Contact us today for more"
+    lines = [[f"c{k}x{i}" for i in range(12)] for k in range(15)]
+
+    def copy(n):
+        edited = [[f"e{n}" if draw.random() < 0.03 else w for w in line] for line in lines]
+        return "\n".join([banner, *map(" ".join, edited)])
+
+    rows = [(i, f"{banner}\n" + " ".join(f"w{i}x{k}" for k in range(80)), "a", "x") for i in range(60)]
+    rows += [(100, f"{banner}\n" * 12 + "own", "a", "x")] + [(200 + n, copy(n), "a", "x") for n in range(300)]
+    got = {r.doc_id: r for r in quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {r.removed_words for i, r in got.items() if i != 100} == {7}
+    assert not got[100].kept and all(r.kept for i, r in got.items() if i != 100)
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert quality_rules(empty).count() == 0 and clean(empty).count() == 0
