@@ -2,11 +2,13 @@
 host repeat.
 
 Lines are compared by the hash of their lower-cased words.  A line is
-boilerplate when more documents of its host hold it than the limits allow,
+boilerplate when more documents of its host hold it than the limit allows,
 where all versions of one document count once: deduplication is left to
 decide on those.  Versions are told by many min-hashes of a document's word
-pairs, of which edited copies still share some.  Boilerplate lines are
-removed, and a document that loses most of its words that way is rejected.
+pairs, of which edited copies still share some.  Lines of a few words recur
+by chance, so they must also stand in a share of the host's documents.
+Boilerplate lines are removed, and a document that loses most of its words
+that way is rejected.
 
 Null or empty texts have no words and fail the base rule; a null host is a
 host of its own; rows that repeat an id are judged one by one here and
@@ -33,12 +35,16 @@ STARTS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
 
 #: Documents that agree in all ``BAND_ROWS`` min-hashes of one of ``BANDS``
 #: bands are versions.  Of two with nine tenths of their word pairs in common
-#: all but one in 10^7 do, of two with a third in common one in 200.
-BANDS, BAND_ROWS = 32, 8
+#: all but one in 10^5 do, of two with a third in common one in 45.
+BANDS, BAND_ROWS = 16, 6
 ORDERS = mix(np.arange(1, BANDS * BAND_ROWS + 1)).reshape(BANDS, BAND_ROWS) | np.uint64(1)
 
+#: Lines of more words than this, or of as many bytes as that, do not recur by
+#: chance; bytes count for scripts that have no spaces.
+SHORT_LINE_WORDS, LONG_LINE_BYTES = 4, 32
+
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-LINES = "bands array<long>, lines array<long>, line_words array<long>"
+LINES = "bands array<long>, lines array<long>, line_words array<long>, long_lines array<boolean>"
 
 
 class Lines:
@@ -97,6 +103,10 @@ def _measured(block: Block) -> dict[str, pa.Array]:
     size = np.bincount(which, lines.last - lines.first, len(own)).astype(np.int64)
     order = np.argsort(own)
     own, size = own[order], size[order]
+    first_word, last_word = lines.first[own], lines.last[own]
+    word_bytes = np.concatenate(([0], np.cumsum(lines.end - lines.start)))
+    long = ((last_word - first_word > SHORT_LINE_WORDS)
+            | (word_bytes[last_word] - word_bytes[first_word] >= LONG_LINE_BYTES))
     bounds = np.searchsorted(lines.owner[own], np.arange(n + 1))
     bands, band_bounds = _bands(lines, n)
     return {
@@ -109,6 +119,7 @@ def _measured(block: Block) -> dict[str, pa.Array]:
         "bands": lists(bands.view(np.int64), band_bounds, pa.int64()),
         "lines": lists(lines.hash[own].view(np.int64), bounds, pa.int64()),
         "line_words": lists(size, bounds, pa.int64()),
+        "long_lines": lists(long, bounds, pa.bool_()),
     }
 
 
@@ -138,8 +149,9 @@ def quality_rules(docs: DataFrame, host: str = "source", min_words: int = 50,
     """One row per document: its measures, ``base_failed``, the hashes of its
     boilerplate lines (``removed_lines``), their words and ``kept``.
 
-    A line is boilerplate above both ``max_line_documents`` different documents
-    and ``max_line_share`` of the host's documents.
+    A line is boilerplate above ``max_line_documents`` different documents; one
+    of a few words only if it also stands in more than ``max_line_share`` of the
+    host's documents.
     """
     rows = docs.select("doc_id", F.col(host).cast("string").alias("host"), F.col("text").cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -147,13 +159,15 @@ def quality_rules(docs: DataFrame, host: str = "source", min_words: int = 50,
                       .withColumn("row", F.monotonically_increasing_id()), "line-measures")
 
     lines = measured.select("row", F.coalesce("host", F.lit("")).alias("host"),
-                            F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
+                            F.explode(F.arrays_zip("lines", "line_words", "long_lines")).alias("line"))
     lines = lines.select("row", "host", "line.*")
     hosts = measured.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(F.count("*").alias("documents"))
-    frequent = stored(lines.groupBy("host", "lines").agg(F.count("*").alias("n")).where(F.col("n") > max_line_documents)
-                      .join(hosts, "host").where(F.col("n") > max_line_share * F.col("documents"))
+    frequent = stored(lines.groupBy("host", "lines").agg(F.count("*").alias("n"), F.first("long_lines").alias("long"))
+                      .where(F.col("n") > max_line_documents)
+                      .join(hosts, "host")
+                      .where(F.col("long") | (F.col("n") > max_line_share * F.col("documents")))
                       .select("host", "lines"), "frequent-lines")
-    held = stored(lines.join(frequent, ["host", "lines"]), "held-lines")
+    held = stored(lines.drop("long_lines").join(frequent, ["host", "lines"]), "held-lines")
     versions = _versions(measured.join(held.select("row").distinct(), "row", "left_semi").select("row", "bands"))
     boilerplate = (held.join(versions, "row", "left")
                    .groupBy("host", "lines", F.coalesce("version", "row").alias("version")).agg(F.count("*"))
@@ -166,7 +180,7 @@ def quality_rules(docs: DataFrame, host: str = "source", min_words: int = 50,
                    | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     removed_words = F.coalesce("removed_words", F.lit(0))
     depleted = 100 * removed_words > max_removed_percent * F.col("n_words")
-    return measured.drop("lines", "line_words", "bands", "host").join(removed, "row", "left").select(
+    return measured.drop("lines", "line_words", "long_lines", "bands", "host").join(removed, "row", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), removed_words.alias("removed_words"),
         F.coalesce("removed_lines", F.array().cast("array<long>")).alias("removed_lines"),

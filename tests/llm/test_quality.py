@@ -81,6 +81,15 @@ def test_copies_do_not_shield_a_line(spark):
     assert not got[100].kept and all(r.kept for i, r in got.items() if i != 100)
 
 
+def test_only_short_lines_may_recur_in_a_large_host(spark):
+    """Thirty of 400 documents hold each line; a share of a tenth allows 40."""
+    long = ["Home About Contact us today for more", "本站所有内容均为原创作品未经许可不得转载", "Read more"]
+    text = lambda i: "\n".join(long * (i < 30)) + "\n" + " ".join(f"w{i}x{k}" for k in range(60))
+    docs = spark.createDataFrame([(i, text(i), "a", "x") for i in range(400)], SCHEMA)
+    got = {r.doc_id: r.removed_words for r in quality_rules(docs, max_line_share=0.1).collect()}
+    assert got == {i: 8 * (i < 30) for i in range(400)}
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert quality_rules(empty).count() == 0 and clean(empty).count() == 0
