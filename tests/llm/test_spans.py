@@ -20,7 +20,7 @@ def split(text):
     return pieces + ([now.split()] if now.strip() else [])
 
 
-def plain_removed(texts, least_sentences=2, least_words=15):
+def plain_removed(texts, least_sentences=2, least_words=15, long_sentence=50):
     seen, gone = set(), {}
     for i in sorted(texts):
         parts = split(texts[i])
@@ -31,7 +31,15 @@ def plain_removed(texts, least_sentences=2, least_words=15):
                 b += 1
             if b <= len(parts) and sum(map(len, parts[a:b])) >= least_words:
                 runs.append((a, b))
-        for a, b in runs or [(0, len(parts))] * bool(parts):
+            if len(parts[a]) >= long_sentence:
+                runs.append((a, a + 1))
+        for b in range(least_sentences, len(parts) + 1) if runs else ():
+            a = b - least_sentences
+            while a > 0 and sum(map(len, parts[a:b])) < least_words:
+                a -= 1
+            if sum(map(len, parts[a:b])) >= least_words:
+                runs.append((a, b))
+        for a, b in sorted(set(runs)) or [(0, len(parts))] * bool(parts):
             key = tuple(w.lower() for p in parts[a:b] for w in p)
             if key in seen:
                 gone.setdefault(i, set()).update(range(a, b))
@@ -64,3 +72,17 @@ def test_repeated_rows_and_empty_tables(spark):
     rows = remove_repeated_passages(docs).collect()
     assert len(rows) == 4 and sum(r.removed_sentences is None for r in rows) in (1, 2)
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_long_sentences_ends_of_passages_and_scripts_without_spaces(spark):
+    long = " ".join(f"w{i}" for i in range(60)) + "."
+    passage = " ".join(f"p{i}" for i in range(20)) + ". Then came more. It ended here."
+    han = "".join(chr(0x4E00 + 7 * i) for i in range(40)) + "。" + "".join(chr(0x5E00 + 5 * i) for i in range(30)) + "。"
+    texts = [f"{own} before it. {x} {own} after it." for x in (long, passage) for own in ("One", "Two")]
+    texts += [f"{own}。{han}{own}。" for own in ("春", "秋")]
+    docs = spark.createDataFrame([(i, x, None) for i, x in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: (r.removed_sentences, r.text) for r in remove_repeated_passages(docs).collect()}
+    assert [got[i] for i in (0, 2, 4)] == [(None, texts[i]) for i in (0, 2, 4)]
+    assert got[1] == ([1], "Two before it. Two after it.")
+    assert got[3] == ([1, 2, 3], "Two before it. Two after it.")
+    assert got[5] == ([1, 2], "秋。秋。")
