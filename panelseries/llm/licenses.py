@@ -1,12 +1,13 @@
-"""Licence notices in documents: known phrases, and text blocks that hold
+"""Licence notices in documents: known phrases, and runs of words that hold
 most of a notice's words.
 
-The second is an exact set-similarity join of all lines with the templates.
+The second is an exact set-similarity join of all word windows with the
+templates.  A window is as long as a template would be that makes up the
+required share of it, and runs across line breaks, as notices are wrapped.
 A template's distinct words are ordered from the rarest in the corpus to the
-most frequent.  A line that holds the required share of them must hold one
-of the first few (prefix filter), must have enough words (length filter),
-and enough must remain after the first shared word (positional filter).
-Lines that pass are compared in full.
+most frequent.  A window that holds the required share of them must hold one
+of the first few (prefix filter) and enough of them in all, repeats included
+(count filter).  Windows that pass are compared in full.
 
 Null and empty texts have no words and no labels.
 """
@@ -59,13 +60,6 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return span_hashes(BYTE_VALUES[block.data], *block.words())
 
 
-def _lines(block: Block, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each line ends, and its first word and the one after its last."""
-    stop = np.flatnonzero(block.data == 10)
-    bounds = np.searchsorted(start, np.concatenate(([0], stop)))
-    return stop, bounds[:-1], bounds[1:]
-
-
 def word_frequencies(docs: DataFrame, words: list[bytes]) -> dict[bytes, int]:
     """In how many lines of all documents each of a few words stands."""
     order = np.argsort(_hashes(words))
@@ -90,43 +84,47 @@ def word_frequencies(docs: DataFrame, words: list[bytes]) -> dict[bytes, int]:
 
 
 class Templates:
-    """Notices prepared for the join: words in corpus order, and an index
-    from each prefix word to (template, position)."""
+    """Notices prepared for the join: which known words each one holds, which
+    of them are its prefix, and the length of its windows."""
 
     def __init__(self, templates: Mapping[str, list[str]], threshold: float, frequency: Mapping[bytes, int]):
-        self.order = {w: i for i, w in enumerate(sorted(frequency, key=lambda w: (frequency[w], w)))}
-        self.labels, self.words, self.needed, self.index = [], [], [], {}
+        known = list(frequency)
+        hashes = _hashes(known)
+        self.hashes = np.sort(hashes)
+        number = dict(zip(known, np.searchsorted(self.hashes, hashes).tolist(), strict=True))
+        self.notices = []
         for label, texts in templates.items():
             for text in texts:
-                words = sorted(set(words_of(text.encode())), key=self.order.__getitem__)
+                every = words_of(text.encode())
+                words = sorted(set(every), key=lambda w: (frequency[w], w))
                 needed = math.ceil(threshold * len(words) - 1e-9)
-                for place, word in enumerate(words[:len(words) - needed + 1]):
-                    self.index.setdefault(word, []).append((len(self.labels), place))
-                self.labels.append(label)
-                self.words.append(set(words))
-                self.needed.append(needed)
-
-    def matches(self, line: bytes) -> dict[str, float]:
-        """Labels of the templates that the line holds far enough, with the share."""
-        own = set(words_of(line))
-        known = sorted((w for w in own if w in self.order), key=self.order.__getitem__)
-        found, tried = {}, set()
-        for rank, word in enumerate(known):
-            for t, place in self.index.get(word, ()):
-                if t in tried or len(own) < self.needed[t]:
-                    continue
-                tried.add(t)
-                # This is the first word the two share: both go on from here.
-                if 1 + min(len(self.words[t]) - place - 1, len(known) - rank - 1) < self.needed[t]:
-                    continue
-                shared = len(self.words[t] & own)
-                if shared >= self.needed[t]:
-                    share = shared / len(self.words[t])
-                    found[self.labels[t]] = max(share, found.get(self.labels[t], 0.0))
-        return found
-
-
-def _scan(block: Block, phrases: list[tuple[np.ndarray, str]], templates: Templates, prefix: np.ndarray) -> list[tuple]:
+                holds, prefix = np.zeros((2, len(known)), bool)
+                holds[[number[w] for w in words]] = True
+                prefix[[number[w] for w in words[:len(words) - needed + 1]]] = True
+                self.notices.append((label, holds, prefix, needed, math.ceil(len(every) / threshold - 1e-9)))
+
+    def matches(self, words: np.ndarray, owner: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, str, float]]:
+        """(text, label, share of the template) of the windows that hold a notice."""
+        number = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
+        places = np.flatnonzero(self.hashes[number] == words)
+        number = number[places]
+        for label, holds, prefix, needed, length in self.notices:
+            rare = places[prefix[number]]
+            if not len(rare):
+                continue
+            own = holds[number]
+            at, which = places[own], number[own]
+            stop = np.minimum(at + length, bounds[owner[at] + 1])
+            until = np.searchsorted(at, stop)
+            likely = ((until - np.arange(len(at)) >= needed)
+                      & (np.searchsorted(rare, stop) > np.searchsorted(rare, at)))
+            for i in np.flatnonzero(likely).tolist():
+                shared = set(which[i:until[i]].tolist())
+                if len(shared) >= needed:
+                    yield int(owner[at[i]]), label, len(shared) / int(holds.sum())
+
+
+def _scan(block: Block, phrases: list[tuple[np.ndarray, str]], templates: Templates) -> list[tuple]:
     start, end = block.words(PUNCTUATION)
     owner, bounds = block.owner(start)
     words = span_hashes(BYTE_VALUES[LOWER[block.data]], start, end)
@@ -142,13 +140,8 @@ def _scan(block: Block, phrases: list[tuple[np.ndarray, str]], templates: Templa
             places[owner[i]].append(i - int(bounds[owner[i]]))
             base[owner[i]].add(label)
             labels[owner[i]][label] = 1.0
-    stop, first, _ = _lines(block, start)
-    likely = np.unique(np.searchsorted(stop, start[np.isin(words, prefix)]))
-    for line in likely.tolist():
-        begin = int(stop[line - 1]) + 1 if line else 0
-        doc = int(owner[first[line]])
-        for label, share in templates.matches(block.data[begin:stop[line]].tobytes()).items():
-            labels[doc][label] = max(share, labels[doc].get(label, 0.0))
+    for doc, label, share in templates.matches(words, owner, bounds):
+        labels[doc][label] = max(share, labels[doc].get(label, 0.0))
     return [(int(bounds[i + 1] - bounds[i]), len(p), min(p, default=None), max(p, default=None),
              ",".join(sorted(base[i])), ",".join(sorted(labels[i])), max(labels[i].values(), default=0.0))
             for i, p in enumerate(places)]
@@ -162,14 +155,13 @@ def license_scan(docs: DataFrame, templates: Mapping[str, list[str]] | None = No
     templates, phrases = templates or TEMPLATES, phrases or PHRASES
     words = sorted({w for texts in templates.values() for x in texts for w in words_of(x.encode())})
     ready = Templates(templates, threshold, word_frequencies(docs, words))
-    prefix = _hashes(list(ready.index))
     searched = [(_hashes(words_of(p.encode())), label) for p, label in phrases.items()]
     columns = [("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.int64()), ("last_word", pa.int64()),
                ("base_labels", pa.string()), ("labels", pa.string()), ("score", pa.float64())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [r for block in blocks(batch["text"]) for r in _scan(block, searched, ready, prefix)]
+            rows = [r for block in blocks(batch["text"]) for r in _scan(block, searched, ready)]
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"]} | {
                 name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(columns)})
 

@@ -1,5 +1,6 @@
-"""Licence labels against comparing every line with every template."""
+"""Licence labels against comparing every window of words with every template."""
 
+import math
 import random
 import re
 
@@ -18,12 +19,14 @@ def plain(text):
             if own[i:i + len(phrase.split())] == phrase.split():
                 places.append((i, label))
                 labels[label] = 1.0
-    for line in (text or "").split("\n"):
-        for label, notices in TEMPLATES.items():
-            for notice in notices:
-                share = len(set(words(notice)) & set(words(line))) / len(set(words(notice)))
-                if share >= 0.8:
-                    labels[label] = max(share, labels.get(label, 0.0))
+    for label, notices in TEMPLATES.items():
+        for notice in notices:
+            wanted = set(words(notice))
+            length = math.ceil(len(words(notice)) / 0.8)
+            for i in range(len(own)):
+                shared = wanted & set(own[i:i + length])
+                if len(shared) / len(wanted) >= 0.8:
+                    labels[label] = max(len(shared) / len(wanted), labels.get(label, 0.0))
     at = [i for i, _ in places]
     return (len(own), len(at), min(at, default=None), max(at, default=None), ",".join(sorted({x for _, x in places})),
             ",".join(sorted(labels)), round(max(labels.values(), default=0.0), 9))
@@ -42,3 +45,21 @@ def test_labels_equal_all_comparisons(spark):
     assert got == {i: plain(x) for i, x in enumerate(texts)}
     assert 20 < sum(bool(x[5]) for x in got.values()) < 150
     assert license_scan(docs.limit(0)).count() == 0
+
+
+WRAPPED = {
+    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+        // of this software and associated documentation files (the "Software"), to deal""",
+    "bsd": """Redistribution and use in source and binary forms, with or without
+        # modification, are permitted provided that the following conditions are met:""",
+    "isc": """Permission to use, copy, modify, and/or distribute this software for any
+         * purpose with or without fee is hereby granted, provided that the above""",
+    "mpl": """This Source Code Form is subject to the terms of the Mozilla Public
+        License, v. 2.0. If a copy of the MPL was not distributed with this""",
+}
+
+
+def test_wrapped_notices(spark):
+    texts = WRAPPED
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert {r.doc_id: r.labels for r in license_scan(docs).collect()} == {k: k.strip() for k in texts}
