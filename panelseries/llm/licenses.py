@@ -7,7 +7,8 @@ required share of it, and runs across line breaks, as notices are wrapped.
 A template's distinct words are ordered from the rarest in the corpus to the
 most frequent.  A window that holds the required share of them must hold one
 of the first few (prefix filter) and enough of them in all, repeats included
-(count filter).  Windows that pass are compared in full.
+(count filter).  Windows that pass are compared in full; they must also hold
+the name of the licence, if the template has one.
 
 Null and empty texts have no words and no labels.
 """
@@ -31,7 +32,8 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 #: Usual notices of common licences, by label.
 TEMPLATES = {
     "apache": ["Licensed under the Apache License, Version 2.0"],
-    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
+    "bsd": ["Released under the BSD License",
+            "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"],
     "cc": ["Licensed under CC BY 4.0", "Licensed under CC BY-NC 4.0", "Licensed under CC BY-SA 4.0",
            "This work is licensed under a Creative Commons Attribution 4.0 International License"],
@@ -47,6 +49,9 @@ TEMPLATES = {
     "unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 
+#: Words that tell one licence from another; a notice without its own is another's.
+NAMES = {b"apache", b"bsd", b"cc", b"creative", b"gnu", b"mit", b"mozilla"}
+
 _WORD = re.compile(b"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
 
@@ -85,7 +90,7 @@ def word_frequencies(docs: DataFrame, words: list[bytes]) -> dict[bytes, int]:
 
 class Templates:
     """Notices prepared for the join: which known words each one holds, which
-    of them are its prefix, and the length of its windows."""
+    of them are its prefix and its names, and the length of its windows."""
 
     def __init__(self, templates: Mapping[str, list[str]], threshold: float, frequency: Mapping[bytes, int]):
         known = list(frequency)
@@ -101,14 +106,15 @@ class Templates:
                 holds, prefix = np.zeros((2, len(known)), bool)
                 holds[[number[w] for w in words]] = True
                 prefix[[number[w] for w in words[:len(words) - needed + 1]]] = True
-                self.notices.append((label, holds, prefix, needed, math.ceil(len(every) / threshold - 1e-9)))
+                names = {number[w] for w in words if w in NAMES}
+                self.notices.append((label, holds, prefix, names, needed, math.ceil(len(every) / threshold - 1e-9)))
 
     def matches(self, words: np.ndarray, owner: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, str, float]]:
         """(text, label, share of the template) of the windows that hold a notice."""
         number = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
         places = np.flatnonzero(self.hashes[number] == words)
         number = number[places]
-        for label, holds, prefix, needed, length in self.notices:
+        for label, holds, prefix, names, needed, length in self.notices:
             rare = places[prefix[number]]
             if not len(rare):
                 continue
@@ -120,7 +126,7 @@ class Templates:
                       & (np.searchsorted(rare, stop) > np.searchsorted(rare, at)))
             for i in np.flatnonzero(likely).tolist():
                 shared = set(which[i:until[i]].tolist())
-                if len(shared) >= needed:
+                if len(shared) >= needed and names <= shared:
                     yield int(owner[at[i]]), label, len(shared) / int(holds.sum())
 
 

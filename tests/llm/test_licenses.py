@@ -4,7 +4,7 @@ import math
 import random
 import re
 
-from panelseries.llm.licenses import PHRASES, TEMPLATES, license_scan
+from panelseries.llm.licenses import NAMES, PHRASES, TEMPLATES, license_scan
 
 
 def words(text):
@@ -25,7 +25,7 @@ def plain(text):
             length = math.ceil(len(words(notice)) / 0.8)
             for i in range(len(own)):
                 shared = wanted & set(own[i:i + length])
-                if len(shared) / len(wanted) >= 0.8:
+                if len(shared) / len(wanted) >= 0.8 and not {w for w in wanted - shared if w.encode() in NAMES}:
                     labels[label] = max(len(shared) / len(wanted), labels.get(label, 0.0))
     at = [i for i, _ in places]
     return (len(own), len(at), min(at, default=None), max(at, default=None), ",".join(sorted({x for _, x in places})),
@@ -59,7 +59,10 @@ WRAPPED = {
 }
 
 
-def test_wrapped_notices(spark):
-    texts = WRAPPED
+def test_wrapped_notices_and_names(spark):
+    texts = WRAPPED | {
+        "bsd ": "Released under the BSD License", "apache": "Released under the Apache License 2.0",
+        "mit ": "Released under the MIT License", "": "The report was released under the new rules, and a license is needed",
+        " ": "Released " + "by many people " * 30 + "under the MIT and other terms of a License"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
     assert {r.doc_id: r.labels for r in license_scan(docs).collect()} == {k: k.strip() for k in texts}
