@@ -9,14 +9,18 @@ positions are little-endian 16-bit numbers (32-bit for larger vocabularies
 or rows), so the rows of a file are a matrix that NumPy maps as it is.
 
 A task packs what it reads in groups of ``group_tokens``, so memory stays
-bounded and nothing is shuffled.  Null texts are left out, as they hold no
-tokens; an empty text is its end token.
+bounded and nothing is shuffled.  The encoder fails on very long runs of
+white space, so texts are encoded in parts cut inside such runs.
+
+Null texts are left out, as they hold no tokens; an empty text is its end
+token; rows that repeat an id are packed one by one.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +33,8 @@ RANKS = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_LONG_SPACE = re.compile(r"\s{4096}")
+
 
 def default_ranks() -> str:
     """The vocabulary in the folder that TOKENIZER_DIR names."""
@@ -41,6 +47,12 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
 
 
+def encode(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text of any length and content."""
+    cuts = [0, *(m.end() for m in _LONG_SPACE.finditer(text)), len(text)]
+    return [i for a, b in zip(cuts, cuts[1:], strict=False) for i in encoder.encode_ordinary(text[a:b])]
+
+
 class OpenRows:
     """Rows with free places, found by the least sufficient number of them.
 
@@ -141,7 +153,7 @@ def pack_documents(docs: DataFrame, ranks_file: str | None = None, length: int =
         texts, held = [], 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                texts.append((doc, np.array([*encoder.encode_ordinary(text), end], np.int32)))
+                texts.append((doc, np.array([*encode(encoder, text), end], np.int32)))
                 held += len(texts[-1][1])
                 if held >= group_tokens:
                     yield from _packed(texts, length, end)

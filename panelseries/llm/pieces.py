@@ -9,8 +9,10 @@ the cheapest path (costs add up, the smallest wins), it gives the ids that
 the model's own merges give.
 
 No piece joins the end of a word to the space after it, so a text is encoded
-word by word, and words already met are looked up.  Null texts give null ids
-and empty texts none.
+word by word, and the words met lately are looked up, up to a fixed number.
+
+Null texts give null ids and empty texts none; rows that repeat an id are
+encoded one by one.
 """
 
 from __future__ import annotations
@@ -35,10 +37,31 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 
 
+class Recent:
+    """A dictionary of the entries used lately: at least ``size``, at most twice as many."""
+
+    def __init__(self, size: int):
+        self.size, self.new, self.old = size, {}, {}
+
+    def get(self, key):
+        found = self.new.get(key)
+        if found is None and (found := self.old.get(key)) is not None:
+            self.put(key, found)
+        return found
+
+    def put(self, key, value) -> None:
+        if len(self.new) >= self.size:
+            self.new, self.old = {}, self.new
+        self.new[key] = value
+
+    def __len__(self) -> int:
+        return len(self.new) + len(self.old)
+
+
 class Transducer:
     """A BPE model with byte fallback, compiled for search."""
 
-    def __init__(self, model: bytes, remembered: int = 1_000_000):
+    def __init__(self, model: bytes, remembered: int = 150_000):
         source = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.scores, self.ids, self.bytes_, self.texts = {}, {}, {}, []
         for i in range(source.get_piece_size()):
@@ -52,10 +75,9 @@ class Transducer:
             else:
                 text = piece.replace(SPACE, " ")
                 self.ids[text], self.scores[text] = i, source.get_score(i)
-        self.prefixes = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
-        self.joins: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, bytes] = {}
-        self.remembered = remembered
+        # Every beginning of a piece, with the piece's id or -1 where it is none.
+        self.beginnings = {p[:n]: -1 for p in self.ids for n in range(1, len(p) + 1)} | self.ids
+        self.joins, self.words = Recent(4 * remembered), Recent(remembered)
 
     def merged(self, text: str) -> list[str]:
         """Pieces left when the best-scored neighbours are merged, leftmost
@@ -71,50 +93,49 @@ class Transducer:
                 return parts
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def allowed(self, last: str, piece: str) -> bool:
-        """Whether there is an arc from ``last`` (empty: the start) to ``piece``."""
-        known = self.joins.get((last, piece))
-        if known is None:
-            if len(self.joins) > 4 * self.remembered:
-                self.joins.clear()
-            known = self.merged(last + piece) == [x for x in (last, piece) if x]
-            self.joins[last, piece] = known
+    def allowed(self, last: int, piece: int) -> bool:
+        """Whether there is an arc from piece ``last`` (-1: the start) to ``piece``."""
+        sides = [self.texts[x].decode() for x in (last, piece) if x >= 0]
+        known = self.merged("".join(sides)) == sides
+        self.joins.put(last * len(self.texts) + piece, known)
         return known
 
     def shortest_path(self, word: str) -> list[int]:
         """Ids on the cheapest path that reads ``word``."""
-        # Per character position: (cost, where the last piece began, the piece).
-        best: list[tuple[int, int, str] | None] = [(0, 0, ""), *[None] * len(word)]
-        for i in range(len(word)):
-            if best[i] is None:
+        # Per character position: cost, where the last piece began, its id (-1: bytes or the start).
+        size, beginning, count = len(word), self.beginnings.get, len(self.texts)
+        costs, begins, pieces = [0, *[None] * size], [0] * (size + 1), [-1] * (size + 1)
+        for i in range(size):
+            if costs[i] is None:
                 continue
-            cost, _, last = best[i]
-            for j in range(i + 1, len(word) + 1):
-                piece = word[i:j]
-                if piece not in self.prefixes:
+            cost, last = costs[i] + 1, pieces[i]
+            for j in range(i + 1, size + 1):
+                piece = beginning(word[i:j])
+                if piece is None:
                     break
-                if piece in self.ids and (best[j] is None or cost + 1 < best[j][0]) and self.allowed(last, piece):
-                    best[j] = (cost + 1, i, piece)
-            if word[i] not in self.ids:
-                best[i + 1] = (cost + len(word[i].encode()), i, "")
-        ids, at = [], len(word)
+                if piece >= 0 and (costs[j] is None or cost < costs[j]):
+                    known = self.joins.get(last * count + piece)
+                    if self.allowed(last, piece) if known is None else known:
+                        costs[j], begins[j], pieces[j] = cost, i, piece
+            if beginning(word[i], -1) < 0:
+                costs[i + 1], begins[i + 1] = cost - 1 + len(word[i].encode()), i
+        ids, at = [], size
         while at:
-            _, begin, piece = best[at]
-            ids += [self.ids[piece]] if piece else [self.bytes_[b] for b in reversed(word[begin:at].encode())]
+            begin, piece = begins[at], pieces[at]
+            ids += [piece] if piece >= 0 else [self.bytes_[b] for b in reversed(word[begin:at].encode())]
             at = begin
         return ids[::-1]
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a whole text, whose start counts as a word's start."""
-        found = []
+        found, known = [], self.words.new.get
         for word in _WORD.findall(" " + text) if text else ():
-            ids = self.words.get(word)
+            ids = known(word) or self.words.get(word)
             if ids is None:
-                if len(self.words) >= self.remembered:
-                    self.words.clear()
                 ids = np.array(self.shortest_path(word), np.int32).tobytes()
                 if len(word) < 64:
-                    self.words[word] = ids
+                    self.words.put(word, ids)
+                    known = self.words.new.get
             found.append(ids)
         return np.frombuffer(b"".join(found), np.int32)
 

@@ -5,8 +5,10 @@ Lines are compared by the hash of their lower-cased words.  A line is
 boilerplate when more documents of its host hold it than the limit allows,
 where all versions of one document count once: deduplication is left to
 decide on those.  Versions are told by many min-hashes of a document's word
-pairs, of which edited copies still share some.  Lines of a few words recur
-by chance, so they must also stand in a share of the host's documents.
+pairs, of which edited copies still share some; at least one of the shared
+ones must come from a line that few documents hold, so pages with little text
+of their own are not taken for versions of each other.  Lines of a few words
+recur by chance, so they must also stand in a share of the host's documents.
 Boilerplate lines are removed, and a document that loses most of its words
 that way is rejected.
 
@@ -37,14 +39,20 @@ STARTS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
 #: bands are versions.  Of two with nine tenths of their word pairs in common
 #: all but one in 10^5 do, of two with a third in common one in 45.
 BANDS, BAND_ROWS = 16, 6
-ORDERS = mix(np.arange(1, BANDS * BAND_ROWS + 1)).reshape(BANDS, BAND_ROWS) | np.uint64(1)
+ORDERS = mix(np.arange(1, BANDS * BAND_ROWS + 1)) | np.uint64(1)
+#: A document of which fewer min-hashes come from lines of its own (about a
+#: twentieth of its text) is a version of any that it agrees with.
+OWN_HASHES = 5
+#: The low bits of a min-hash tell the line it comes from.
+LINE_BITS = np.uint64(24)
 
 #: Lines of more words than this, or of as many bytes as that, do not recur by
 #: chance; bytes count for scripts that have no spaces.
 SHORT_LINE_WORDS, LONG_LINE_BYTES = 4, 32
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-LINES = "bands array<long>, lines array<long>, line_words array<long>, long_lines array<boolean>"
+LINES = ("hashes array<int>, hash_lines array<int>, lines array<long>, line_words array<long>, "
+         "long_lines array<boolean>")
 
 
 class Lines:
@@ -79,18 +87,20 @@ def _repeated_words(block: Block, lines: Lines, width: int = 3) -> np.ndarray:
     return totals(covered, lines.word_bounds)
 
 
-def _bands(lines: Lines, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per band of each text that has words, and where each text's begin."""
+def _min_hashes(lines: Lines, line_numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Min-hashes of each text that has words, the number of the line that each
+    comes from, and where each text's begin."""
     begin = np.arange(len(lines.word_owner))
     pairs = span_hashes(lines.words, begin, np.minimum(begin + 2, lines.word_bounds[lines.word_owner + 1]))
     full = np.diff(lines.word_bounds) > 0
     at = lines.word_bounds[:-1][full]
-    found = np.zeros((len(at), BANDS), np.uint64)
-    for band in range(BANDS if len(at) else 0):
-        found[:, band] = band + 1
-        for order in ORDERS[band]:
-            found[:, band] = mix(found[:, band] ^ np.minimum.reduceat(pairs * order, at))
-    return found.ravel(), np.concatenate(([0], np.cumsum(full * BANDS)))
+    found = np.zeros((len(at), len(ORDERS)), np.uint64)
+    low = (np.uint64(1) << LINE_BITS) - np.uint64(1)
+    numbers = np.repeat(line_numbers, lines.last - lines.first).astype(np.uint64) & low
+    for i, order in enumerate(ORDERS if len(at) else ()):
+        found[:, i] = np.minimum.reduceat(pairs * order & ~low | numbers, at)
+    return ((found >> np.uint64(32)).astype(np.uint32).view(np.int32).ravel(), (found & low).astype(np.int32).ravel(),
+            np.concatenate(([0], np.cumsum(full * len(ORDERS)))))
 
 
 def _measured(block: Block) -> dict[str, pa.Array]:
@@ -103,12 +113,14 @@ def _measured(block: Block) -> dict[str, pa.Array]:
     size = np.bincount(which, lines.last - lines.first, len(own)).astype(np.int64)
     order = np.argsort(own)
     own, size = own[order], size[order]
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
     first_word, last_word = lines.first[own], lines.last[own]
     word_bytes = np.concatenate(([0], np.cumsum(lines.end - lines.start)))
     long = ((last_word - first_word > SHORT_LINE_WORDS)
             | (word_bytes[last_word] - word_bytes[first_word] >= LONG_LINE_BYTES))
     bounds = np.searchsorted(lines.owner[own], np.arange(n + 1))
-    bands, band_bounds = _bands(lines, n)
+    hashes, hash_lines, hash_bounds = _min_hashes(lines, place[which] - bounds[lines.owner])
     return {
         "n_words": pa.array(np.diff(lines.word_bounds)),
         "word_chars": pa.array(totals(inside, block.starts)),
@@ -116,7 +128,8 @@ def _measured(block: Block) -> dict[str, pa.Array]:
         "n_dup_lines": pa.array(np.bincount(lines.owner, minlength=n)
                                 - np.bincount(lines.owner[first], minlength=n)),
         "n_repeat_words": pa.array(_repeated_words(block, lines)),
-        "bands": lists(bands.view(np.int64), band_bounds, pa.int64()),
+        "hashes": lists(hashes, hash_bounds, pa.int32()),
+        "hash_lines": lists(hash_lines, hash_bounds, pa.int32()),
         "lines": lists(lines.hash[own].view(np.int64), bounds, pa.int64()),
         "line_words": lists(size, bounds, pa.int64()),
         "long_lines": lists(long, bounds, pa.bool_()),
@@ -131,16 +144,24 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 {"doc_id": rows["doc_id"], "host": rows["host"]} | _measured(block))
 
 
-def _versions(bands: DataFrame) -> DataFrame:
-    """(row, version) from (row, bands): the first row that shares a band.
+def _versions(holders: DataFrame) -> DataFrame:
+    """(row, version) from (row, hashes, hash_lines, frequent): the first row
+    that agrees in a band, where ``frequent`` numbers the row's frequent lines.
 
-    Links are followed one step only, so that chance links between different
-    documents cannot chain a whole host into one version.
+    A band counts for a row if one of its min-hashes comes from a line of the
+    row's own; all count if it has too few.  Links are followed one step
+    only, so that chance links between different documents cannot chain a
+    whole host into one version.
     """
-    parts = bands.select("row", F.explode("bands").alias("band"))
+    own = holders.withColumn("own", F.expr("transform(hash_lines, x -> not array_contains(frequent, x))")) \
+        .withColumn("few", F.expr(f"size(filter(own, x -> x)) < {OWN_HASHES}"))
+    part = f"slice({{}}, {BAND_ROWS} * b + 1, {BAND_ROWS})"
+    parts = own.select("row", F.explode(F.expr(
+        f"transform(sequence(0, {BANDS - 1}), b -> struct(xxhash64(b, {part.format('hashes')}) as band, "
+        f"few or array_contains({part.format('own')}, true) as counts))")).alias("part")).select("row", "part.*")
     firsts = stored(parts.groupBy("band").agg(F.min("row").alias("version"), F.count("*").alias("n"))
                     .where("n > 1").select("band", "version"), "shared-bands")
-    return parts.join(firsts, "band").groupBy("row").agg(F.min("version").alias("version"))
+    return parts.where("counts").join(firsts, "band").groupBy("row").agg(F.min("version").alias("version"))
 
 
 def quality_rules(docs: DataFrame, host: str = "source", min_words: int = 50,
@@ -159,8 +180,8 @@ def quality_rules(docs: DataFrame, host: str = "source", min_words: int = 50,
                       .withColumn("row", F.monotonically_increasing_id()), "line-measures")
 
     lines = measured.select("row", F.coalesce("host", F.lit("")).alias("host"),
-                            F.explode(F.arrays_zip("lines", "line_words", "long_lines")).alias("line"))
-    lines = lines.select("row", "host", "line.*")
+                            F.posexplode(F.arrays_zip("lines", "line_words", "long_lines")).alias("at", "line"))
+    lines = lines.select("row", "host", "at", "line.*")
     hosts = measured.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(F.count("*").alias("documents"))
     frequent = stored(lines.groupBy("host", "lines").agg(F.count("*").alias("n"), F.first("long_lines").alias("long"))
                       .where(F.col("n") > max_line_documents)
@@ -168,7 +189,8 @@ def quality_rules(docs: DataFrame, host: str = "source", min_words: int = 50,
                       .where(F.col("long") | (F.col("n") > max_line_share * F.col("documents")))
                       .select("host", "lines"), "frequent-lines")
     held = stored(lines.drop("long_lines").join(frequent, ["host", "lines"]), "held-lines")
-    versions = _versions(measured.join(held.select("row").distinct(), "row", "left_semi").select("row", "bands"))
+    versions = _versions(measured.select("row", "hashes", "hash_lines").join(
+        held.groupBy("row").agg(F.collect_list("at").alias("frequent")), "row"))
     boilerplate = (held.join(versions, "row", "left")
                    .groupBy("host", "lines", F.coalesce("version", "row").alias("version")).agg(F.count("*"))
                    .groupBy("host", "lines").agg(F.count("*").alias("versions"))
@@ -180,7 +202,7 @@ def quality_rules(docs: DataFrame, host: str = "source", min_words: int = 50,
                    | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     removed_words = F.coalesce("removed_words", F.lit(0))
     depleted = 100 * removed_words > max_removed_percent * F.col("n_words")
-    return measured.drop("lines", "line_words", "long_lines", "bands", "host").join(removed, "row", "left").select(
+    return measured.drop("lines", "line_words", "long_lines", "hashes", "hash_lines", "host").join(removed, "row", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), removed_words.alias("removed_words"),
         F.coalesce("removed_lines", F.array().cast("array<long>")).alias("removed_lines"),

@@ -35,7 +35,8 @@ def test_documents_come_back(spark):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
         pytest.skip("TOKENIZER_DIR is not set")
-    texts = [None, "", "a", "é 日本 🙂", *(f"text {i} " * i for i in range(60)), "very long " * 20_000]
+    texts = [None, "", "a", "é 日本 🙂", *(f"text {i} " * i for i in range(60)), "very long " * 20_000,
+             "a" + " " * 1_000_000 + "b\n" + "\t\n" * 100_000]
     docs = spark.createDataFrame([(i, x, "own") for i, x in enumerate(texts)], "doc_id long, text string, ids string")
     file = os.path.join(folder, RANKS)
     rows = pack_documents(docs, file, length=128, group_tokens=5000).collect()

@@ -35,6 +35,14 @@ def test_ids_equal_the_reference_encoder(model):
     assert own.decode(own.encode("a ▁b")) == "a ▁b"  # the space mark itself is written as bytes
 
 
+def test_remembered_words_stop_growing(model):
+    with open(model, "rb") as f:
+        own = Transducer(f.read(), remembered=100)
+    for i in range(2000):
+        own.encode(f"w{i} x{i * 7919}")
+    assert len(own.words) <= 200 and len(own.joins) <= 800
+
+
 def test_documents_round_trip(spark, model):
     texts = [None, *made_up_texts()[:40], "long text " * 30_000]
     docs = spark.createDataFrame([(i, x, "own") for i, x in enumerate(texts)], "doc_id long, text string, ids string")

@@ -81,6 +81,20 @@ def test_copies_do_not_shield_a_line(spark):
     assert not got[100].kept and all(r.kept for i, r in got.items() if i != 100)
 
 
+@pytest.mark.parametrize("pages, shared, own", [(300, 90, 20), (300, 90, 10), (600, 180, 20), (900, 60, 12)])
+def test_pages_of_shared_lines_do_not_shield_each_other(spark, pages, shared, own):
+    """Pages that are mostly shared lines are rejected, whatever their number,
+    and 100 copies of one other page keep everything."""
+    common = "\n".join(" ".join(f"s{i}x{k}" for k in range(10)) for i in range(shared // 10))
+    text = lambda i: f"{common}\n" + " ".join(f"w{i}x{k}" for k in range(own))
+    rows = [(i, text(i), "a", "x") for i in range(pages)]
+    copied = "\n".join(" ".join(f"c{k}x{w}" for w in range(12)) for k in range(9))
+    rows += [(10_000 + i, copied, "a", "x") for i in range(100)]
+    got = {r.doc_id: r for r in quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {(r.removed_words, r.kept) for i, r in got.items() if i < 10_000} == {(shared, False)}
+    assert {(r.removed_words, r.kept) for i, r in got.items() if i >= 10_000} == {(0, True)}
+
+
 def test_only_short_lines_may_recur_in_a_large_host(spark):
     """Thirty of 400 documents hold each line; a share of a tenth allows 40."""
     long = ["Home About Contact us today for more", "本站所有内容均为原创作品未经许可不得转载", "Read more"]
