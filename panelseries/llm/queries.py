@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelseries.llm.decontaminate import decontamination_report
+from panelseries.llm.jaccard import similar_documents
 from panelseries.llm.language_model import score_documents
 from panelseries.llm.licenses import license_scan
 from panelseries.llm.packing import pack_documents
 from panelseries.llm.pieces import encode_documents
 from panelseries.llm.quality import quality_rules
+from panelseries.llm.search import ranked_documents
 from panelseries.llm.simhash import near_duplicates
 from panelseries.llm.spans import remove_repeated_passages
 from panelseries.llm.suffixes import remove_repeated_strings
@@ -69,3 +71,13 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that start
     more than once."""
     return remove_repeated_strings(read(spark, tables_dir, "documents"), length=200).drop("kept")
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    return ranked_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles."""
+    return similar_documents(read(spark, tables_dir, "documents"))
