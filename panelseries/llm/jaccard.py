@@ -110,8 +110,14 @@ def _leading(hashes: np.ndarray, owner: np.ndarray, bounds: np.ndarray, common:
     return hashes[order[kept]], np.concatenate(([0], np.cumsum(wanted)))
 
 
+def _bitmap(hashes: np.ndarray) -> bytes:
+    """A bit per shingle or more, as a power of two; every shingle flips one."""
+    size = max(512, 1 << len(hashes).bit_length())
+    return np.packbits((np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).astype(bool)).tobytes()
+
+
 def _described(rows: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """(doc_id, n, digest, leading, signature) of every document."""
+    """(doc_id, n, digest, leading, bitmap, signature) of every document."""
     shared = rows.sparkSession.sparkContext.broadcast(np.packbits(common))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,9 +136,10 @@ def _described(rows: DataFrame, width: int, percent: int, common: np.ndarray) ->
                     "n": pa.array(np.diff(bounds)),
                     "digest": pa.array((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)),
                     "leading": lists(leading.view(np.int64), places, pa.int64()),
+                    "bitmap": pa.array([_bitmap(x) for x in sets], pa.binary()),
                 } | {name: pa.array(signatures[:, i]) for i, name in enumerate(SIGNATURE)})
 
-    return rows.mapInArrow(run, "doc_id long, n long, digest long, leading array<long>, "
+    return rows.mapInArrow(run, "doc_id long, n long, digest long, leading array<long>, bitmap binary, "
                                 + ", ".join(f"{x} long" for x in SIGNATURE))
 
 
@@ -144,12 +151,6 @@ def _may_link(percent: int, a: str = "", b: str = "other_") -> Column:
         & (100 * F.least(a + "n", b + "n") >= percent * F.greatest(a + "n", b + "n"))
 
 
-def _bitmap(hashes: np.ndarray) -> bytes:
-    """A bit per shingle or more, as a power of two; every shingle flips one."""
-    size = max(512, 1 << len(hashes).bit_length())
-    return np.packbits((np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).astype(bool)).tobytes()
-
-
 def _differing(a: bytes, b: bytes) -> int:
     """Bits in which two bitmaps differ, the longer one folded to the other's length."""
     long, short = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len, reverse=True)
@@ -158,18 +159,16 @@ def _differing(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(long ^ short).sum())
 
 
-def _linked(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, described: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of documents whose sets overlap enough."""
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "shingle-pairs")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
-                found = shingle_sets(block, width)
-                yield pa.RecordBatch.from_pydict({
-                    "id": batch["doc_id"].slice(block.first, len(found)), "n": pa.array([len(x) for x in found], pa.int64()),
-                    "bitmap": pa.array([_bitmap(x) for x in found], pa.binary()),
-                    "shingles": pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))})
+                found = [x.view(np.int64) for x in shingle_sets(block, width)]
+                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].slice(block.first, len(found)),
+                                                  "shingles": pa.array(found, pa.list_(pa.int64()))})
 
     def enough(both: float, sizes: int) -> bool:
         return (100 + percent) * both >= percent * sizes
@@ -189,16 +188,15 @@ def _linked(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> Data
                 kept.append(enough(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    known = stored(rows.join(wanted, rows.doc_id == wanted.id, "left_semi")
-                   .mapInArrow(sets, "id long, n long, bitmap binary, shingles array<long>"), "shingle-sets")
-
-    def compared(pairs: DataFrame, by: Column, how) -> DataFrame:
-        x, y = (known.select(F.col("id").alias(side), by.alias(name)) for side, name in (("a", "x"), ("b", "y")))
+    def compared(pairs: DataFrame, known: DataFrame, by: Column, how) -> DataFrame:
+        x, y = (known.select(F.col("doc_id").alias(side), by.alias(name)) for side, name in (("a", "x"), ("b", "y")))
         return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(how, "a long, b long")
 
-    near = stored(compared(pairs, F.struct("n", "bitmap"), by_bitmap), "near-pairs")
-    return compared(near, F.col("shingles"), by_sets).distinct()
+    near = stored(compared(pairs, described, F.struct("n", "bitmap"), by_bitmap).distinct(), "near-pairs")
+    wanted = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
+    known = stored(rows.join(wanted, rows.doc_id == wanted.id, "left_semi").mapInArrow(sets, "doc_id long, shingles array<long>"),
+                   "shingle-sets")
+    return compared(near, known, F.col("shingles"), by_sets).distinct()
 
 
 def _tiles(entries: DataFrame, percent: int) -> DataFrame:
@@ -242,11 +240,11 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     entries = nodes.select("node", F.explode("leading").alias("shingle")).repartition("shingle")
     ends = entries.groupBy("shingle").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     met = stored(entries.join(ends, "shingle"), "leading-shingles")
-    short = nodes.drop("leading", "digest").dropDuplicates(["node", "n", *SIGNATURE])
+    short = nodes.drop("leading", "bitmap", "digest").dropDuplicates(["node", "n", *SIGNATURE])
     other = short.select(*[F.col(x).alias(f"other_{x}") for x in short.columns])
     outer = met.select("node", F.explode(F.array("first", "last")).alias("other_node")).where("node != other_node").distinct()
     outer = outer.join(short, "node").join(other, "other_node").where(_may_link(percent))
-    links = _linked(outer.select(F.col("node").alias("a"), F.col("other_node").alias("b")), rows, shingle_words, percent)
+    links = _linked(outer.select(F.col("node").alias("a"), F.col("other_node").alias("b")), described, rows, shingle_words, percent)
     roots = stored(components(links), "shingle-groups")
 
     # Most shingles lead to one group by now, and need no tile.
@@ -254,7 +252,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
         .select("shingle", "node", F.coalesce("component", "node").alias("root")).repartition("shingle")
     mixed = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     tiles = stored(placed.join(mixed.select("shingle"), "shingle").join(short, "node"), "tiles")
-    apart = _linked(_tiles(tiles, percent), rows, shingle_words, percent)
+    apart = _linked(_tiles(tiles, percent), described, rows, shingle_words, percent)
     for side in ("a", "b"):
         apart = apart.join(roots.select(F.col("node").alias(side), F.col("component").alias(f"{side}_root")), side, "left") \
             .withColumn(side, F.coalesce(f"{side}_root", side)).drop(f"{side}_root")
