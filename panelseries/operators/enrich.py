@@ -185,10 +185,11 @@ def with_reported_country(vax: DataFrame, cases: DataFrame) -> DataFrame:
             .join(exact.unionByName(folded), "vaccination_name"))
 
 
-def enrich_by_folded_names(cases: DataFrame, vax: DataFrame, econ: DataFrame) -> DataFrame:
+def enrich_by_folded_names(cases: DataFrame, vax: DataFrame, econ: DataFrame, reports: DataFrame) -> DataFrame:
     """Like :func:`enrich_cases`, with vaccination names matched up to case,
-    accents and white space."""
-    shares = with_reported_country(vax, cases).select(
+    accents and white space to the countries of ``reports``, which may name
+    more of them than ``cases``."""
+    shares = with_reported_country(vax, reports).select(
         "country_region", "date", "vaccination_name", "people_fully_vaccinated_per_hundred")
     econ = econ.select("iso_alpha2", "gdp_per_capita_ppp", "population_total")
     return (cases.join(shares, ["country_region", "date"], "left")

@@ -140,6 +140,31 @@ def waves_with_annotations(waves: DataFrame, annotations: DataFrame,
             .select(key, "wave_number", "wave_start", "wave_end", "_id", "date", "comment_text"))
 
 
+def waves_with_sources(waves: DataFrame, sources: DataFrame, key: str = "country_region") -> DataFrame:
+    """Each wave paired with every source about its country whose period
+    overlaps it, and the days they share.
+
+    Both sides are spread over the months that they touch and joined on
+    country and month; a pair counts only in the first month that both touch,
+    so it appears once.  A period without an end is open; one that ends
+    before it starts shares no day.
+    """
+    def months(first, last):
+        return F.explode(F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month"))).alias("month")
+
+    last_day = waves.agg(F.max("wave_end")).scalar()
+    periods = sources.select(F.explode(F.array_distinct("related_countries")).alias(key), "_id", "title", "url",
+                             "date_range.start", "date_range.end").where(F.col("start") <= last_day)
+    spread = periods.select("*", months("start", F.greatest("start", F.least(F.coalesce("end", last_day), last_day))))
+    shared = F.greatest("wave_start", "start")
+    return (waves.select(key, "wave_number", "wave_start", "wave_end", months("wave_start", "wave_end"))
+            .join(spread, [key, "month"])
+            .where((F.col("month") == F.trunc(shared, "month")) & (F.col("start") <= F.col("wave_end"))
+                   & (F.col("end").isNull() | (F.col("end") >= F.col("wave_start"))))
+            .select(key, "wave_number", "wave_start", "wave_end", "_id", "title", "url",
+                    F.greatest(F.lit(0), F.datediff(F.least("wave_end", "end"), shared) + 1).alias("overlap_days")))
+
+
 def wave_annotation_coverage(waves: DataFrame, annotations: DataFrame,
                              key: str = "country_region") -> DataFrame:
     """Per country: how many waves were detected, how many have at least one
@@ -170,8 +195,7 @@ def wave_report(waves: DataFrame, national: DataFrame, vax: DataFrame, annotatio
     it began, and how many annotations and sources bear on it.
 
     Daily values are joined by (country, date).  Coverage is carried forward
-    in one pass over each country's dates.  Sources are counted per distinct
-    period first, so a country with very many of them stays small.
+    in one pass over each country's dates.
     """
     wave = [key, "wave_number"]
     daily = national.groupBy(key, "date").agg(*[
@@ -192,11 +216,7 @@ def wave_report(waves: DataFrame, national: DataFrame, vax: DataFrame, annotatio
                 .withColumn("fully_vaccinated_at_start", F.last("share", ignorenulls=True).over(until))
                 .where(F.col("wave_number").isNotNull()).select(*wave, "fully_vaccinated_at_start"))
 
-    periods = (sources.select(F.explode(F.array_distinct("related_countries")).alias(key), "date_range.start", "date_range.end")
-               .groupBy(key, "start", "end").agg(F.count("*").alias("n")))
-    bearing = (waves.join(periods, key).where((F.col("start") <= F.col("wave_end"))
-                                              & (F.col("end").isNull() | (F.col("end") >= F.col("wave_start"))))
-               .groupBy(*wave).agg(F.sum("n").alias("sources")))
+    bearing = waves_with_sources(waves, sources, key).groupBy(*wave).agg(F.count("*").alias("sources"))
     return (waves.join(within, wave, "left").join(coverage, wave, "left").join(bearing, wave, "left")
             .select(*waves.columns, "new_confirmed", "new_deaths", "fully_vaccinated_at_start",
                     F.coalesce("annotations", F.lit(0)).alias("annotations"),

@@ -9,13 +9,15 @@ was written.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelseries.operators import enrich, forecast, profile, quality, rollup, series, waves
+from panelseries.operators import (cluster, clusterings, delays, enrich, forecast, names, phases, profile,
+                                   quality, rollup, series, waves)
 from panelseries.plans import analytics
 from panelseries.schemas import NATIONAL_DAILY
 from panelseries.session import dataset_dir
@@ -153,8 +155,9 @@ def country_clusters(spark: SparkSession, tables_dir: str, output: str | None =
     """Cluster countries by per-capita outcomes and write the result as JSON
     records; returns the records read back."""
     path = _out(spark, tables_dir, "country_clusters", output)
+    features = materialize_table(analytics.per_capita_features(spark, tables_dir), f"{path}/features")
     version = sinks.new_version(f"{path}/records")
-    sinks.export_json_records(analytics.country_clusters(spark, tables_dir), version)
+    sinks.export_json_records(cluster.cluster_countries(features), version)
     sinks.publish(spark, version)
     return spark.read.schema(CLUSTER_SCHEMA).json(version)
 
@@ -190,10 +193,10 @@ def enrichment_with_repaired_names(spark: SparkSession, tables_dir: str, output:
     """Store the enriched confirmed table with vaccination names matched up to
     case, accents and white space, and how many rows that gains (``gain``)."""
     path = _out(spark, tables_dir, "enrichment_with_repaired_names", output)
+    reports = read_table(spark, tables_dir, "case_reports")
     enriched = materialize_table(enrich.enrich_by_folded_names(
-        rollup.confirmed_daily(read_table(spark, tables_dir, "case_reports")),
-        read_table(spark, tables_dir, "vaccination_reports"),
-        analytics.country_indicators(spark, tables_dir)), f"{path}/enriched")
+        rollup.confirmed_daily(reports), read_table(spark, tables_dir, "vaccination_reports"),
+        analytics.country_indicators(spark, tables_dir), reports), f"{path}/enriched")
     materialize_table(enrich.name_match_gain(enriched), f"{path}/gain")
     return enriched
 
@@ -256,3 +259,65 @@ def answer_request_batch(spark: SparkSession, tables_dir: str, requests: DataFra
     materialize_table(accepted.join(answers.select("request_id").distinct(), "request_id", "left_anti"),
                       f"{path}/unanswered")
     return answers
+
+
+def cluster_count_selection(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Compare country clusterings for every number of clusters from 2 to 10.
+
+    Stores the features, and every clustering by country in ``assignments``.
+    """
+    path = _out(spark, tables_dir, "cluster_count_selection", output)
+    features = materialize_table(analytics.per_capita_features(spark, tables_dir), f"{path}/features")
+    scaled = [f"z_{c}" for c in cluster.FEATURES]
+    rows = materialize_table(cluster.standardize(features).select("country_region", "iso3166_1", *scaled)
+                             .withColumn("row", F.monotonically_increasing_id()), f"{path}/standardized")
+    ks = range(2, min(10, rows.select(*scaled).distinct().count()) + 1)
+    if not ks:
+        none = rows.select(F.lit(0).alias("k"), "row", F.lit(0).alias("cluster")).where("false")
+        return clusterings.compare_clusterings(none.join(rows, "row"), scaled)
+    assigned = materialize_table(clusterings.clusterings(rows, scaled, ks).join(rows, "row"), f"{path}/assignments")
+    return clusterings.compare_clusterings(assigned, scaled)
+
+
+def unreported_cases_estimate(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Store how many new cases recent dates will show once late reports are
+    in, beside what was known and what was finally reported."""
+    path = _out(spark, tables_dir, "unreported_cases_estimate", output)
+    return materialize_table(delays.unreported_cases(read_table(spark, tables_dir, "case_reports")), f"{path}/estimate")
+
+
+def case_death_lag(spark: SparkSession, tables_dir: str, national: DataFrame | None = None) -> DataFrame:
+    """By how many days deaths trail cases in each country."""
+    if national is None:
+        national = rollup.national_daily(read_table(spark, tables_dir, "case_reports"))
+    return delays.death_lag(national)
+
+
+def growth_phases(spark: SparkSession, tables_dir: str, national: DataFrame | None = None) -> DataFrame:
+    """Phases of steady growth or decline of every country's epidemic."""
+    if national is None:
+        national = rollup.national_daily(read_table(spark, tables_dir, "case_reports"))
+    return phases.growth_phases(waves.trend_flags(national))
+
+
+def corrected_case_totals(spark: SparkSession, tables_dir: str, national: DataFrame | None = None) -> DataFrame:
+    """Cumulative totals of every series, repaired where they fall."""
+    if national is None:
+        national = rollup.national_daily(read_table(spark, tables_dir, "case_reports"))
+    return phases.corrected_totals(national)
+
+
+def waves_with_sources(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Every wave with the external sources about its country and time."""
+    path = _out(spark, tables_dir, "waves_with_sources", output)
+    found = materialize_table(wave_detection_batch(spark, tables_dir, path), f"{path}/waves")
+    return waves.waves_with_sources(found, read_table(spark, tables_dir, "source_docs"))
+
+
+def country_name_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reported country that each unmatched name in the side tables may mean."""
+    written = [read_table(spark, tables_dir, t).select(F.col("country_region").alias("name"))
+               for t in ("vaccination_reports", "annotation_docs", "annotation_submissions")]
+    listed = [read_table(spark, tables_dir, t).select(F.explode("related_countries").alias("name"))
+              for t in ("source_docs", "source_submissions")]
+    return names.suggest_countries(reduce(DataFrame.union, written + listed), read_table(spark, tables_dir, "case_reports"))
