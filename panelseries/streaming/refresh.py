@@ -5,7 +5,7 @@ rows with its key, so a late or revised row for an old date updates its old
 group and applying the same changes twice changes nothing.  Deleted rows are
 changes too: pass them in ``changed`` once they are gone from the raw table.
 The stored table is partitioned by case type and month; a refresh reads only
-the span of dates that changed and rewrites only the touched partitions
+the months that changed and rewrites only the touched partitions
 (dynamic partition overwrite).
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +43,31 @@ def matching(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) ->
     return df.join(named, reduce(and_, [F.col(k).eqNullSafe(F.col(f"other_{k}")) for k in keys]), how)
 
 
-def in_span(column: str, first: dt.date | None, last: dt.date | None) -> Column:
-    """Rows dated from ``first`` to ``last``, and those without a date."""
-    dated = F.col(column).between(F.lit(first), F.lit(last)) if first else F.lit(False)
-    return F.col(column).isNull() | dated
+def partitions_of(rows: DataFrame) -> Column | None:
+    """A filter for the (case type, month) partitions that ``rows`` touch, with
+    their values written out so that no file of others is read;
+    None if there are no rows.  There are as many as months in the calendar."""
+    months: dict[str | None, list] = {}
+    for case_type, month in rows.select(*PARTITION_COLUMNS).distinct().collect():
+        months.setdefault(case_type, []).append(month)
+    filters = [F.col("case_type").eqNullSafe(case_type)
+               & (F.col("month").isin([m for m in found if m]) | (F.col("month").isNull() & F.lit(None in found)))
+               for case_type, found in months.items()]
+    return reduce(or_, filters) if filters else None
+
+
+def in_months_of(rows: DataFrame) -> Column:
+    """A filter for the months in which ``rows`` are dated, written out as spans
+    of days that reach the scan, and for rows without a date."""
+    months = [m for m, in with_month(rows).select("month").distinct().collect() if m]
+    spans: list[list[dt.date]] = []
+    for month in sorted(months):
+        following = (month + dt.timedelta(days=31)).replace(day=1)
+        if spans and spans[-1][1] == month:
+            spans[-1][1] = following
+        else:
+            spans.append([month, following])
+    return reduce(or_, [(F.col("date") >= F.lit(a)) & (F.col("date") < F.lit(b)) for a, b in spans], F.col("date").isNull())
 
 
 def refresh_national_daily(current: DataFrame, raw: DataFrame, changed: DataFrame) -> DataFrame:
@@ -90,17 +111,18 @@ def refresh_stored_national(spark: SparkSession, table_path: str, raw: DataFrame
                             changed: DataFrame) -> DataFrame:
     """Bring a stored, partitioned rollup up to date and return it.
 
-    The first and last changed date are looked up before planning, so both
-    the raw and the stored scan skip everything outside them.  The new content
+    The changed months are looked up before planning, so both the raw and the
+    stored scan skip all others, however far apart the changes are.  The new content
     of each touched partition (its untouched groups plus the recomputed ones)
     is checkpointed to the shared checkpoint folder before the overwrite,
     since the table is read and rewritten by the same job.
     """
     checkpoint_dir(spark)
-    first, last = changed.agg(F.min("date"), F.max("date")).first()
     touched = with_month(changed).select(*PARTITION_COLUMNS).distinct()
-    stored = _stored_rows(spark, table_path).where(in_span("month", first and first.replace(day=1), last))
-    current = matching(stored, touched, PARTITION_COLUMNS, "left_semi")
-    fresh = refresh_national_daily(current, raw.where(in_span("date", first, last)), changed)
+    named = partitions_of(touched)
+    if named is None:
+        return read_partitioned(spark, table_path)
+    current = _stored_rows(spark, table_path).where(named)
+    fresh = refresh_national_daily(current, raw.where(in_months_of(changed)), changed)
     write_partitioned(fresh.checkpoint(eager=True), table_path, touched)
     return read_partitioned(spark, table_path)

@@ -18,19 +18,16 @@ past still update their groups.  Sums of partial sums equal the full sums
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from panelseries.operators.rollup import ROLLUP_COLUMNS, ROLLUP_KEYS, national_daily
 from panelseries.schemas import CASE_REPORTS
-from panelseries.streaming.refresh import PARTITION_COLUMNS, with_month
+from panelseries.streaming.refresh import PARTITION_COLUMNS, partitions_of, with_month
 
 VERSION_SCHEMA = T.StructType([
     T.StructField("country_region", T.StringType()), T.StructField("iso3166_1", T.StringType()),
@@ -54,19 +51,6 @@ def read_versions(spark: SparkSession, table_path: str) -> DataFrame:
         return spark.createDataFrame([], VERSION_SCHEMA)
 
 
-def partitions_of(rows: DataFrame) -> Column | None:
-    """A filter for the (case type, month) partitions that ``rows`` touch, with
-    their values written out so that no file of others is read;
-    None if there are no rows.  There are as many as months in the calendar."""
-    months: dict[str | None, list] = {}
-    for case_type, month in rows.select(*PARTITION_COLUMNS).distinct().collect():
-        months.setdefault(case_type, []).append(month)
-    filters = [F.col("case_type").eqNullSafe(case_type)
-               & (F.col("month").isin([m for m in found if m]) | (F.col("month").isNull() & F.lit(None in found)))
-               for case_type, found in months.items()]
-    return reduce(or_, filters) if filters else None
-
-
 def apply_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
     """Fold one micro-batch of raw rows into the stored rollup (idempotent).
 
@@ -106,6 +90,20 @@ def _text(spark: SparkSession, path: str) -> str | None:
     return line and line[0]
 
 
+def refuse_foreign(spark: SparkSession, table_path: str, checkpoint: str) -> None:
+    """Raise ValueError if the table was begun with another checkpoint."""
+    owner = _text(spark, f"{table_path.rstrip('/')}/owner")
+    if owner and owner != _text(spark, f"{checkpoint.rstrip('/')}/metadata"):
+        raise ValueError(f"{table_path} is kept by a stream with another checkpoint than {checkpoint}")
+
+
+def claim(spark: SparkSession, table_path: str, checkpoint: str) -> None:
+    """Note in a table without an owner that it belongs to ``checkpoint``."""
+    owner = f"{table_path.rstrip('/')}/owner"
+    if not _text(spark, owner):
+        spark.read.text(f"{checkpoint.rstrip('/')}/metadata").write.mode("overwrite").text(owner)
+
+
 def stream_national_daily(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                           trigger: dict | None = None, max_files_per_trigger: int | None = None
                           ) -> StreamingQuery:
@@ -118,17 +116,13 @@ def stream_national_daily(spark: SparkSession, source: str, table_path: str, che
     it: another one would read and count the same files again, so it is
     refused with a ``ValueError``.
     """
-    owner_path, identity_path = f"{table_path.rstrip('/')}/owner", f"{checkpoint.rstrip('/')}/metadata"
-    owner = _text(spark, owner_path)
-    if owner and owner != _text(spark, identity_path):
-        raise ValueError(f"{table_path} is kept by a stream with another checkpoint than {checkpoint}")
+    refuse_foreign(spark, table_path, checkpoint)
     reader = spark.readStream.schema(CASE_REPORTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        if not _text(batch.sparkSession, owner_path):
-            batch.sparkSession.read.text(identity_path).write.mode("overwrite").text(owner_path)
+        claim(batch.sparkSession, table_path, checkpoint)
         apply_batch(batch, batch_id, table_path)
 
     writer = (reader.parquet(source).writeStream.foreachBatch(fold)

@@ -87,7 +87,7 @@ def test_files_read_by_a_batch_do_not_grow_with_earlier_batches(spark):
                 for month in (3, 4 + batch_id)]
         batch = spark.createDataFrame(rows, raw_schema())
         stream.apply_batch(batch, batch_id, table)
-        touched = stream.partitions_of(refresh.with_month(batch))
+        touched = refresh.partitions_of(refresh.with_month(batch))
         plan = stream.read_versions(spark, table).where(touched)._jdf.queryExecution().executedPlan()
         plan.executeCollect()
         read.append(plan.collectLeaves().head().metrics().apply("numFiles").value())
@@ -128,18 +128,21 @@ def test_refresh_clears_groups_whose_rows_were_deleted(spark):
     assert {r.date for r in left.collect()} == {march, may}
 
 
-def test_changed_dates_reach_both_scans(spark, raw):
-    span = refresh.in_span("date", dt.date(2022, 5, 3), dt.date(2022, 6, 2))
-    plan = raw.where(span)._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThanOrEqual(date,2022-05-03)" in plan and "LessThanOrEqual(date,2022-06-02)" in plan
-    table = os.path.join(tempfile.mkdtemp(prefix="span-"), "national")
+def test_only_changed_months_reach_both_scans(spark, raw):
+    """One very old row and one new one leave the months between unread."""
+    def changed(*days):
+        return spark.createDataFrame([("A", None, None, "AA", day, "Confirmed", 5, 5, dt.datetime(2023, 1, 1))
+                                      for day in days], raw_schema())
+
+    late = changed(dt.date(2020, 3, 7), dt.date(2022, 5, 31), dt.date(2022, 6, 2))
+    plan = raw.where(refresh.in_months_of(late))._jdf.queryExecution().optimizedPlan().toString()
+    assert all(day in plan for day in ("2020-03-01", "2020-04-01", "2022-05-01", "2022-07-01")) and "2022-06-01" not in plan
+    table = os.path.join(tempfile.mkdtemp(prefix="months-"), "national")
     refresh.write_partitioned(national_daily(raw), table)
-    stored = refresh.read_partitioned(spark, table).count()
-    months = spark.read.schema(refresh.STORED_SCHEMA).parquet(table).where(
-        refresh.in_span("month", dt.date(2022, 5, 1), dt.date(2022, 6, 2)))
-    plan = months._jdf.queryExecution().executedPlan().toString()
-    assert "month" in plan.split("PartitionFilters: [")[1].split("]")[0]
-    assert 0 < months.count() < stored
+    plan = spark.read.schema(refresh.STORED_SCHEMA).parquet(table).where(refresh.partitions_of(refresh.with_month(late))) \
+        ._jdf.queryExecution().executedPlan()
+    plan.executeCollect()
+    assert 0 < plan.collectLeaves().head().metrics().apply("numPartitions").value() <= 3
 
 
 def raw_schema():
