@@ -20,7 +20,9 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -61,7 +63,7 @@ class Recent:
 class Transducer:
     """A BPE model with byte fallback, compiled for search."""
 
-    def __init__(self, model: bytes, remembered: int = 150_000):
+    def __init__(self, model: bytes, remembered: int = 100_000):
         source = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.scores, self.ids, self.bytes_, self.texts = {}, {}, {}, []
         for i in range(source.get_piece_size()):
@@ -75,9 +77,12 @@ class Transducer:
             else:
                 text = piece.replace(SPACE, " ")
                 self.ids[text], self.scores[text] = i, source.get_score(i)
-        # Every beginning of a piece, with the piece's id or -1 where it is none.
-        self.beginnings = {p[:n]: -1 for p in self.ids for n in range(1, len(p) + 1)} | self.ids
-        self.joins, self.words = Recent(4 * remembered), Recent(remembered)
+        self.matches = ahocorasick.Automaton()
+        for piece, i in self.ids.items():
+            self.matches.add_word(piece, (i, len(piece)))
+        self.matches.make_automaton()
+        self.joins: dict[int, bool] = {}
+        self.words, self.most_joins = Recent(remembered), 4 * remembered
 
     def merged(self, text: str) -> list[str]:
         """Pieces left when the best-scored neighbours are merged, leftmost
@@ -97,33 +102,37 @@ class Transducer:
         """Whether there is an arc from piece ``last`` (-1: the start) to ``piece``."""
         sides = [self.texts[x].decode() for x in (last, piece) if x >= 0]
         known = self.merged("".join(sides)) == sides
-        self.joins.put(last * len(self.texts) + piece, known)
+        if len(self.joins) >= self.most_joins:
+            self.joins.clear()
+        self.joins[last * len(self.texts) + piece] = known
         return known
 
     def shortest_path(self, word: str) -> list[int]:
-        """Ids on the cheapest path that reads ``word``."""
-        # Per character position: cost, where the last piece began, its id (-1: bytes or the start).
-        size, beginning, count = len(word), self.beginnings.get, len(self.texts)
-        costs, begins, pieces = [0, *[None] * size], [0] * (size + 1), [-1] * (size + 1)
-        for i in range(size):
-            if costs[i] is None:
-                continue
-            cost, last = costs[i] + 1, pieces[i]
-            for j in range(i + 1, size + 1):
-                piece = beginning(word[i:j])
-                if piece is None:
-                    break
-                if piece >= 0 and (costs[j] is None or cost < costs[j]):
-                    known = self.joins.get(last * count + piece)
-                    if self.allowed(last, piece) if known is None else known:
-                        costs[j], begins[j], pieces[j] = cost, i, piece
-            if beginning(word[i], -1) < 0:
-                costs[i + 1], begins[i + 1] = cost - 1 + len(word[i].encode()), i
+        """Ids on the cheapest path that reads ``word``.  Characters without a
+        piece cut it, as no piece holds them."""
+        if self.ids.keys() >= set(word):
+            return self._pieces(word)
+        ids = []
+        for known, part in groupby(word, self.ids.__contains__):
+            part = "".join(part)
+            ids += self._pieces(part) if known else [self.bytes_[b] for b in part.encode()]
+        return ids
+
+    def _pieces(self, word: str) -> list[int]:
+        # Per character position: cost, where the last piece began, its id (-1: the start).
+        size, count, joins = len(word), len(self.texts), self.joins.get
+        costs, begins, pieces = [0, *[size + 1] * size], [0] * (size + 1), [-1] * (size + 1)
+        for end, (piece, length) in self.matches.iter(word):  # by end, longest first
+            begin = end + 1 - length
+            cost = costs[begin] + 1
+            if cost < costs[end + 1]:
+                known = joins(pieces[begin] * count + piece)
+                if self.allowed(pieces[begin], piece) if known is None else known:
+                    costs[end + 1], begins[end + 1], pieces[end + 1] = cost, begin, piece
         ids, at = [], size
         while at:
-            begin, piece = begins[at], pieces[at]
-            ids += [piece] if piece >= 0 else [self.bytes_[b] for b in reversed(word[begin:at].encode())]
-            at = begin
+            ids.append(pieces[at])
+            at = begins[at]
         return ids[::-1]
 
     def encode(self, text: str) -> np.ndarray:

@@ -8,6 +8,7 @@ into that buffer.  A null text is an empty one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +95,9 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut a batch of texts into blocks of at most ``limit`` bytes (a longer
     text makes a block of its own)."""
     part, size, first = [], 0, 0
-    for i, text in enumerate(texts.cast(pa.large_binary()).to_pylist()):
+    # Texts leave Arrow a few at a time, so a batch is not held twice.
+    few = (texts.slice(at, 256).cast(pa.large_binary()).to_pylist() for at in range(0, len(texts), 256))
+    for i, text in enumerate(chain.from_iterable(few)):
         text = text or b""
         if part and size + len(text) > limit:
             yield Block(first, part)
