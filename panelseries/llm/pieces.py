@@ -29,6 +29,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelseries.llm.storage import short_batches
+
 SPACE = "▁"
 _WORD = re.compile(" *[^ ]+| +$")
 MODEL = "piece_bpe_32k.model"
@@ -167,6 +169,7 @@ def transducer(model: bytes) -> Transducer:
 def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """(doc_id, n_ids, ids, text) of every document, where ``text`` is decoded
     from the ids again.  ``model_file`` is read on the driver and sent along."""
+    short_batches(docs.sparkSession)
     with open(model_file or default_model(), "rb") as f:
         model = f.read()
 

@@ -22,9 +22,18 @@ def shared_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark, tempfile.mkdtemp(prefix="panelseries-") if local and unset else None)
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Hand fewer rows to Python at a time than Spark's default, as texts are
+    long; a number that the session has set stays."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, "1000")
+
+
 def stored(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` once to a new folder in the shared folder and read it back."""
     spark = df.sparkSession
+    short_batches(spark)
     path = f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
