@@ -20,6 +20,8 @@ the second matches, and so on.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,9 +142,10 @@ def waves_with_annotations(waves: DataFrame, annotations: DataFrame,
             .select(key, "wave_number", "wave_start", "wave_end", "_id", "date", "comment_text"))
 
 
-def waves_with_sources(waves: DataFrame, sources: DataFrame, key: str = "country_region") -> DataFrame:
+def waves_with_sources(waves: DataFrame, sources: DataFrame, key: str = "country_region",
+                       describe: Sequence[str] = ("_id", "title", "url")) -> DataFrame:
     """Each wave paired with every source about its country whose period
-    overlaps it, and the days they share.
+    overlaps it, the source's ``describe`` columns, and the days they share.
 
     Both sides are spread over the months that they touch and joined on
     country and month; a pair counts only in the first month that both touch,
@@ -153,7 +156,7 @@ def waves_with_sources(waves: DataFrame, sources: DataFrame, key: str = "country
         return F.explode(F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month"))).alias("month")
 
     last_day = waves.agg(F.max("wave_end")).scalar()
-    periods = sources.select(F.explode(F.array_distinct("related_countries")).alias(key), "_id", "title", "url",
+    periods = sources.select(F.explode(F.array_distinct("related_countries")).alias(key), *describe,
                              "date_range.start", "date_range.end").where(F.col("start") <= last_day)
     spread = periods.select("*", months("start", F.greatest("start", F.least(F.coalesce("end", last_day), last_day))))
     shared = F.greatest("wave_start", "start")
@@ -161,7 +164,7 @@ def waves_with_sources(waves: DataFrame, sources: DataFrame, key: str = "country
             .join(spread, [key, "month"])
             .where((F.col("month") == F.trunc(shared, "month")) & (F.col("start") <= F.col("wave_end"))
                    & (F.col("end").isNull() | (F.col("end") >= F.col("wave_start"))))
-            .select(key, "wave_number", "wave_start", "wave_end", "_id", "title", "url",
+            .select(key, "wave_number", "wave_start", "wave_end", *describe,
                     F.greatest(F.lit(0), F.datediff(F.least("wave_end", "end"), shared) + 1).alias("overlap_days")))
 
 
@@ -216,7 +219,7 @@ def wave_report(waves: DataFrame, national: DataFrame, vax: DataFrame, annotatio
                 .withColumn("fully_vaccinated_at_start", F.last("share", ignorenulls=True).over(until))
                 .where(F.col("wave_number").isNotNull()).select(*wave, "fully_vaccinated_at_start"))
 
-    bearing = waves_with_sources(waves, sources, key).groupBy(*wave).agg(F.count("*").alias("sources"))
+    bearing = waves_with_sources(waves, sources, key, describe=()).groupBy(*wave).agg(F.count("*").alias("sources"))
     return (waves.join(within, wave, "left").join(coverage, wave, "left").join(bearing, wave, "left")
             .select(*waves.columns, "new_confirmed", "new_deaths", "fully_vaccinated_at_start",
                     F.coalesce("annotations", F.lit(0)).alias("annotations"),
