@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelseries.operators import (cluster, clusterings, delays, enrich, forecast, names, phases, profile,
-                                   quality, rollup, series, waves)
+from panelseries.operators import (cluster, clusterings, courses, delays, enrich, forecast, hierarchy, names,
+                                   phases, profile, quality, rollup, series, waves)
 from panelseries.plans import analytics
 from panelseries.schemas import NATIONAL_DAILY
 from panelseries.session import dataset_dir
@@ -321,3 +321,23 @@ def country_name_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     listed = [read_table(spark, tables_dir, t).select(F.explode("related_countries").alias("name"))
               for t in ("source_docs", "source_submissions")]
     return names.suggest_countries(reduce(DataFrame.union, written + listed), read_table(spark, tables_dir, "case_reports"))
+
+
+def similar_country_courses(spark: SparkSession, tables_dir: str, output: str | None = None,
+                            national: DataFrame | None = None, block_size: int = 16) -> DataFrame:
+    """For each country, the ten whose epidemic took the most similar course,
+    whatever its size and with shifts of up to four weeks."""
+    path = _out(spark, tables_dir, "similar_country_courses", output)
+    if national is None:
+        national = rollup.national_daily(read_table(spark, tables_dir, "case_reports"))
+    found = materialize_table(courses.standard_courses(national), f"{path}/courses")
+    return materialize_table(courses.similar_courses(found, found.count() // block_size + 1), f"{path}/similar")
+
+
+def province_forecasts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Forecast the next 14 days for provinces and countries, so that the
+    provinces add up to their country every day."""
+    path = _out(spark, tables_dir, "province_forecasts", output)
+    daily = materialize_table(hierarchy.province_daily(read_table(spark, tables_dir, "case_reports")), f"{path}/daily")
+    base = materialize_table(hierarchy.base_forecasts(daily), f"{path}/base")
+    return hierarchy.reconcile(base)
