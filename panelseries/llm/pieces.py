@@ -12,15 +12,18 @@ No piece joins the end of a word to the space after it, so a text is encoded
 word by word, and the words met lately are looked up, up to a fixed number.
 
 Null texts give null ids and empty texts none; rows that repeat an id are
-encoded one by one.
+encoded one by one.  Models that are not BPE with byte fallback, or that
+change texts before they encode them, are refused.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import ahocorasick
 import numpy as np
@@ -28,6 +31,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 from panelseries.llm.storage import short_batches
 
@@ -62,6 +66,32 @@ class Recent:
         return len(self.new) + len(self.old)
 
 
+def check_model(model: bytes) -> None:
+    """Raise unless the transducer gives the model's own ids."""
+    spec = sentencepiece_model_pb2.ModelProto.FromString(model)
+    rules, trained = spec.normalizer_spec, spec.trainer_spec
+    if trained.model_type != trained.BPE or not trained.byte_fallback or trained.treat_whitespace_as_suffix:
+        raise ValueError("the model must be BPE with byte fallback and spaces before words")
+    if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not (rules.add_dummy_prefix and rules.escape_whitespaces):
+        raise ValueError("the model must encode texts as they are, after one added space")
+
+
+class Joins(dict):
+    """Whether an arc leads from one piece to another, by the number of pieces
+    times the first (-1: the start) plus the second; found out when asked for,
+    and forgotten when there are ``most``."""
+
+    def __init__(self, allowed, pieces: int, most: int):
+        self.allowed, self.pieces, self.most = allowed, pieces, most
+
+    def __missing__(self, key: int) -> bool:
+        known = self.allowed(*divmod(key, self.pieces))
+        if len(self) >= self.most:
+            self.clear()
+        self[key] = known
+        return known
+
+
 class Transducer:
     """A BPE model with byte fallback, compiled for search."""
 
@@ -83,72 +113,74 @@ class Transducer:
         for piece, i in self.ids.items():
             self.matches.add_word(piece, (i, len(piece)))
         self.matches.make_automaton()
-        self.joins: dict[int, bool] = {}
-        self.words, self.most_joins = Recent(remembered), 4 * remembered
+        self.joins = Joins(self.allowed, len(self.texts), 4 * remembered)
+        self.words = Recent(remembered)
 
     def merged(self, text: str) -> list[str]:
         """Pieces left when the best-scored neighbours are merged, leftmost
         first, until none can be."""
-        parts = list(text)
-        while True:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = self.scores.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                return parts
+        parts, score, none = list(text), self.scores.get, -math.inf
+        scores = [score(a + b, none) for a, b in pairwise(parts)]
+        while scores and (best := max(scores)) > none:
+            at = scores.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], none)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], none)
+        return parts
 
     def allowed(self, last: int, piece: int) -> bool:
         """Whether there is an arc from piece ``last`` (-1: the start) to ``piece``."""
         sides = [self.texts[x].decode() for x in (last, piece) if x >= 0]
-        known = self.merged("".join(sides)) == sides
-        if len(self.joins) >= self.most_joins:
-            self.joins.clear()
-        self.joins[last * len(self.texts) + piece] = known
-        return known
+        return self.merged("".join(sides)) == sides
 
     def shortest_path(self, word: str) -> list[int]:
         """Ids on the cheapest path that reads ``word``.  Characters without a
         piece cut it, as no piece holds them."""
-        if self.ids.keys() >= set(word):
-            return self._pieces(word)
+        ids = self._pieces(word)
+        if ids is not None:
+            return ids
         ids = []
         for known, part in groupby(word, self.ids.__contains__):
             part = "".join(part)
             ids += self._pieces(part) if known else [self.bytes_[b] for b in part.encode()]
         return ids
 
-    def _pieces(self, word: str) -> list[int]:
-        # Per character position: cost, where the last piece began, its id (-1: the start).
-        size, count, joins = len(word), len(self.texts), self.joins.get
-        costs, begins, pieces = [0, *[size + 1] * size], [0] * (size + 1), [-1] * (size + 1)
+    def _pieces(self, word: str) -> list[int] | None:
+        """The cheapest path without bytes, or None."""
+        # By last character: cost, the last character before the last piece, that piece.
+        # The start stands at -1, the end of the lists.
+        size, count, joins = len(word), len(self.texts), self.joins
+        costs, befores, pieces = [size + 1] * size + [0], [-1] * size, [-1] * (size + 1)
         for end, (piece, length) in self.matches.iter(word):  # by end, longest first
-            begin = end + 1 - length
-            cost = costs[begin] + 1
-            if cost < costs[end + 1]:
-                known = joins(pieces[begin] * count + piece)
-                if self.allowed(pieces[begin], piece) if known is None else known:
-                    costs[end + 1], begins[end + 1], pieces[end + 1] = cost, begin, piece
-        ids, at = [], size
-        while at:
+            before = end - length
+            cost = costs[before] + 1
+            if cost < costs[end] and joins[pieces[before] * count + piece]:
+                costs[end], befores[end], pieces[end] = cost, before, piece
+        if costs[size - 1] > size:
+            return None
+        ids, at = [], size - 1
+        while at >= 0:
             ids.append(pieces[at])
-            at = begins[at]
+            at = befores[at]
         return ids[::-1]
 
+    def _ids(self, word: str) -> bytes:
+        """Ids of a word that was not met lately."""
+        ids = self.words.get(word)
+        if ids is None:
+            ids = array("i", self.shortest_path(word)).tobytes()
+            if len(word) < 64:
+                self.words.put(word, ids)
+        return ids
+
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a whole text, whose start counts as a word's start."""
-        found, known = [], self.words.new.get
-        for word in _WORD.findall(" " + text) if text else ():
-            ids = known(word) or self.words.get(word)
-            if ids is None:
-                ids = np.array(self.shortest_path(word), np.int32).tobytes()
-                if len(word) < 64:
-                    self.words.put(word, ids)
-                    known = self.words.new.get
-            found.append(ids)
-        return np.frombuffer(b"".join(found), np.int32)
+        words, find = self.words, self._ids
+        return np.frombuffer(b"".join([words.new.get(word) or find(word) for word in _WORD.findall(" " + text)] if text else ()),
+                             np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that piece ids stand for."""
@@ -172,6 +204,7 @@ def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFram
     short_batches(docs.sparkSession)
     with open(model_file or default_model(), "rb") as f:
         model = f.read()
+    check_model(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = transducer(model)

@@ -126,6 +126,21 @@ def without_sentences(text, removed):
     return text.combine(removed, cut)
 
 
+def _with_first_place(runs: DataFrame, firsts: DataFrame, share: float = 1e-5, least: int = 1000) -> DataFrame:
+    """Places of the repeated runs, each with the run's first one.
+
+    A run with over ``share`` of all these places, and over ``least``, is dealt
+    in parts, so that no task gets all places of a common run.  At most
+    1 / ``share`` runs can be that common, which bounds what is broadcast.
+    """
+    limit = firsts.agg(F.greatest(F.sum("n") * share, F.lit(least))).scalar()
+    dealt = firsts.select("runs", "first", F.ceil(F.col("n") / limit).cast("int").alias("parts"))
+    common = F.broadcast(dealt.where("parts > 1").select("runs", "parts"))
+    part = F.pmod(F.xxhash64("place"), F.coalesce("parts", F.lit(1))).cast("int")
+    copies = dealt.select("runs", "first", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return runs.join(common, "runs", "left").select("runs", "lengths", "place", part.alias("part")).join(copies, ["runs", "part"])
+
+
 def repeated_sentences(docs: DataFrame, min_sentences: int = 2, min_words: int = 15,
                        long_sentence: int = 50) -> DataFrame:
     """(doc_id, content, removed) of the documents that lose sentences:
@@ -137,8 +152,8 @@ def repeated_sentences(docs: DataFrame, min_sentences: int = 2, min_words: int =
                                    f"doc_id {kind}, content long, runs array<long>, at array<int>, lengths array<int>"), "runs")
     runs = found.select("doc_id", "content", F.explode(F.arrays_zip("runs", "at", "lengths")).alias("run")) \
         .select("doc_id", "content", "run.*").select("runs", "lengths", F.struct("doc_id", "content", "at").alias("place"))
-    firsts = runs.groupBy("runs").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = runs.join(firsts.select("runs", "first"), "runs").where(~F.col("place").eqNullSafe(F.col("first")))
+    firsts = stored(runs.groupBy("runs").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1"), "first-places")
+    again = _with_first_place(runs, firsts).where(~F.col("place").eqNullSafe(F.col("first")))
     numbers = F.expr("array_sort(array_distinct(flatten(collect_set(sequence(place.at, place.at + lengths - 1)))))")
     return again.groupBy("place.doc_id", "place.content").agg(numbers.alias("removed"))
 

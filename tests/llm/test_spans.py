@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from panelseries.llm.spans import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, removed string"
@@ -86,3 +88,12 @@ def test_long_sentences_ends_of_passages_and_scripts_without_spaces(spark):
     assert got[1] == ([1], "Two before it. Two after it.")
     assert got[3] == ([1, 2, 3], "Two before it. Two after it.")
     assert got[5] == ([1, 2], "秋。秋。")
+
+
+def test_a_common_run_is_dealt_in_parts(spark):
+    passage = "This sentence stands in every one of these many texts. So does this one, word for word as well."
+    docs = spark.range(2500).select(F.col("id").alias("doc_id"), F.concat(F.lit("Text "), "id", F.lit(" begins. " + passage)).alias("text"))
+    rows = remove_repeated_passages(docs).collect()
+    assert len(rows) == 2500
+    assert {tuple(r.removed_sentences or ()) for r in rows if r.doc_id} == {(1, 2)}
+    assert [r.removed_sentences for r in rows if not r.doc_id] == [None]
