@@ -8,12 +8,16 @@ their number is fixed while the vocabulary grows with the corpus.
   (count + 1) / (class words + class vocabulary + 1) within its class, which
   leaves a share for unseen words.
 * Baum-Welch passes train states on class sequences: every task sums the
-  expected counts of its texts, and Spark adds them up.
+  expected counts of its texts, and Spark adds them up.  Long texts are cut
+  into stretches that are counted side by side; what the words before and
+  after a stretch say about its states is worked out first, so the counts are
+  those of the whole text.
 * The scaled forward recursion over a whole text gives its exact likelihood.
 
 The counts of the most frequent words are sent to all tasks; those of all
 others, which are rare by definition, are joined.  Every text ends with one
-extra token, so a null or empty text scores as that token alone.
+extra token, so a null or empty text scores as that token alone.  Rows that
+repeat an id or a text are learned from and scored one by one.
 """
 
 from __future__ import annotations
@@ -94,14 +98,18 @@ class Model:
         return cls(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
 
-def _forward(model: Model, data: np.ndarray, start: np.ndarray, length: np.ndarray):
+def _forward(model: Model, data: np.ndarray, start: np.ndarray, length: np.ndarray, enter: np.ndarray | None = None):
     """Step through sequences sorted from the longest, all at once: yields the
-    classes read, the scaled state chances and the scales of each step."""
+    classes read, the scaled state chances and the scales of each step.
+    ``enter`` has each sequence's state chances before its first class is read."""
     chance = None
     for t in range(int(length[0]) if len(length) else 0):
         n = int(np.searchsorted(-length, -t))  # sequences longer than t
         seen = data[start[:n] + t]
-        chance = (model.start if chance is None else chance[:n] @ model.move) * model.emit[seen]
+        if chance is None:
+            chance = (model.start if enter is None else enter) * model.emit[seen]
+        else:
+            chance = (chance[:n] @ model.move) * model.emit[seen]
         scale = chance.sum(axis=1)
         chance = chance / scale[:, None]
         yield seen, chance, scale
@@ -118,45 +126,89 @@ def log10_likelihood(model: Model, data: np.ndarray, bounds: np.ndarray) -> np.n
     return found
 
 
-def expected_counts(model: Model, data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+def _transfers(model: Model, data: np.ndarray, start: np.ndarray, length: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each stretch, how likely its classes are and each state at its end
+    is, by the state before it; scaled as a whole.  A text's ``first`` stretch
+    begins in the model's start chances whatever the state before."""
+    states, found = len(model.start), np.empty((len(start), len(model.start), len(model.start)))
+    order = np.argsort(-length, kind="stable")
+    for few in np.split(order, range(512, len(order), 512)):
+        begin, size = start[few], length[few]
+        part = np.where(first[few, None, None], model.start, model.move) * model.emit[data[begin]][:, None]
+        for t in range(1, int(size[0]) if len(few) else 0):
+            n = int(np.searchsorted(-size, -t))
+            part[:n] = (part[:n].reshape(-1, states) @ model.move).reshape(n, states, states)
+            part[:n] *= model.emit[data[begin[:n] + t]][:, None]
+            if t % 8 == 0:
+                part[:n] /= part[:n].sum(axis=(1, 2), keepdims=True)
+        found[few] = part / part.sum(axis=(1, 2), keepdims=True)
+    return found
+
+
+def _surroundings(model: Model, data: np.ndarray, start: np.ndarray, length: np.ndarray,
+                  first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """State chances just before each stretch, given all classes before it, and
+    the weight that all classes after it give to each state at its end."""
+    before, after = np.zeros((len(start), len(model.start))), np.ones((len(start), len(model.start)))
+    cut = np.flatnonzero(~first)  # stretches that go on with a text
+    parts = np.union1d(cut, cut - 1)
+    moved = dict(zip(parts.tolist(), _transfers(model, data, start[parts], length[parts], first[parts]), strict=True))
+    for i in cut.tolist():
+        chance = (model.start if first[i - 1] else before[i - 1]) @ moved[i - 1]
+        before[i] = chance / chance.sum()
+    for i in cut[::-1].tolist():
+        weight = moved[i] @ after[i]
+        after[i - 1] = weight / (before[i] @ weight)
+    return before, after
+
+
+def expected_counts(model: Model, data: np.ndarray, bounds: np.ndarray, stretch: int = 256) -> np.ndarray:
     """Expected beginnings, moves and emissions (laid end to end) of some
-    sequences under the model."""
+    texts under the model; text i is ``data[bounds[i]:bounds[i + 1]]``."""
+    start = np.concatenate([np.arange(a, b, stretch) for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
+    text = np.searchsorted(bounds, start, "right")
+    length, first = np.minimum(stretch, bounds[text] - start), start == bounds[text - 1]
+    before, after = _surroundings(model, data, start, length, first)
     order = np.argsort(-length, kind="stable")
-    steps = list(_forward(model, data, start[order], length[order]))
+    return sum(_stretch_counts(model, data, *(x[few] for x in (start, length, first, before, after)))
+               for few in np.split(order, range(2048, len(order), 2048)))
+
+
+def _stretch_counts(model: Model, data: np.ndarray, start: np.ndarray, length: np.ndarray, first: np.ndarray,
+                    before: np.ndarray, leave: np.ndarray) -> np.ndarray:
+    """Expected counts of stretches sorted from the longest, with the moves into them."""
+    steps = list(_forward(model, data, start, length, np.where(first[:, None], model.start, before @ model.move)))
     states = len(model.start)
     moves, emitted = np.zeros((states, states)), np.zeros((len(model.emit), states))
     seen, weight = [], []
     after = np.ones((0, states))
     for t in range(len(steps) - 1, -1, -1):
-        kinds, chance, _ = steps[t]
-        back = np.ones((len(kinds), states))
+        kinds, chance, scale = steps[t]
+        back = leave[:len(kinds)].copy()
         if len(after):
             back[:len(after)] = after @ model.move.T
             moves += chance[:len(after)].T @ after
         seen.append(kinds)
         weight.append(chance * back)
-        after = model.emit[kinds] * back / steps[t][2][:, None]
+        after = model.emit[kinds] * back / scale[:, None]
+    moves += before.T @ after  # ``before`` is zero where a text begins
+    begun = weight[-1][first].sum(axis=0)
     seen, weight = np.concatenate(seen), np.concatenate(weight)
     for k in range(states):
         emitted[:, k] = np.bincount(seen, weight[:, k], len(model.emit))
-    return np.concatenate([(steps[0][1] * back).sum(axis=0), (moves * model.move).ravel(), emitted.ravel()])
+    return np.concatenate([begun, (moves * model.move).ravel(), emitted.ravel()])
 
 
-def train(sequences: DataFrame, model: Model, passes: int, stretch: int = 256) -> Model:
-    """Baum-Welch over the ``classes`` of all rows.  Texts are cut into
-    stretches of so many tokens, which bounds the memory of a task."""
+def train(sequences: DataFrame, model: Model, passes: int) -> Model:
+    """Baum-Welch over the ``classes`` of all rows."""
     states = len(model.start)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(states + states * states + model.emit.size)
         for batch in batches:
             texts = batch["classes"].to_pylist()
-            data, length = np.frombuffer(b"".join(texts), np.uint8), np.array([len(x) for x in texts])
-            bounds = np.concatenate(([0], np.cumsum(length)))
-            start = np.concatenate([np.arange(a, b, stretch) for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
-            size = np.minimum(stretch, bounds[np.searchsorted(bounds, start, "right")] - start)
-            for at in range(0, len(start), 2048):
-                sums += expected_counts(model, data, start[at:at + 2048], size[at:at + 2048])
+            if texts:
+                sums += expected_counts(model, np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
         yield pa.RecordBatch.from_pydict({"at": pa.array(np.arange(len(sums))), "n": pa.array(sums)})
 
     for _ in range(passes):

@@ -38,8 +38,17 @@ def test_likelihood_and_counts_equal_sums_over_all_paths():
                 moves[a, b] += p / total
             for s, k in zip(states, seen, strict=True):
                 emitted[k, s] += p / total
-    got = expected_counts(model, data, bounds[:-1], np.diff(bounds))
-    assert np.allclose(got, np.concatenate([start, moves.ravel(), emitted.ravel()]))
+    for stretch in (1, 2, 4, 256):
+        got = expected_counts(model, data, bounds, stretch)
+        assert np.allclose(got, np.concatenate([start, moves.ravel(), emitted.ravel()]))
+
+
+def test_cuts_do_not_change_the_counts_of_long_texts():
+    model, draw = small_model(), np.random.default_rng(5)
+    data, bounds = draw.integers(0, 5, 30_000).astype(np.uint8), np.array([0, 1, 257, 20_000, 20_512, 30_000])
+    whole = expected_counts(model, data, bounds, 30_000)
+    assert np.allclose(expected_counts(model, data, bounds), whole)
+    assert np.isclose(whole[:3].sum(), 5) and np.isclose(whole[3:12].sum(), 29_995) and np.isclose(whole[12:].sum(), 30_000)
 
 
 def test_scores(spark):
