@@ -10,6 +10,8 @@ of their place.  As ``missing + 1`` rare words are looked up for every
 window, no such place is overlooked.
 
 Null and empty texts have no words, and items without words have no windows.
+Rows equal in id and text get equal results; rows that only share the id are
+judged each by its own text.
 """
 
 from __future__ import annotations

@@ -10,7 +10,8 @@ of the first few (prefix filter) and enough of them in all, repeats included
 (count filter).  Windows that pass are compared in full; they must also hold
 the name of the licence, if the template has one.
 
-Null and empty texts have no words and no labels.
+Null and empty texts have no words and no labels; rows that repeat an id are
+labelled one by one.
 """
 
 from __future__ import annotations
