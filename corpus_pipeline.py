@@ -1,7 +1,9 @@
 """A training corpus from raw documents, stage by stage.
 
 Every stage takes the documents that the one before kept, and all but the
-last return the columns of ``documents``.
+last return the columns of ``documents``.  Null and empty texts fail the
+quality rules and go; rows that repeat an id are one document and stay or go
+together; an empty table gives an empty result.
 """
 
 from __future__ import annotations
