@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import re
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 
@@ -130,6 +131,16 @@ def test_cluster_without_a_shared_folder_is_refused():
     assert session.output_root(Session).endswith("spark-warehouse")
 
 
+@pytest.mark.parametrize("master,checkpoints,root", [
+    ("spark://host:7077", "file:///shared/checkpoints", "file:///shared/checkpoints"),
+    ("local-cluster[3,4,1024]", "file:///shared/checkpoints", "file:///shared/checkpoints"),
+    ("local-cluster[3,4,1024]", None, f"file:{os.getcwd()}/spark-warehouse")])
+def test_cluster_at_its_default_warehouse_stores_in_a_shared_folder(master, checkpoints, root):
+    settings = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse", "spark.checkpoint.dir": checkpoints}
+    cluster = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master))
+    assert session.output_root(cluster) == root
+
+
 def test_gaps_are_filled_and_negatives_clipped(spark):
     from panelseries.operators.series import regularize_daily
     rows = [("A", dt.date(2021, 1, 1), 5), ("A", dt.date(2021, 1, 4), -2), ("A", dt.date(2021, 1, 5), None),
