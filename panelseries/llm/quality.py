@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -45,13 +45,16 @@ ORDERS = mix(np.arange(1, BANDS * BAND_ROWS + 1)) | np.uint64(1)
 OWN_HASHES = 5
 #: The low bits of a min-hash tell the line it comes from.
 LINE_BITS = np.uint64(24)
+#: How many min-hashes of each band come from a line is kept in one number, with
+#: so many bits a band; the numbers of several lines of a text can be added.
+COUNT_BITS = BAND_ROWS.bit_length()
 
 #: Lines of more words than this, or of as many bytes as that, do not recur by
 #: chance; bytes count for scripts that have no spaces.
 SHORT_LINE_WORDS, LONG_LINE_BYTES = 4, 32
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-LINES = ("hashes array<int>, hash_lines array<int>, lines array<long>, line_words array<long>, "
+LINES = ("hashes array<int>, lines array<long>, line_words array<long>, line_hashes array<long>, "
          "long_lines array<boolean>")
 
 
@@ -88,8 +91,8 @@ def _repeated_words(block: Block, lines: Lines, width: int = 3) -> np.ndarray:
 
 
 def _min_hashes(lines: Lines, line_numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Min-hashes of each text that has words, the number of the line that each
-    comes from, and where each text's begin."""
+    """Min-hashes of each text that has words, a row a text, the number of the
+    line that each comes from, and which texts have words."""
     begin = np.arange(len(lines.word_owner))
     pairs = span_hashes(lines.words, begin, np.minimum(begin + 2, lines.word_bounds[lines.word_owner + 1]))
     full = np.diff(lines.word_bounds) > 0
@@ -99,8 +102,7 @@ def _min_hashes(lines: Lines, line_numbers: np.ndarray) -> tuple[np.ndarray, np.
     numbers = np.repeat(line_numbers, lines.last - lines.first).astype(np.uint64) & low
     for i, order in enumerate(ORDERS if len(at) else ()):
         found[:, i] = np.minimum.reduceat(pairs * order & ~low | numbers, at)
-    return ((found >> np.uint64(32)).astype(np.uint32).view(np.int32).ravel(), (found & low).astype(np.int32).ravel(),
-            np.concatenate(([0], np.cumsum(full * len(ORDERS)))))
+    return (found >> np.uint64(32)).astype(np.uint32).view(np.int32), (found & low).astype(np.int64), full
 
 
 def _measured(block: Block) -> dict[str, pa.Array]:
@@ -120,7 +122,10 @@ def _measured(block: Block) -> dict[str, pa.Array]:
     long = ((last_word - first_word > SHORT_LINE_WORDS)
             | (word_bytes[last_word] - word_bytes[first_word] >= LONG_LINE_BYTES))
     bounds = np.searchsorted(lines.owner[own], np.arange(n + 1))
-    hashes, hash_lines, hash_bounds = _min_hashes(lines, place[which] - bounds[lines.owner])
+    hashes, hash_lines, full = _min_hashes(lines, place[which] - bounds[lines.owner])
+    band = np.broadcast_to(np.arange(len(ORDERS)) // BAND_ROWS, hashes.shape)
+    line_hashes = np.bincount((hash_lines + bounds[:-1][full][:, None]).ravel(),
+                              np.exp2(COUNT_BITS * band).ravel(), len(own)).astype(np.int64)
     return {
         "n_words": pa.array(np.diff(lines.word_bounds)),
         "word_chars": pa.array(totals(inside, block.starts)),
@@ -128,10 +133,10 @@ def _measured(block: Block) -> dict[str, pa.Array]:
         "n_dup_lines": pa.array(np.bincount(lines.owner, minlength=n)
                                 - np.bincount(lines.owner[first], minlength=n)),
         "n_repeat_words": pa.array(_repeated_words(block, lines)),
-        "hashes": lists(hashes, hash_bounds, pa.int32()),
-        "hash_lines": lists(hash_lines, hash_bounds, pa.int32()),
+        "hashes": lists(hashes.ravel(), np.concatenate(([0], np.cumsum(full * len(ORDERS)))), pa.int32()),
         "lines": lists(lines.hash[own].view(np.int64), bounds, pa.int64()),
         "line_words": lists(size, bounds, pa.int64()),
+        "line_hashes": lists(line_hashes, bounds, pa.int64()),
         "long_lines": lists(long, bounds, pa.bool_()),
     }
 
@@ -144,21 +149,30 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 {"doc_id": rows["doc_id"], "host": rows["host"]} | _measured(block))
 
 
+def _bands() -> Column:
+    """The bands of a row's ``hashes``, each as one hash."""
+    return F.expr(f"transform(sequence(0, {BANDS - 1}), "
+                  f"b -> xxhash64(b, slice(hashes, {BAND_ROWS} * b + 1, {BAND_ROWS})))")
+
+
 def _versions(holders: DataFrame) -> DataFrame:
-    """(row, version) from (row, hashes, hash_lines, frequent): the first row
-    that agrees in a band, where ``frequent`` numbers the row's frequent lines.
+    """(row, version) from (row, bands, frequent): the first row that agrees in
+    a band, where ``frequent`` counts the min-hashes of each band that come
+    from the row's frequent lines.
 
     A band counts for a row if one of its min-hashes comes from a line of the
     row's own; all count if it has too few.  Links are followed one step
     only, so that chance links between different documents cannot chain a
     whole host into one version.
     """
-    own = holders.withColumn("own", F.expr("transform(hash_lines, x -> not array_contains(frequent, x))")) \
-        .withColumn("few", F.expr(f"size(filter(own, x -> x)) < {OWN_HASHES}"))
-    part = f"slice({{}}, {BAND_ROWS} * b + 1, {BAND_ROWS})"
-    parts = own.select("row", F.explode(F.expr(
-        f"transform(sequence(0, {BANDS - 1}), b -> struct(xxhash64(b, {part.format('hashes')}) as band, "
-        f"few or array_contains({part.format('own')}, true) as counts))")).alias("part")).select("row", "part.*")
+    own = holders.withColumn("own", F.expr(
+        f"transform(sequence(0, {BANDS - 1}), "
+        f"b -> {BAND_ROWS} - (shiftright(frequent, {COUNT_BITS} * b) & {(1 << COUNT_BITS) - 1}))")) \
+        .withColumn("few", F.expr(f"aggregate(own, 0L, (n, x) -> n + x) < {OWN_HASHES}"))
+    # Stored, as both steps below read them.
+    parts = stored(own.select("row", "few", F.explode(F.arrays_zip("bands", "own")).alias("part"))
+                   .select("row", F.col("part.bands").alias("band"), F.expr("few or part.own > 0").alias("counts")),
+                   "bands")
     firsts = stored(parts.groupBy("band").agg(F.min("row").alias("version"), F.count("*").alias("n"))
                     .where("n > 1").select("band", "version"), "shared-bands")
     return parts.where("counts").join(firsts, "band").groupBy("row").agg(F.min("version").alias("version"))
@@ -180,8 +194,8 @@ def quality_rules(docs: DataFrame, host: str = "source", min_words: int = 50,
                       .withColumn("row", F.monotonically_increasing_id()), "line-measures")
 
     lines = measured.select("row", F.coalesce("host", F.lit("")).alias("host"),
-                            F.posexplode(F.arrays_zip("lines", "line_words", "long_lines")).alias("at", "line"))
-    lines = lines.select("row", "host", "at", "line.*")
+                            F.explode(F.arrays_zip("lines", "line_words", "line_hashes", "long_lines")).alias("line"))
+    lines = lines.select("row", "host", "line.*")
     hosts = measured.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(F.count("*").alias("documents"))
     frequent = stored(lines.groupBy("host", "lines").agg(F.count("*").alias("n"), F.first("long_lines").alias("long"))
                       .where(F.col("n") > max_line_documents)
@@ -189,8 +203,8 @@ def quality_rules(docs: DataFrame, host: str = "source", min_words: int = 50,
                       .where(F.col("long") | (F.col("n") > max_line_share * F.col("documents")))
                       .select("host", "lines"), "frequent-lines")
     held = stored(lines.drop("long_lines").join(frequent, ["host", "lines"]), "held-lines")
-    versions = _versions(measured.select("row", "hashes", "hash_lines").join(
-        held.groupBy("row").agg(F.collect_list("at").alias("frequent")), "row"))
+    versions = _versions(measured.select("row", _bands().alias("bands")).join(
+        held.groupBy("row").agg(F.sum("line_hashes").alias("frequent")), "row"))
     boilerplate = (held.join(versions, "row", "left")
                    .groupBy("host", "lines", F.coalesce("version", "row").alias("version")).agg(F.count("*"))
                    .groupBy("host", "lines").agg(F.count("*").alias("versions"))
@@ -202,7 +216,8 @@ def quality_rules(docs: DataFrame, host: str = "source", min_words: int = 50,
                    | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     removed_words = F.coalesce("removed_words", F.lit(0))
     depleted = 100 * removed_words > max_removed_percent * F.col("n_words")
-    return measured.drop("lines", "line_words", "long_lines", "hashes", "hash_lines", "host").join(removed, "row", "left").select(
+    measures = measured.drop("lines", "line_words", "line_hashes", "long_lines", "hashes", "host")
+    return measures.join(removed, "row", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), removed_words.alias("removed_words"),
         F.coalesce("removed_lines", F.array().cast("array<long>")).alias("removed_lines"),

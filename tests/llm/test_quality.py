@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from panelseries.llm.quality import clean, quality_rules
+from panelseries.llm.quality import BAND_ROWS, BANDS, COUNT_BITS, _measured, clean, quality_rules
+from panelseries.llm.text import blocks
 
 SCHEMA = "doc_id long, text string, source string, host string"
 PROSE = " ".join(f"word{i}" for i in range(60))
@@ -107,3 +109,11 @@ def test_only_short_lines_may_recur_in_a_large_host(spark):
 def test_an_empty_table_gives_an_empty_result(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert quality_rules(empty).count() == 0 and clean(empty).count() == 0
+
+
+def test_lines_count_the_min_hashes_that_come_from_them():
+    texts = ["", PROSE, f"{PROSE}\nsome other line\n{PROSE}\n\na third", None, "x"]
+    found = [row for block in blocks(pa.array(texts)) for row in _measured(block)["line_hashes"].to_pylist()]
+    assert [len(row) for row in found] == [0, 1, 3, 0, 1]
+    every_hash = sum(BAND_ROWS << COUNT_BITS * band for band in range(BANDS))
+    assert [sum(row) for row in found if row] == [every_hash] * 3
