@@ -17,6 +17,9 @@ from panelseries.operators.rollup import SERIES_KEYS
 
 GRAIN = ["country_region", "province_state", "fips", "date", "case_type"]
 
+#: Rows that a task groups when nearly all are groups of their own.
+GROUPED_ROWS_A_TASK = 400_000
+
 
 def county_reporting_country(raw: DataFrame) -> Column:
     """The country with the most rows carrying a county code (ties: smallest
@@ -38,8 +41,18 @@ def null_counts(df: DataFrame, cols: Sequence[str] = ("country_region", "date",
 
 
 def duplicate_keys(df: DataFrame, grain: Sequence[str] = GRAIN, n: int | None = None) -> DataFrame:
-    """Groups with more than one row at ``grain``; nulls group together."""
-    out = (df.groupBy(*grain).agg(F.count(F.lit(1)).alias("dup_count"))
+    """Groups with more than one row at ``grain``; nulls group together.
+
+    Nearly every row is a group of its own, so a task needs room for all the
+    rows it reads.  The rows are counted first and dealt out by that number.
+    Copies of a key are first counted for each part of the input, so that a
+    very common key does not fill one task.
+    """
+    tasks = df.count() // GROUPED_ROWS_A_TASK + 1
+    part = "_part"
+    counts = (df.select(*grain, F.spark_partition_id().alias(part)).repartition(tasks, *grain, part)
+              .groupBy(*grain, part).agg(F.count(F.lit(1)).alias("_n")))
+    out = (counts.repartition(tasks, *grain).groupBy(*grain).agg(F.sum("_n").alias("dup_count"))
            .where(F.col("dup_count") > 1))
     if n is not None:
         out = out.orderBy(F.desc("dup_count"), *[F.asc_nulls_first(c) for c in grain]).limit(n)

@@ -113,3 +113,11 @@ def test_trailing_means_and_trend_flags(spark):
     assert [r.smoothed_new_cases for r in flags] == pytest.approx([7, 7, 4, 4, 4, 4, 4, 3.5, 39 / 7])
     assert [(r.is_up, r.is_down) for r in flags] == [
         (None, None)] * 3 + [(False, True), (False, True), (False, False), (False, False), (False, True), (True, False)]
+
+
+def test_duplicate_keys_are_dealt_out_by_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(quality, "GROUPED_ROWS_A_TASK", 10)
+    keys = spark.range(0, 100, 1, 4).selectExpr("if(id % 4 = 0, null, if(id < 50, 'often', string(id))) as key")
+    found = quality.duplicate_keys(keys, ["key"])
+    assert {tuple(r) for r in found.collect()} == {(None, 25), ("often", 37)}
+    assert found.rdd.getNumPartitions() == 11
