@@ -120,6 +120,10 @@ def test_cluster_without_a_shared_folder_is_refused():
         class sparkContext:
             master = "yarn"
 
+            @staticmethod
+            def getCheckpointDir():
+                return None
+
         class conf:
             @staticmethod
             def get(key, default=None):
@@ -137,10 +141,16 @@ def test_cluster_without_a_shared_folder_is_refused():
     ("local-cluster[3,4,1024]", None, f"file:{os.getcwd()}/spark-warehouse")])
 def test_cluster_at_its_default_warehouse_stores_in_a_shared_folder(master, checkpoints, root):
     settings = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse", "spark.checkpoint.dir": checkpoints}
-    cluster = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master))
+    cluster = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     assert session.output_root(cluster) == root
 
 
+def test_cluster_stores_in_a_checkpoint_folder_set_on_its_context():
+    settings = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse"}
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: "file:/shared/checkpoints/1")
+    assert session.output_root(SimpleNamespace(conf=settings, sparkContext=context)) == "file:/shared/checkpoints/1"
+
+
 def test_gaps_are_filled_and_negatives_clipped(spark):
     from panelseries.operators.series import regularize_daily
     rows = [("A", dt.date(2021, 1, 1), 5), ("A", dt.date(2021, 1, 4), -2), ("A", dt.date(2021, 1, 5), None),
