@@ -167,6 +167,7 @@ def remove_repeated_passages(docs: DataFrame, min_sentences: int = 2, min_words:
     rows = docs.select(F.struct("*").alias("row"))
     joined = rows.join(gone, F.col("row.doc_id").eqNullSafe(F.col("id"))
                        & (F.xxhash64(F.col("row.text").cast("string")) == F.col("was")), "left")
-    text = without_sentences(F.col("row.text"), F.col("removed"))
+    # Spark repeats a deterministic function for every later filter on its result, each time in a Python worker of its own.
+    text = without_sentences.asNondeterministic()(F.col("row.text"), F.col("removed"))
     return joined.select(*[(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns],
                          F.col("removed").alias("removed_sentences"))

@@ -97,3 +97,11 @@ def test_a_common_run_is_dealt_in_parts(spark):
     assert len(rows) == 2500
     assert {tuple(r.removed_sentences or ()) for r in rows if r.doc_id} == {(1, 2)}
     assert [r.removed_sentences for r in rows if not r.doc_id] == [None]
+
+
+def test_texts_are_cut_once_when_the_result_is_filtered(spark):
+    passage = "This sentence stands in both of these texts, word for word. So does this one, which ends them both."
+    docs = spark.createDataFrame([(1, passage, None), (2, passage, None), (3, "Own text.", None)], SCHEMA)
+    left = remove_repeated_passages(docs).where("trim(text) != ''")
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r.doc_id: r.text for r in left.collect()} == {1: passage, 3: "Own text."}
